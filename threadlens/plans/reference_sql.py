@@ -1,0 +1,3 @@
+"""DuckDB SQL stating what the named queries return, over the input tables as views."""
+
+ORACLES: dict[str, str] = {}
