@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import correlation
-from threadlens.plans.job import Job
+from threadlens.plans.job import LAYERS_SQL, Job
 from threadlens.sources import exports, store
 
 
@@ -44,3 +44,46 @@ def split_answer_key(spark: SparkSession, folder: str) -> DataFrame:
 def strip_column_prefix(prefixed: DataFrame, prefix: str) -> DataFrame:
     """Column names without the table prefix a gateway source adds."""
     return exports.strip_prefix(prefixed, prefix)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the queries above.
+
+
+def _filled(col: str) -> str:
+    return f"coalesce(CASE WHEN isnan(CAST({col} AS DOUBLE)) THEN 0.0 ELSE CAST({col} AS DOUBLE) END, 0.0)"
+
+
+def _r(x: str, y: str) -> str:
+    sd = f"stddev_pop({x}) * stddev_pop({y})"
+    return f"greatest(-1.0, least(1.0, coalesce(CASE WHEN {sd} > 0 THEN covar_pop({x}, {y}) / ({sd}) END, 0.0)))"
+
+
+CORRELATION_POINTS_SQL = LAYERS_SQL + f"""
+, points AS (
+  SELECT id, {_filled('sentiment_score')} AS question_sentiment, {_filled('avg_answer_sentiment')} AS answer_sentiment,
+    {_filled('votes')} AS votes, {_filled('total_answers')} AS answer_count
+  FROM refresh_rows)
+SELECT * FROM points
+WHERE question_sentiment <> 0 OR answer_sentiment <> 0 OR votes <> 0 OR answer_count <> 0
+"""
+CORRELATION_PEARSON_SQL = f"""
+SELECT {_r('question_sentiment', 'votes')} AS qs_votes,
+  {_r('question_sentiment', 'answer_count')} AS qs_answer_count,
+  {_r('answer_sentiment', 'votes')} AS as_votes,
+  count(*) AS n
+FROM ({CORRELATION_POINTS_SQL})
+"""
+CELLS_TO_ROWS_SQL = """
+WITH kept AS (
+  SELECT key, substr("column", instr("column", ':') + 1) AS q, value, written_at
+  FROM store_cells WHERE "column" IS NOT NULL AND value IS NOT NULL AND value <> '')
+SELECT key,
+""" + ",\n".join(
+    f"  max_by(value, struct_pack(w := written_at, v := value)) FILTER (WHERE q = '{name}') AS {name}"
+    for name in store.QUALIFIERS
+) + "\nFROM kept GROUP BY key"
+SPLIT_ANSWER_KEY_SQL = """
+SELECT DISTINCT key, split_part(key, ':', 1) AS q_id, split_part(key, ':', 2) AS answer_id
+FROM store_cells WHERE contains(key, ':')
+"""

@@ -14,7 +14,7 @@ from threadlens.functions.numbers import decimal_text, whole_number_text
 from threadlens.functions.sentiment import rules_score
 from threadlens.functions.times import epoch_seconds_to_iso, iso_utc, parse_utc_datetime
 from threadlens.operators import ranking, serving
-from threadlens.plans.job import Job
+from threadlens.plans.job import LAYERS_SQL, Job, sql_decimal, sql_whole
 
 
 def load_questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,3 +130,56 @@ def run_batch_layer(spark: SparkSession, inputs: str, output: str | None = None)
 def batch_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """``run_batch_layer`` over ``folder`` with the default output location."""
     return run_batch_layer(spark, folder)
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the queries above.
+
+
+LOAD_QUESTIONS_SQL = LAYERS_SQL + "SELECT * FROM questions"
+LOAD_ANSWERS_SQL = LAYERS_SQL + "SELECT * FROM answers"
+PARSE_VOTES_SQL = (
+    f"SELECT DISTINCT votes AS raw, {sql_whole('votes')} AS votes "
+    "FROM (SELECT votes FROM questions_raw UNION ALL SELECT votes FROM answers_raw)"
+)
+_ISO_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+_SPACED_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+NORMALIZE_DATETIME_SQL = f"""
+SELECT datetime, ts, strftime(ts, '%Y-%m-%dT%H:%M:%S.%gZ') AS iso FROM (
+  SELECT datetime,
+    CASE WHEN regexp_matches(datetime, '{_ISO_FORM}') OR regexp_matches(datetime, '{_SPACED_FORM}')
+      THEN TRY_CAST(replace(replace(datetime, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS ts
+  FROM (SELECT DISTINCT datetime FROM questions_raw WHERE datetime IS NOT NULL))
+"""
+ISO_DATETIME_SQL = f"""
+SELECT "timestamp",
+  strftime(make_timestamp(CAST(floor(s * 1000) AS BIGINT) * 1000), '%Y-%m-%dT%H:%M:%S.%gZ') AS datetime
+FROM (SELECT "timestamp", {sql_decimal('"timestamp"')} AS s
+      FROM (SELECT DISTINCT "timestamp" FROM questions_raw WHERE "timestamp" IS NOT NULL))
+"""
+DOC_SENTIMENT_SQL = LAYERS_SQL + """
+SELECT text, sentiment_score FROM text_scores
+WHERE text IN (SELECT text FROM questions_raw UNION SELECT text FROM answers_raw)
+"""
+SCORE_QUESTIONS_SQL = LAYERS_SQL + "SELECT * FROM questions_scored"
+SCORE_ANSWERS_SQL = LAYERS_SQL + "SELECT * FROM answers_scored"
+QUESTION_STATS_SQL = LAYERS_SQL + "SELECT * FROM question_stats"
+QUESTIONS_SERVING_SQL = LAYERS_SQL + """
+SELECT r.id, r.text, r.votes, r.datetime, r.sentiment_score, s.avg_answer_sentiment, s.sentiment_stddev,
+  s.highly_positive_count, s.positive_count, s.neutral_count, s.negative_count,
+  s.highly_negative_count, s.total_answers
+FROM (SELECT * FROM questions_scored QUALIFY row_number() OVER (PARTITION BY id
+        ORDER BY votes DESC NULLS LAST, text DESC NULLS LAST, datetime DESC NULLS LAST) = 1) r
+JOIN question_stats s ON s.question_id = r.id
+"""
+ANSWERS_SERVING_SQL = LAYERS_SQL + """
+SELECT q_id || ':' || answer_id AS answer_key, q_id, answer_id, text, votes, sentiment_score
+FROM answers_scored WHERE answer_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY q_id, answer_id ORDER BY votes DESC NULLS LAST, text DESC NULLS LAST) = 1
+"""
+TRENDING_TOP5_SQL = LAYERS_SQL + "SELECT * FROM trending"
+NEWEST_25_SQL = LAYERS_SQL + """
+SELECT id, "timestamp", row_number() OVER (ORDER BY "timestamp" DESC, id) AS rank
+FROM (SELECT id, max("timestamp") AS "timestamp" FROM questions WHERE "timestamp" IS NOT NULL GROUP BY id)
+ORDER BY "timestamp" DESC, id LIMIT 25
+"""

@@ -131,3 +131,65 @@ def poll_changes_to_topics(spark: SparkSession, folder: str) -> DataFrame:
         q.awaitTermination()
     return spark.read.parquet(f"{out}/question_changes")
 
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the queries above.
+
+_ISO_MILLIS = "'%Y-%m-%dT%H:%M:%S.%gZ'"
+
+POLLS_SQL = f"""
+WITH
+listed AS (
+  SELECT poll_id, polled_at, CAST(json_extract(body, '$.data.children') AS JSON[]) AS children
+  FROM post_polls WHERE json_valid(body)),
+posts AS (
+  SELECT poll_id, CAST(pos - 1 AS INTEGER) AS position, polled_at,
+    json_extract_string(c, '$.data.id') AS id,
+    CASE WHEN json_extract_string(c, '$.data.selftext') IS NULL OR json_extract_string(c, '$.data.selftext') = ''
+      THEN json_extract_string(c, '$.data.title')
+      ELSE json_extract_string(c, '$.data.title') || chr(10) || json_extract_string(c, '$.data.selftext') END AS text,
+    TRY_CAST(json_extract_string(c, '$.data.score') AS BIGINT) AS votes,
+    TRY_CAST(json_extract_string(c, '$.data.created_utc') AS DOUBLE) AS "timestamp",
+    strftime(make_timestamp(CAST(floor(TRY_CAST(json_extract_string(c, '$.data.created_utc') AS DOUBLE) * 1000) AS BIGINT) * 1000),
+      {_ISO_MILLIS}) AS datetime
+  FROM (SELECT poll_id, polled_at, unnest(children) AS c, generate_subscripts(children, 1) AS pos FROM listed)),
+threads AS (
+  SELECT poll_id, fetched_at, post_id, CAST(json_extract(body, '$[1].data.children') AS JSON[]) AS children
+  FROM comment_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
+comments AS (
+  SELECT poll_id, fetched_at, post_id AS q_id,
+    json_extract_string(c, '$.data.id') AS answer_id,
+    json_extract_string(c, '$.data.body') AS text,
+    TRY_CAST(json_extract_string(c, '$.data.score') AS BIGINT) AS votes
+  FROM (SELECT poll_id, fetched_at, post_id, unnest(children) AS c FROM threads)
+  WHERE json_extract_string(c, '$.data.id') IS NOT NULL AND json_extract_string(c, '$.data.id') <> ''
+    AND json_extract_string(c, '$.data.body') IS NOT NULL
+    AND json_extract_string(c, '$.data.body') NOT IN ('[deleted]', '[removed]')),
+post_steps AS (
+  SELECT *, row_number() OVER w AS seq, lag(votes) OVER w AS prev_votes, lag(text) OVER w AS prev_text
+  FROM posts WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY polled_at, poll_id, position)),
+post_day_steps AS (
+  SELECT *, row_number() OVER w AS seq, lag(votes) OVER w AS prev_votes, lag(text) OVER w AS prev_text
+  FROM posts WHERE id IS NOT NULL
+  WINDOW w AS (PARTITION BY id, floor(epoch(polled_at) / 86400) ORDER BY polled_at, poll_id, position)),
+comment_steps AS (
+  SELECT *, row_number() OVER w AS seq, lag(votes) OVER w AS prev_votes, lag(text) OVER w AS prev_text
+  FROM comments
+  WINDOW w AS (PARTITION BY q_id, answer_id ORDER BY fetched_at, poll_id, q_id))
+"""
+FLATTEN_POSTS_SQL = POLLS_SQL + "SELECT * FROM posts"
+FLATTEN_COMMENTS_SQL = POLLS_SQL + "SELECT * FROM comments"
+POST_CHANGE_FEED_SQL = POLLS_SQL + """
+SELECT poll_id, id, text, votes, "timestamp", datetime, seq > 1 AS is_update FROM post_steps
+WHERE seq = 1 OR prev_votes IS DISTINCT FROM votes OR prev_text IS DISTINCT FROM text
+"""
+CHANGE_FEED_DAILY_SQL = POLLS_SQL + """
+SELECT poll_id, id, text, votes, "timestamp", datetime, seq > 1 AS is_update FROM post_day_steps
+WHERE seq = 1 OR prev_votes IS DISTINCT FROM votes OR prev_text IS DISTINCT FROM text
+"""
+COMMENT_CHANGE_FEED_SQL = POLLS_SQL + """
+SELECT poll_id, q_id, answer_id, text, votes, seq > 1 AS is_update FROM comment_steps
+WHERE seq = 1 OR prev_votes IS DISTINCT FROM votes OR prev_text IS DISTINCT FROM text
+"""

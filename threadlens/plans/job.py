@@ -201,3 +201,160 @@ class Job:
         texts = self.questions_raw().select("text").unionByName(self.answers_raw().select("text"))
         distinct = texts.where(F.col("text").isNotNull()).distinct()
         return distinct.select("text", base_score(F.col("text"), self.lexicon).alias("sentiment_score"))
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the intermediate tables above, over the input tables as
+# views named like the files. Query modules append a final SELECT to ``LAYERS_SQL``.
+
+_NUMBER = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
+
+
+def sql_decimal(col: str) -> str:
+    return f"TRY_CAST(NULLIF(regexp_extract({col}, '{_NUMBER}', 1), '') AS DOUBLE)"
+
+
+def sql_whole(col: str) -> str:
+    return f"TRY_CAST(trunc({sql_decimal(col)}) AS BIGINT)"
+
+
+def _sql_member(field: str, types: str, cast: str) -> str:
+    return (
+        f"CASE WHEN json_type(object_value, '$.{field}') IN ({types}) "
+        f"THEN TRY_CAST(json_extract_string(object_value, '$.{field}') AS {cast}) END"
+    )
+
+
+_STRING = "'VARCHAR'"
+_INTEGER = "'BIGINT', 'UBIGINT'"
+_NUMBERS = "'BIGINT', 'UBIGINT', 'DOUBLE'"
+_BOOLEAN = "'BOOLEAN'"
+
+LAYERS_SQL = f"""
+WITH
+questions AS (
+  SELECT id, text, {sql_whole('votes')} AS votes, {sql_decimal('"timestamp"')} AS "timestamp", datetime
+  FROM questions_raw WHERE id IS NOT NULL AND text IS NOT NULL),
+answers AS (
+  SELECT answer_id, q_id, text, {sql_whole('votes')} AS votes
+  FROM answers_raw WHERE q_id IS NOT NULL AND text IS NOT NULL),
+q_messages AS (
+  SELECT *, object_value IS NOT NULL AS is_object FROM (
+    SELECT *, CASE WHEN json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+      THEN CAST(value AS JSON) END AS object_value
+    FROM question_events)),
+q_decoded AS (
+  SELECT "partition", "offset", arrived_at, value, is_object,
+    {_sql_member('id', _STRING, 'VARCHAR')} AS id,
+    {_sql_member('text', _STRING, 'VARCHAR')} AS text,
+    {_sql_member('votes', _INTEGER, 'BIGINT')} AS votes,
+    {_sql_member('timestamp', _NUMBERS, 'DOUBLE')} AS "timestamp",
+    TRY_CAST(replace(replace({_sql_member('datetime', _STRING, 'VARCHAR')}, 'T', ' '), 'Z', '') AS TIMESTAMP) AS datetime,
+    {_sql_member('is_update', _BOOLEAN, 'BOOLEAN')} AS is_update
+  FROM q_messages),
+a_messages AS (
+  SELECT *, object_value IS NOT NULL AS is_object FROM (
+    SELECT *, CASE WHEN json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+      THEN CAST(value AS JSON) END AS object_value
+    FROM answer_events)),
+a_decoded AS (
+  SELECT "partition", "offset", arrived_at, value, is_object,
+    {_sql_member('answer_id', _STRING, 'VARCHAR')} AS answer_id,
+    {_sql_member('q_id', _STRING, 'VARCHAR')} AS q_id,
+    {_sql_member('text', _STRING, 'VARCHAR')} AS text,
+    {_sql_member('votes', _INTEGER, 'BIGINT')} AS votes,
+    {_sql_member('is_update', _BOOLEAN, 'BOOLEAN')} AS is_update
+  FROM a_messages),
+all_texts AS (
+  SELECT text FROM questions_raw WHERE text IS NOT NULL
+  UNION SELECT text FROM answers_raw WHERE text IS NOT NULL
+  UNION SELECT text FROM q_decoded WHERE text IS NOT NULL
+  UNION SELECT text FROM a_decoded WHERE text IS NOT NULL),
+text_tokens AS (
+  SELECT text, lower(tok) AS term FROM (
+    SELECT text, unnest(regexp_extract_all(text, '[A-Za-z]+')) AS tok FROM all_texts)),
+text_sums AS (
+  SELECT text, sum(valence) AS s FROM text_tokens JOIN lexicon USING (term) GROUP BY text),
+text_scores AS (
+  SELECT text, CASE WHEN coalesce(s, 0) = 0 THEN 0.0 ELSE s / sqrt(s * s + 15) END AS sentiment_score
+  FROM all_texts LEFT JOIN text_sums USING (text)),
+questions_scored AS (
+  SELECT id, text, votes, datetime, sentiment_score FROM questions JOIN text_scores USING (text)),
+answers_scored AS (
+  SELECT answer_id, q_id, text, votes, sentiment_score FROM answers JOIN text_scores USING (text)),
+latest_questions AS (
+  SELECT id, text, votes, datetime, sentiment_score FROM q_decoded JOIN text_scores USING (text)
+  WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1),
+latest_answers AS (
+  SELECT answer_id, q_id, text, votes, sentiment_score FROM a_decoded JOIN text_scores USING (text)
+  WHERE answer_id IS NOT NULL AND q_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY q_id, answer_id ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1),
+questions_union_all AS (
+  SELECT id, text, votes, strftime(datetime, '%Y-%m-%dT%H:%M:%S.%gZ') AS datetime, sentiment_score, 'latest' AS layer
+  FROM latest_questions
+  UNION ALL
+  SELECT id, text, votes, datetime, sentiment_score, 'history' AS layer FROM questions_scored),
+questions_current AS (
+  SELECT * FROM questions_union_all
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY layer = 'latest' DESC,
+    votes DESC NULLS LAST, text DESC NULLS LAST, datetime DESC NULLS LAST) = 1),
+answers_union_all AS (
+  SELECT answer_id, q_id, text, votes, sentiment_score, 'latest' AS layer FROM latest_answers
+  UNION ALL
+  SELECT answer_id, q_id, text, votes, sentiment_score, 'history' AS layer FROM answers_scored),
+answers_current AS (
+  SELECT q_id || ':' || answer_id AS answer_key, q_id, answer_id, text, votes, sentiment_score, layer
+  FROM answers_union_all WHERE answer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY q_id, answer_id ORDER BY layer = 'latest' DESC,
+    votes DESC NULLS LAST, text DESC NULLS LAST) = 1),
+question_stats AS (
+  SELECT q.id AS question_id,
+    avg(a.sentiment_score) AS avg_answer_sentiment,
+    stddev_pop(a.sentiment_score) AS sentiment_stddev,
+    count(CASE WHEN a.sentiment_score > 0.5 THEN 1 END) AS highly_positive_count,
+    count(CASE WHEN a.sentiment_score BETWEEN 0.05 AND 0.5 THEN 1 END) AS positive_count,
+    count(CASE WHEN a.sentiment_score BETWEEN -0.05 AND 0.05 THEN 1 END) AS neutral_count,
+    count(CASE WHEN a.sentiment_score BETWEEN -0.5 AND -0.05 THEN 1 END) AS negative_count,
+    count(CASE WHEN a.sentiment_score < -0.5 THEN 1 END) AS highly_negative_count,
+    count(a.sentiment_score) AS total_answers
+  FROM (SELECT DISTINCT id FROM questions_scored) q LEFT JOIN answers_scored a ON q.id = a.q_id
+  GROUP BY q.id),
+latest_stats AS (
+  SELECT q.id AS question_id,
+    avg(a.sentiment_score) AS avg_answer_sentiment,
+    stddev_pop(a.sentiment_score) AS sentiment_stddev,
+    count(CASE WHEN a.sentiment_score > 0.5 THEN 1 END) AS highly_positive_count,
+    count(CASE WHEN a.sentiment_score BETWEEN 0.05 AND 0.5 THEN 1 END) AS positive_count,
+    count(CASE WHEN a.sentiment_score BETWEEN -0.05 AND 0.05 THEN 1 END) AS neutral_count,
+    count(CASE WHEN a.sentiment_score BETWEEN -0.5 AND -0.05 THEN 1 END) AS negative_count,
+    count(CASE WHEN a.sentiment_score < -0.5 THEN 1 END) AS highly_negative_count,
+    count(a.sentiment_score) AS total_answers
+  FROM (SELECT DISTINCT id FROM latest_questions) q LEFT JOIN latest_answers a ON q.id = a.q_id
+  GROUP BY q.id),
+merged_stats AS (
+  SELECT * FROM question_stats WHERE question_id NOT IN (SELECT question_id FROM latest_stats)
+  UNION ALL SELECT * FROM latest_stats),
+refresh_rows AS (
+  SELECT c.id, c.text, c.votes, c.datetime, c.sentiment_score,
+    s.avg_answer_sentiment, s.sentiment_stddev,
+    coalesce(s.highly_positive_count, 0) AS highly_positive_count,
+    coalesce(s.positive_count, 0) AS positive_count,
+    coalesce(s.neutral_count, 0) AS neutral_count,
+    coalesce(s.negative_count, 0) AS negative_count,
+    coalesce(s.highly_negative_count, 0) AS highly_negative_count,
+    coalesce(s.total_answers, 0) AS total_answers
+  FROM questions_current c LEFT JOIN merged_stats s ON c.id = s.question_id),
+trending AS (
+  SELECT id, votes, row_number() OVER (ORDER BY votes DESC, id) AS rank
+  FROM (SELECT id, max(votes) AS votes FROM questions WHERE votes IS NOT NULL GROUP BY id)
+  ORDER BY votes DESC, id LIMIT 5),
+refreshed_trending AS (
+  SELECT id, votes, row_number() OVER (ORDER BY votes DESC, id) AS rank FROM (
+    SELECT id, votes FROM latest_questions
+    UNION ALL
+    SELECT id, votes FROM trending WHERE id NOT IN (SELECT id FROM latest_questions))
+  WHERE votes IS NOT NULL ORDER BY votes DESC, id LIMIT 5),
+hot_question AS (
+  SELECT q_id FROM answers_current GROUP BY q_id ORDER BY count(*) DESC, q_id LIMIT 1)
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens import tables
 from threadlens.operators.sentiment import load_lexicon
-from threadlens.plans.job import Job
+from threadlens.plans.job import LAYERS_SQL, Job
 from threadlens.sources import topics as topic_decoding
 from threadlens.streaming import speed_layer
 from threadlens.streaming.speed_layer import ANSWERS, QUESTIONS, Layer
@@ -131,3 +131,37 @@ def bad_messages(spark: SparkSession, folder: str) -> DataFrame:
 def question_batches_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest record per id inside each 300-second arrival batch of the question topic."""
     return Job(spark, folder).question_batches_latest()
+
+
+# ---------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the queries above.
+
+DECODE_QUESTION_EVENTS_SQL = LAYERS_SQL + """
+SELECT "partition", "offset", id, text, votes, "timestamp", datetime, is_update FROM q_decoded
+"""
+DECODE_ANSWER_EVENTS_SQL = LAYERS_SQL + """
+SELECT "partition", "offset", answer_id, q_id, text, votes, is_update FROM a_decoded
+"""
+BAD_MESSAGES_SQL = LAYERS_SQL + """
+SELECT * FROM (
+  SELECT 'question' AS topic, "partition", "offset",
+    CASE WHEN NOT is_object THEN 'undecodable' WHEN id IS NULL THEN 'missing_key'
+         WHEN text IS NULL THEN 'missing_text' END AS reason
+  FROM q_decoded
+  UNION ALL
+  SELECT 'answer' AS topic, "partition", "offset",
+    CASE WHEN NOT is_object THEN 'undecodable' WHEN q_id IS NULL OR answer_id IS NULL THEN 'missing_key'
+         WHEN text IS NULL THEN 'missing_text' END AS reason
+  FROM a_decoded)
+WHERE reason IS NOT NULL
+"""
+QUESTION_SPEED_LAYER_SQL = LAYERS_SQL + "SELECT * FROM latest_questions"
+ANSWER_SPEED_LAYER_SQL = LAYERS_SQL + "SELECT * FROM latest_answers"
+QUESTION_BATCHES_LATEST_SQL = LAYERS_SQL + """
+SELECT make_timestamp(CAST(floor(epoch_us(arrived_at) / 300000000) AS BIGINT) * 300000000) AS batch_start,
+  id, text, votes, datetime, sentiment_score
+FROM q_decoded JOIN text_scores USING (text)
+WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY floor(epoch_us(arrived_at) / 300000000), id
+  ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1
+"""
