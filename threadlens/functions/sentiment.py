@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import letter_tokens
@@ -71,81 +71,116 @@ def _map_literal(pairs: Mapping[str, float]) -> Column:
 
 
 def compound(s: Column) -> Column:
-    """Normalise a valence sum to (-1, 1); exactly 0.0 for a zero sum."""
-    return F.when(s == F.lit(0.0), F.lit(0.0)).otherwise(s / F.sqrt(s * s + F.lit(ALPHA)))
+    """Normalise a valence sum to (-1, 1); 0.0 for a zero sum.
 
+    ``s`` is referenced three times, so pass a column or a lambda variable, not an
+    expensive expression.
+    """
+    return s / F.sqrt(s * s + F.lit(ALPHA))
 
-def lexicon_sum(text: Column, lexicon: Mapping[str, float]) -> Column:
-    """Sum of the valences of all token occurrences that are lexicon terms."""
+
+def _lookup(table: Column, word: Column) -> Column:
+    return F.coalesce(F.try_element_at(table, word), F.lit(0.0))
+
+
+def base_score(text: Column, lexicon: Mapping[str, float]) -> Column:
+    """Base-tier compound score; NULL for NULL text, 0.0 for text without hits.
+
+    One pass over the tokens: the valence sum is normalised in ``aggregate``'s finish
+    step, so the tokenisation is evaluated once per row.
+    """
     table = _map_literal(lexicon)
     return F.aggregate(
         letter_tokens(text),
         F.lit(0.0),
-        lambda acc, tok: acc + F.coalesce(F.try_element_at(table, F.lower(tok)), F.lit(0.0)),
+        lambda acc, tok: acc + _lookup(table, F.lower(tok)),
+        compound,
     )
 
 
-def base_score(text: Column, lexicon: Mapping[str, float]) -> Column:
-    """Base-tier compound score; NULL for NULL text, 0.0 for text without hits."""
-    return F.when(text.isNotNull(), compound(lexicon_sum(text, lexicon)))
+def lexicon_sum(text: Column, lexicon: Mapping[str, float]) -> Column:
+    """Sum of the valences of all token occurrences that are lexicon terms."""
+    table = _map_literal(lexicon)
+    return F.aggregate(letter_tokens(text), F.lit(0.0), lambda acc, tok: acc + _lookup(table, F.lower(tok)))
 
 
 def _is_caps(tok: Column) -> Column:
     return (F.length(tok) > 1) & (tok == F.upper(tok))
 
 
-def _word_flags(words: tuple[str, ...]) -> Column:
-    return _map_literal({w: 1.0 for w in words})
+def with_rules_score(df: DataFrame, text_col: str, lexicon: Mapping[str, float], out_col: str) -> DataFrame:
+    """``df`` with the rules-tier compound score of ``text_col`` in ``out_col``, in [-1, 1].
 
-
-def rules_score(text: Column, lexicon: Mapping[str, float]) -> Column:
-    """Rules-tier compound score, clamped to [-1, 1]; NULL for NULL text."""
+    Built in stages so the per-token array is computed once and then read by position:
+    1. tokens, with contractions kept whole ("don't" -> "dont");
+    2. per token: lower-cased word, ALL-CAPS flag, valence; per text: mixed case,
+       position of the first 'but', '!' and '?' counts;
+    3. at each lexicon hit the rules are applied; values are summed and normalised.
+    """
     table = _map_literal(lexicon)
     boosters = _map_literal(
         {**{w: BOOSTER_STEP for w in BOOSTERS_UP}, **{w: -BOOSTER_STEP for w in BOOSTERS_DOWN}}
     )
-    negations = _word_flags(NEGATIONS)
-    # "don't" -> "dont" so contractions stay one token.
+    negations = _map_literal({w: 1.0 for w in NEGATIONS})
+    text = F.col(text_col)
+
     cleaned = F.regexp_replace(text, "(?i)n['’]t(?![A-Za-z])", "nt")
-    toks = letter_tokens(cleaned)
-    caps = F.filter(toks, _is_caps)
-    mixed_case = (F.size(caps) > 0) & (F.size(caps) < F.size(toks))
-    lowered = F.transform(toks, F.lower)
-    but_at = F.array_position(lowered, F.lit("but"))  # 1-based, 0 when absent
-
-    def token_value(tok: Column, i: Column) -> Column:
-        base = F.coalesce(F.try_element_at(table, F.lower(tok)), F.lit(0.0))
+    staged = df.withColumn("_toks", letter_tokens(cleaned))
+
+    n_caps = F.size(F.filter(F.col("_toks"), _is_caps))
+    staged = (
+        staged.withColumn("_words", F.transform(F.col("_toks"), F.lower))
+        .withColumn("_caps", F.transform(F.col("_toks"), _is_caps))
+        .withColumn("_mixed", (n_caps > 0) & (n_caps < F.size(F.col("_toks"))))
+        .withColumn("_bangs", F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))))
+        .withColumn("_asks", F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit(""))))
+        .drop("_toks")
+        .withColumn("_vals", F.transform(F.col("_words"), lambda w: _lookup(table, w)))
+        .withColumn("_but", F.array_position(F.col("_words"), F.lit("but")))
+    )
+    words, caps_at, vals = F.col("_words"), F.col("_caps"), F.col("_vals")
+    mixed, but_at = F.col("_mixed"), F.col("_but")
+
+    def token_value(i: Column) -> Column:
+        # Every term is a factor or addend used once, so the expression stays linear in
+        # size. Only positions of lexicon hits are visited; boosters and negations are
+        # looked up for the (at most three) words before a hit.
+        base = F.get(vals, i)
         sign = F.signum(base)
-        v = base + F.when(mixed_case & _is_caps(tok), sign * F.lit(CAPS_STEP)).otherwise(0.0)
+        value = base + F.when(mixed & F.get(caps_at, i), sign * F.lit(CAPS_STEP)).otherwise(F.lit(0.0))
         negated = F.lit(False)
         for dist, damping in enumerate(DISTANCE_DAMPING, start=1):
-            prev = F.get(toks, i - F.lit(dist))
-            step = F.coalesce(F.try_element_at(boosters, F.lower(prev)), F.lit(0.0))
-            step = step + F.when(
-                (step != 0.0) & mixed_case & _is_caps(prev), F.lit(CAPS_STEP)
-            ).otherwise(0.0)
-            v = v + F.when(prev.isNotNull(), sign * step * F.lit(damping)).otherwise(0.0)
-            negated = negated | F.coalesce(
-                F.try_element_at(negations, F.lower(prev)).isNotNull(), F.lit(False)
-            )
-        v = F.when(negated, v * F.lit(NEGATION_FACTOR)).otherwise(v)
+            prev = F.get(words, i - F.lit(dist))
+            step = _lookup(boosters, prev)
+            caps = F.when(
+                (step != 0.0) & mixed & F.coalesce(F.get(caps_at, i - F.lit(dist)), F.lit(False)),
+                F.lit(CAPS_STEP),
+            ).otherwise(F.lit(0.0))
+            value = value + sign * (step + caps) * F.lit(damping)
+            negated = negated | F.coalesce(F.try_element_at(negations, prev).isNotNull(), F.lit(False))
+        negation = F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
         position = i + F.lit(1)
-        v = (
-            F.when(but_at == 0, v)
-            .when(position < but_at, v * F.lit(BUT_BEFORE))
-            .when(position > but_at, v * F.lit(BUT_AFTER))
-            .otherwise(v)
+        contrast = (
+            F.when(but_at == 0, F.lit(1.0))
+            .when(position < but_at, F.lit(BUT_BEFORE))
+            .when(position > but_at, F.lit(BUT_AFTER))
+            .otherwise(F.lit(1.0))
         )
-        return F.when(base != 0.0, v).otherwise(F.lit(0.0))
+        return value * negation * contrast
 
-    s = F.aggregate(F.transform(toks, token_value), F.lit(0.0), lambda a, x: a + x)
-    bangs = F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))
-    asks = F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit("")))
+    bangs, asks = F.col("_bangs"), F.col("_asks")
     emphasis = F.least(bangs, F.lit(EXCLAMATION_MAX)) * F.lit(EXCLAMATION_STEP) + (
         F.when(asks > 3, F.lit(QUESTION_MANY))
         .when(asks > 1, asks * F.lit(QUESTION_STEP))
         .otherwise(F.lit(0.0))
     )
-    s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
-    score = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound(s)))
-    return F.when(text.isNotNull(), score)
+
+    def finish(s: Column) -> Column:
+        emphasised = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(s)
+        return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), compound(emphasised)))
+
+    hits = F.filter(F.transform(vals, lambda v, i: F.when(v != 0.0, i)), lambda i: i.isNotNull())
+    score = F.aggregate(hits, F.lit(0.0), lambda acc, i: acc + token_value(i), finish)
+    return staged.withColumn(out_col, F.when(text.isNotNull(), score)).drop(
+        "_words", "_caps", "_vals", "_mixed", "_but", "_bangs", "_asks"
+    )

@@ -52,7 +52,8 @@ def _join_scores(
     digest = F.sha2(F.col(text_col), 256)
     keyed = df.withColumn("_text_digest", digest)
     hits = (
-        keyed.select("_text_digest", F.explode(letter_tokens(F.col(text_col))).alias("_tok"))
+        keyed.select("_text_digest", F.explode(letter_tokens(F.col(text_col))).alias("_raw"))
+        .select("_text_digest", F.lower("_raw").alias("_tok"))
         .join(
             lexicon.select(F.lower("term").alias("_tok"), F.col("valence").cast("double")),
             "_tok",
@@ -86,8 +87,9 @@ def score_texts(
     table = load_lexicon(lexicon, max_inline_terms)
     if table is None:
         return _join_scores(df, text_col, lexicon, out_col, tier)
-    scorer = S.base_score if tier == "base" else S.rules_score
-    return df.withColumn(out_col, scorer(F.col(text_col), table))
+    if tier == "rules":
+        return S.with_rules_score(df, text_col, table, out_col)
+    return df.withColumn(out_col, S.base_score(F.col(text_col), table))
 
 
 def distinct_text_scores(texts: DataFrame, lexicon: DataFrame, tier: str = "base") -> DataFrame:

@@ -98,7 +98,7 @@ def trending_details(trending: DataFrame, serving: DataFrame) -> DataFrame:
 def two_decimals(x) -> F.Column:
     """Round half away from zero to two decimals, write with two decimals, 'N/A' for NULL."""
     rounded = F.round(x, 2) + F.lit(0.0)  # + 0.0 turns -0.0 into 0.0
-    return F.coalesce(F.format_string("%.2f", rounded), F.lit("N/A"))
+    return F.when(x.isNull(), F.lit("N/A")).otherwise(F.format_string("%.2f", rounded))
 
 
 def display_format(details: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.numbers import decimal_text, whole_number_text
-from threadlens.functions.sentiment import rules_score
+from threadlens.functions.sentiment import with_rules_score
 from threadlens.functions.times import epoch_seconds_to_iso, iso_utc, parse_utc_datetime
 from threadlens.operators import ranking, serving
 from threadlens.plans.job import LAYERS_SQL, Job, sql_decimal, sql_whole
@@ -58,11 +58,8 @@ def sentiment_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules-tier sentiment (boosters, negation, capitals, 'but', punctuation) of every
     distinct question and answer text, next to its base-tier score."""
     job = Job(spark, folder)
-    return job.text_scores().select(
-        "text",
-        F.col("sentiment_score").alias("base_score"),
-        rules_score(F.col("text"), job.lexicon).alias("sentiment_score"),
-    )
+    base = job.text_scores().withColumnRenamed("sentiment_score", "base_score")
+    return with_rules_score(base, "text", job.lexicon, "sentiment_score")
 
 
 def score_questions(spark: SparkSession, folder: str) -> DataFrame:
