@@ -1,0 +1,36 @@
+"""Spreading CPU-heavy work over the cluster.
+
+Scoring and JSON decoding are per-row CPU work that runs where the rows are read. A
+large input arrives in many splits and needs nothing; a file written as a single row
+group arrives as one split and would run all of that work in one task. ``spread``
+rebalances only in that case: when a batch input has fewer partitions than the cluster
+has cores and is big enough to be worth a shuffle, it is repartitioned round-robin to
+one partition per core. The checks read the planned partition count and the input file
+sizes; they run no job.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Inputs smaller than this are processed faster by one core than shuffled.
+SPREAD_MIN_BYTES = 4 * 1024 * 1024
+
+
+def _input_bytes(df: DataFrame) -> int:
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in df.inputFiles():
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        total += jpath.getFileSystem(conf).getFileStatus(jpath).getLen()
+    return total
+
+
+def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    if df.isStreaming:
+        return df
+    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < min_bytes:
+        return df
+    return df.repartition(cores)

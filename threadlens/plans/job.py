@@ -25,6 +25,7 @@ from threadlens import schemas, tables
 from threadlens.functions.sentiment import base_score
 from threadlens.operators import layers, ranking, serving, stats
 from threadlens.operators.latest import latest_per_key
+from threadlens.operators.partitioning import spread
 from threadlens.operators.sentiment import load_lexicon, score_texts
 from threadlens.sources import exports, polls
 from threadlens.streaming import speed_layer
@@ -38,6 +39,18 @@ class Job:
         self.spark = spark
         self.inputs = inputs.rstrip("/")
         self.output = (output or tables.job_root(spark, inputs)).rstrip("/")
+        self._layers: dict[str, DataFrame] = {}
+
+    def materialize_layers(self) -> "Job":
+        """Write the four layer tables once (scored history questions and answers, latest
+        questions and answers) and read every later step from the written tables."""
+        self._layers = {
+            "questions_scored": self.publish(self.scored_questions(), "questions_scored"),
+            "answers_scored": self.publish(self.scored_answers(), "answers_scored"),
+            "latest_questions": self.publish(self.latest_questions(), "latest_questions"),
+            "latest_answers": self.publish(self.latest_answers(), "latest_answers"),
+        }
+        return self
 
     # ------------------------------------------------------------------ locations
 
@@ -47,11 +60,14 @@ class Job:
     def table_path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
-    def read(self, name: str, schema=None) -> DataFrame:
+    def read(self, name: str, schema=None, spread_rows: bool = True) -> DataFrame:
+        """An input table; tables of text records are spread over the cores when they
+        arrive in fewer splits than there are cores (see ``operators.partitioning``)."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(self.input_path(name))
+        df = reader.parquet(self.input_path(name))
+        return spread(df) if spread_rows else df
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the new version of table ``name``; return the written rows."""
@@ -81,7 +97,7 @@ class Job:
         return self.read("store_cells", schemas.STORE_CELL)
 
     def lexicon_table(self) -> DataFrame:
-        return self.read("lexicon", schemas.LEXICON)
+        return self.read("lexicon", schemas.LEXICON, spread_rows=False)
 
     @cached_property
     def lexicon(self) -> dict[str, float]:
@@ -102,10 +118,14 @@ class Job:
         return score_texts(df, self.lexicon_table())
 
     def scored_questions(self, questions: DataFrame | None = None) -> DataFrame:
+        if questions is None and "questions_scored" in self._layers:
+            return self._layers["questions_scored"]
         q = questions if questions is not None else self.questions()
         return self.score(q).select(*schemas.SCORED_QUESTIONS.fieldNames())
 
     def scored_answers(self, answers: DataFrame | None = None) -> DataFrame:
+        if answers is None and "answers_scored" in self._layers:
+            return self._layers["answers_scored"]
         a = answers if answers is not None else self.answers()
         return self.score(a).select(*schemas.SCORED_ANSWERS.fieldNames())
 
@@ -115,16 +135,21 @@ class Job:
         return stats.question_stats(q, a)
 
     def trending(self, questions: DataFrame | None = None) -> DataFrame:
-        return ranking.trending(questions if questions is not None else self.questions())
+        """Trending list of the history layer (loaded or scored questions: same ids and votes)."""
+        return ranking.trending(questions if questions is not None else self.scored_questions())
 
     # ------------------------------------------------------------------ speed layer (batch form)
 
     def latest_questions(self) -> DataFrame:
         """The latest-question layer over the whole question topic."""
+        if "latest_questions" in self._layers:
+            return self._layers["latest_questions"]
         kept = speed_layer.kept_messages(self.question_events(), QUESTIONS, self.lexicon)
         return speed_layer.latest_of(kept, QUESTIONS)
 
     def latest_answers(self) -> DataFrame:
+        if "latest_answers" in self._layers:
+            return self._layers["latest_answers"]
         kept = speed_layer.kept_messages(self.answer_events(), ANSWERS, self.lexicon)
         return speed_layer.latest_of(kept, ANSWERS)
 

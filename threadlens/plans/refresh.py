@@ -83,9 +83,11 @@ def refresh(spark: SparkSession, inputs: str, output: str | None = None) -> Data
 
     Merges latest-layer stats into the stats table, rewrites the questions serving table
     from both layers, refreshes the trending list and rewrites the answers serving table.
-    Each written table is read back for the next step. Returns the questions serving rows.
+    The layer tables it reads are written first (history from the exports, latest from
+    the topics), so every later step reads files instead of recomputing the layers.
+    Returns the questions serving rows.
     """
-    job = Job(spark, inputs, output)
+    job = Job(spark, inputs, output).materialize_layers()
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
     rows = job.publish(job.refresh_rows(merged, current), "questions_serving")
