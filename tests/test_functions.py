@@ -159,3 +159,16 @@ def test_rules_tier_bounds_and_nulls(spark):
     assert -1.0 <= got[0] <= 1.0
     assert got[1] == 0.0 and got[2] is None
     assert got[3] < 0
+
+
+def test_pandas_udf_equals_column_expression(spark):
+    from threadlens.functions.sentiment_udf import sentiment_udf
+
+    values = ["GOOD good bad", "nothing", "", None, "Héllo love-hate no!", "good1bad"]
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    udf = sentiment_udf(LEXICON)
+    got = df.select(sentiment.base_score(F.col("t"), LEXICON).alias("a"), udf("t").alias("b")).collect()
+    for a, b in got:
+        assert (a is None and b is None) or abs(a - b) < 1e-12
+    spark.udf.register("sentiment_score", udf)
+    assert spark.sql("SELECT sentiment_score('good') AS s").first()[0] > 0

@@ -8,7 +8,7 @@ points or a standard deviation is zero (``corr`` would raise under ANSI or give
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Target number of points in the served sample.
@@ -60,7 +60,16 @@ def sample_fraction(population: DataFrame, target: int = SAMPLE_TARGET) -> Colum
     return F.least(F.lit(1.0), F.try_divide(F.lit(float(target)), n.cast("double")))
 
 
-def sample_rows(pts: DataFrame, fraction: Column, seed: int | None = None) -> DataFrame:
-    """Each point kept independently with probability ``fraction`` (Bernoulli)."""
+def sample_rows(
+    pts: DataFrame, fraction: Column, seed: int | None = None, observation: Observation | None = None
+) -> DataFrame:
+    """Each point kept independently with probability ``fraction`` (Bernoulli).
+
+    With ``observation``, the sample's row count is recorded as metric ``rows`` when the
+    sample is computed, without a separate count job.
+    """
     draw = F.rand(seed) if seed is not None else F.rand()
-    return pts.where(draw < F.coalesce(fraction, F.lit(1.0)))
+    sample = pts.where(draw < F.coalesce(fraction, F.lit(1.0)))
+    if observation is not None:
+        sample = sample.observe(observation, F.count(F.lit(1)).alias("rows"))
+    return sample

@@ -51,6 +51,7 @@ def run_speed_layer(
         raise ValueError("lexicon too large to inline into the streaming scorer")
     started = []
     for layer in layers:
+        tables.create_log_if_missing(spark, latest_table(output, layer), speed_layer.log_schema(layer))
         topic = question_topic if layer is QUESTIONS else answer_topic
         messages = read_topic(spark, topic.location, topic.fmt, topic.options)
         started.append(

@@ -162,14 +162,25 @@ def write_snapshot(df: DataFrame, location: str, upto_batch: int) -> str:
     return path
 
 
+def create_log_if_missing(spark: SparkSession, location: str, schema: T.StructType) -> bool:
+    """Create an empty keyed log (its ``base`` table) unless the location already holds one."""
+    base = f"{location}/base"
+    if _committed(spark, base) or exists(spark, f"{location}/log") or _snapshots(spark, location):
+        return False
+    spark.createDataFrame([], schema).write.mode("errorifexists").parquet(base)
+    return True
+
+
 def read_log(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
-    """Rows of the newest snapshot plus every committed log batch after it."""
+    """Rows of the newest snapshot (or the empty base) plus every committed log batch after it."""
     parts: list[DataFrame] = []
     snap = latest_snapshot(spark, location)
     after = -1
     if snap is not None:
         parts.append(spark.read.schema(schema).parquet(snap[0]))
         after = snap[1]
+    elif _committed(spark, f"{location}/base"):
+        parts.append(spark.read.schema(schema).parquet(f"{location}/base"))
     if exists(spark, f"{location}/log"):
         with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
         log = spark.read.schema(with_batch).parquet(f"{location}/log")
