@@ -122,3 +122,19 @@ def test_trending_rounds_equal_a_literal_loop_over_the_topic(spark, sf001):
         listing = pool[:5]
     got = [(r["id"], r["votes"]) for r in refresh.trending_refresh_rounds(spark, sf001).orderBy("rank").collect()]
     assert got == listing
+
+
+def test_point_reads_of_written_serving_tables(spark, sf001, scratch):
+    from threadlens.plans import refresh
+
+    out = os.path.join(scratch, "out")
+    rows = refresh.refresh(spark, sf001, out)
+    job = Job(spark, sf001)
+    hot = job.most_answered_question()
+    got = refresh.read_question(spark, out, hot)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(id), EqualTo(id," in plan
+    assert as_rows(got) == as_rows(rows.where(F.col("id") == hot))
+    answers = refresh.read_question_answers(spark, out, hot)
+    assert answers.count() == job.answers_current().where(F.col("q_id") == hot).count() > 0
+    assert refresh.read_question(spark, out, "no-such-id").count() == 0

@@ -85,13 +85,13 @@ def build_questions_serving(spark: SparkSession, folder: str) -> DataFrame:
     job = Job(spark, folder)
     scored_q = job.scored_questions()
     table = serving.build_questions_serving(scored_q, job.question_stats(scored_q))
-    return job.publish(table, "questions_serving")
+    return job.publish(table, "questions_serving", cluster_by="id")
 
 
 def build_answers_serving(spark: SparkSession, folder: str) -> DataFrame:
     """Answers serving table keyed by 'q_id:answer_id'."""
     job = Job(spark, folder)
-    return job.publish(serving.build_answers_serving(job.scored_answers()), "answers_serving")
+    return job.publish(serving.build_answers_serving(job.scored_answers()), "answers_serving", cluster_by="answer_key")
 
 
 def trending_top5(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,9 +119,9 @@ def run_batch_layer(spark: SparkSession, inputs: str, output: str | None = None)
     scored_q = job.publish(job.scored_questions(questions), "questions_scored")
     scored_a = job.publish(job.scored_answers(answers), "answers_scored")
     stats_table = job.publish(job.question_stats(scored_q, scored_a), "question_stats")
-    job.publish(serving.build_answers_serving(scored_a), "answers_serving")
+    job.publish(serving.build_answers_serving(scored_a), "answers_serving", cluster_by="answer_key")
     job.publish(job.trending(questions), "trending")
-    return job.publish(serving.build_questions_serving(scored_q, stats_table), "questions_serving")
+    return job.publish(serving.build_questions_serving(scored_q, stats_table), "questions_serving", cluster_by="id")
 
 
 def batch_layer_run(spark: SparkSession, folder: str) -> DataFrame:

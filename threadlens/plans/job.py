@@ -69,9 +69,11 @@ class Job:
         df = reader.parquet(self.input_path(name))
         return spread(df) if spread_rows else df
 
-    def publish(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the new version of table ``name``; return the written rows."""
-        return tables.replace_table(df, self.table_path(name))
+    def publish(self, df: DataFrame, name: str, cluster_by: str | None = None) -> DataFrame:
+        """Write ``df`` as the new version of table ``name``; return the written rows.
+
+        Keyed serving tables are clustered by their key for point reads."""
+        return tables.replace_table(df, self.table_path(name), cluster_by)
 
     # ------------------------------------------------------------------ inputs
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens import tables
 from threadlens.operators import layers, ranking, serving, stats
 from threadlens.plans.job import LAYERS_SQL, Job
 from threadlens.streaming import speed_layer
@@ -37,7 +38,7 @@ def answers_union_all(spark: SparkSession, folder: str) -> DataFrame:
 def answers_current(spark: SparkSession, folder: str) -> DataFrame:
     """Current answer per (q_id, answer_id); rewrites the answers serving table."""
     job = Job(spark, folder)
-    return job.publish(job.answers_current(), "answers_serving")
+    return job.publish(job.answers_current(), "answers_serving", cluster_by="answer_key")
 
 
 def merge_stats_replace(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,9 +91,9 @@ def refresh(spark: SparkSession, inputs: str, output: str | None = None) -> Data
     job = Job(spark, inputs, output).materialize_layers()
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
-    rows = job.publish(job.refresh_rows(merged, current), "questions_serving")
+    rows = job.publish(job.refresh_rows(merged, current), "questions_serving", cluster_by="id")
     job.publish(job.refreshed_trending(), "trending")
-    job.publish(job.answers_current(), "answers_serving")
+    job.publish(job.answers_current(), "answers_serving", cluster_by="answer_key")
     return rows
 
 
@@ -220,3 +221,13 @@ GLOBAL_BUCKET_TOTALS_SQL = LAYERS_SQL + """
     count(sentiment_score) AS total_answers
   FROM answers_current)
 """ + _bucket_rows("totals", None) + " UNION ALL SELECT 'Total' AS name, total_answers AS value FROM totals"
+
+
+def read_question(spark: SparkSession, output: str, question_id: str) -> DataFrame:
+    """Point read of a written questions serving table (see ``refresh``)."""
+    return serving.lookup(tables.read_table(spark, f"{output}/questions_serving"), question_id)
+
+
+def read_question_answers(spark: SparkSession, output: str, question_id: str) -> DataFrame:
+    """Prefix read of a written answers serving table (see ``refresh``)."""
+    return serving.question_answers(tables.read_table(spark, f"{output}/answers_serving"), question_id)

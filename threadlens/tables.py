@@ -37,16 +37,14 @@ _SUCCESS = "_SUCCESS"
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder for state and written tables, from ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="threadlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        # A local session without the setting: the machine is the cluster.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="threadlens-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -88,11 +86,20 @@ def _versions(spark: SparkSession, location: str) -> list[int]:
     return sorted(int(m.group(1)) for m in found if m)
 
 
-def write_table(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as the new current version of the table at ``location``."""
+def write_table(
+    df: DataFrame, location: str, partition_by: list[str] | None = None, cluster_by: str | None = None
+) -> str:
+    """Write ``df`` as the new current version of the table at ``location``.
+
+    ``cluster_by``: range-partition and sort the rows by this key column, so each file
+    and row group covers a narrow key range and point reads on the key skip the rest
+    through Parquet min/max statistics.
+    """
     spark = df.sparkSession
     versions = _versions(spark, location)
     path = f"{location}/version-{(versions[-1] + 1 if versions else 1):010d}"
+    if cluster_by is not None:
+        df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -118,9 +125,9 @@ def read_table(spark: SparkSession, location: str, schema: T.StructType | None =
     return spark.read.parquet(path)
 
 
-def replace_table(df: DataFrame, location: str) -> DataFrame:
+def replace_table(df: DataFrame, location: str, cluster_by: str | None = None) -> DataFrame:
     """Write ``df`` as the new version and return the written rows (lineage cut)."""
-    write_table(df, location)
+    write_table(df, location, cluster_by=cluster_by)
     return read_table(df.sparkSession, location)
 
 
