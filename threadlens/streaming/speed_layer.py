@@ -37,12 +37,11 @@ class Layer:
 
     kind: str
     keys: tuple[str, ...]
-    payload: tuple[str, ...]
     schema: T.StructType
 
 
-QUESTIONS = Layer("question", ("id",), ("text", "votes", "datetime"), schemas.LATEST_QUESTIONS)
-ANSWERS = Layer("answer", ("q_id", "answer_id"), ("text", "votes"), schemas.LATEST_ANSWERS)
+QUESTIONS = Layer("question", ("id",), schemas.LATEST_QUESTIONS)
+ANSWERS = Layer("answer", ("q_id", "answer_id"), schemas.LATEST_ANSWERS)
 
 QUARANTINE = schemas.struct(
     ("topic", T.StringType()),
@@ -89,6 +88,10 @@ def latest_of(rows: DataFrame, layer: Layer, with_order: bool = False) -> DataFr
     return best.select(*names)
 
 
+# Fold the log into a snapshot after this many micro-batches (500 minutes at 300 s).
+COMPACT_EVERY = 100
+
+
 def fold_batch(
     batch: DataFrame,
     batch_id: int,
@@ -96,8 +99,13 @@ def fold_batch(
     lexicon: dict[str, float],
     table: str,
     quarantine: str,
+    compact_every: int | None = COMPACT_EVERY,
 ) -> None:
-    """Apply one micro-batch to the table's log and the quarantine log."""
+    """Apply one micro-batch to the table's log and the quarantine log.
+
+    Every ``compact_every`` batches the log is folded into a snapshot, so reading the
+    table costs one row per key plus the batches since the last snapshot.
+    """
     spark = batch.sparkSession
     if tables.batch_committed(spark, table, batch_id):
         return
@@ -110,6 +118,8 @@ def fold_batch(
         tables.append_batch(folded, table, batch_id)
     finally:
         batch.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact(spark, table, layer)
 
 
 def read_latest(spark: SparkSession, table: str, layer: Layer) -> DataFrame:
@@ -139,6 +149,7 @@ def start(
     quarantine: str,
     checkpoint: str,
     trigger: dict | None = None,
+    compact_every: int | None = COMPACT_EVERY,
 ):
     """Start the streaming query folding ``messages`` into ``table``.
 
@@ -146,7 +157,7 @@ def start(
     to process what is there and stop.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(batch, batch_id, layer, lexicon, table, quarantine)
+        fold_batch(batch, batch_id, layer, lexicon, table, quarantine, compact_every)
 
     return (
         messages.writeStream.foreachBatch(apply)
