@@ -38,6 +38,7 @@ CASES = {
     "trending_refresh": (refresh.trending_refresh, refresh.TRENDING_REFRESH_SQL),
     "trending_refresh_raw": (refresh.trending_refresh_raw, refresh.TRENDING_REFRESH_RAW_SQL),
     "trending_details": (refresh.trending_details, refresh.TRENDING_DETAILS_SQL),
+    "display_format": (refresh.display_format, refresh.DISPLAY_FORMAT_SQL),
     "question_lookup": (refresh.question_lookup, refresh.QUESTION_LOOKUP_SQL),
     "question_distribution": (refresh.question_distribution, refresh.QUESTION_DISTRIBUTION_SQL),
     "question_answers": (refresh.question_answers, refresh.QUESTION_ANSWERS_SQL),

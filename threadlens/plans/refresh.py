@@ -231,3 +231,16 @@ def read_question(spark: SparkSession, output: str, question_id: str) -> DataFra
 def read_question_answers(spark: SparkSession, output: str, question_id: str) -> DataFrame:
     """Prefix read of a written answers serving table (see ``refresh``)."""
     return serving.question_answers(tables.read_table(spark, f"{output}/answers_serving"), question_id)
+
+
+def _sql_two_decimals(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL THEN 'N/A' ELSE printf('%.2f', round({col}, 2) + 0.0) END"
+
+
+DISPLAY_FORMAT_SQL = TRENDING_DETAILS_SQL.replace(
+    "SELECT t.id, t.rank, t.votes, r.text, r.datetime, r.sentiment_score, r.avg_answer_sentiment",
+    f"""SELECT t.id, t.rank, t.votes, {_sql_two_decimals('r.sentiment_score')} AS score_text,
+  {_sql_two_decimals('r.avg_answer_sentiment')} AS answer_sentiment_text,
+  strftime(CASE WHEN regexp_matches(r.datetime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9:.]+Z| [0-9:.]+)$')
+    THEN TRY_CAST(replace(replace(r.datetime, 'T', ' '), 'Z', '') AS TIMESTAMP) END, '%Y-%m-%d') AS date""",
+)
