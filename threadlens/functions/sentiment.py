@@ -16,6 +16,7 @@ before inlining it (see ``threadlens.operators.sentiment``).
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -62,12 +63,10 @@ NEGATIONS = (
 
 
 def _map_literal(pairs: Mapping[str, float]) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    items = []
-    for term, valence in sorted(pairs.items()):
-        items += [F.lit(term), F.lit(float(valence))]
-    return F.create_map(*items)
+    """A MAP<STRING, DOUBLE> constant. It is written as one JSON literal, which the
+    optimizer folds into a map value once, instead of one literal per entry."""
+    text = json.dumps({str(k): float(v) for k, v in sorted(pairs.items())})
+    return F.from_json(F.lit(text), "map<string,double>")
 
 
 def compound(s: Column) -> Column:

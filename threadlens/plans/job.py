@@ -34,12 +34,31 @@ from threadlens.streaming.speed_layer import ANSWERS, QUESTIONS
 BATCH_SECONDS = ranking.BATCH_SECONDS
 
 
+def _once(method):
+    """Memoize a no-argument intermediate of a job, so a plan that uses it in several
+    places refers to one DataFrame (and Spark can reuse its shuffles)."""
+    name = method.__name__
+
+    def wrapper(self, *args, **kwargs):
+        if args or any(v is not None for v in kwargs.values()):
+            return method(self, *args, **kwargs)
+        if name not in self._memo:
+            self._memo[name] = method(self)
+        return self._memo[name]
+
+    wrapper.__name__ = name
+    wrapper.__doc__ = method.__doc__
+    return wrapper
+
+
 class Job:
     def __init__(self, spark: SparkSession, inputs: str, output: str | None = None):
         self.spark = spark
         self.inputs = inputs.rstrip("/")
         self.output = (output or tables.job_root(spark, inputs)).rstrip("/")
         self._layers: dict[str, DataFrame] = {}
+        self._inputs: dict[str, DataFrame] = {}
+        self._memo: dict[str, DataFrame] = {}
 
     def materialize_layers(self) -> "Job":
         """Write the four layer tables once (scored history questions and answers, latest
@@ -50,6 +69,7 @@ class Job:
             "latest_questions": self.publish(self.latest_questions(), "latest_questions"),
             "latest_answers": self.publish(self.latest_answers(), "latest_answers"),
         }
+        self._memo.clear()  # later steps build on the written tables
         return self
 
     # ------------------------------------------------------------------ locations
@@ -61,13 +81,15 @@ class Job:
         return f"{self.output}/{name}"
 
     def read(self, name: str, schema=None, spread_rows: bool = True) -> DataFrame:
-        """An input table; tables of text records are spread over the cores when they
-        arrive in fewer splits than there are cores (see ``operators.partitioning``)."""
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(self.input_path(name))
-        return spread(df) if spread_rows else df
+        """An input table, read once per job; large tables that arrive in fewer splits
+        than there are cores are spread over the cores (see ``operators.partitioning``)."""
+        if name not in self._inputs:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            df = reader.parquet(self.input_path(name))
+            self._inputs[name] = spread(df) if spread_rows else df
+        return self._inputs[name]
 
     def publish(self, df: DataFrame, name: str, cluster_by: str | None = None) -> DataFrame:
         """Write ``df`` as the new version of table ``name``; return the written rows.
@@ -102,46 +124,60 @@ class Job:
         return self.read("lexicon", schemas.LEXICON, spread_rows=False)
 
     @cached_property
+    def inline_lexicon(self) -> dict[str, float] | None:
+        """The lexicon as a dict when it is small enough to inline, else None."""
+        return load_lexicon(self.lexicon_table())
+
+    @property
     def lexicon(self) -> dict[str, float]:
-        table = load_lexicon(self.lexicon_table())
-        if table is None:
+        if self.inline_lexicon is None:
             raise ValueError("lexicon too large to inline; score with operators.sentiment.score_texts")
-        return table
+        return self.inline_lexicon
 
     # ------------------------------------------------------------------ batch layer
 
+    @_once
     def questions(self) -> DataFrame:
         return exports.typed_questions(self.questions_raw())
 
+    @_once
     def answers(self) -> DataFrame:
         return exports.typed_answers(self.answers_raw())
 
     def score(self, df: DataFrame) -> DataFrame:
+        """``df`` with ``sentiment_score`` of its ``text`` (lexicon loaded once per job)."""
+        if self.inline_lexicon is not None:
+            return df.withColumn("sentiment_score", base_score(F.col("text"), self.inline_lexicon))
         return score_texts(df, self.lexicon_table())
 
+    @_once
     def scored_questions(self, questions: DataFrame | None = None) -> DataFrame:
         if questions is None and "questions_scored" in self._layers:
             return self._layers["questions_scored"]
         q = questions if questions is not None else self.questions()
         return self.score(q).select(*schemas.SCORED_QUESTIONS.fieldNames())
 
+    @_once
     def scored_answers(self, answers: DataFrame | None = None) -> DataFrame:
         if answers is None and "answers_scored" in self._layers:
             return self._layers["answers_scored"]
         a = answers if answers is not None else self.answers()
         return self.score(a).select(*schemas.SCORED_ANSWERS.fieldNames())
 
+    @_once
     def question_stats(self, scored_q: DataFrame | None = None, scored_a: DataFrame | None = None) -> DataFrame:
         q = scored_q if scored_q is not None else self.scored_questions()
         a = scored_a if scored_a is not None else self.scored_answers()
         return stats.question_stats(q, a)
 
+    @_once
     def trending(self, questions: DataFrame | None = None) -> DataFrame:
         """Trending list of the history layer (loaded or scored questions: same ids and votes)."""
         return ranking.trending(questions if questions is not None else self.scored_questions())
 
     # ------------------------------------------------------------------ speed layer (batch form)
 
+    @_once
     def latest_questions(self) -> DataFrame:
         """The latest-question layer over the whole question topic."""
         if "latest_questions" in self._layers:
@@ -149,12 +185,14 @@ class Job:
         kept = speed_layer.kept_messages(self.question_events(), QUESTIONS, self.lexicon)
         return speed_layer.latest_of(kept, QUESTIONS)
 
+    @_once
     def latest_answers(self) -> DataFrame:
         if "latest_answers" in self._layers:
             return self._layers["latest_answers"]
         kept = speed_layer.kept_messages(self.answer_events(), ANSWERS, self.lexicon)
         return speed_layer.latest_of(kept, ANSWERS)
 
+    @_once
     def question_batches_latest(self) -> DataFrame:
         """Latest message per id inside each 300-second arrival batch."""
         kept = speed_layer.kept_messages(self.question_events(), QUESTIONS, self.lexicon)
@@ -174,33 +212,41 @@ class Job:
 
     # ------------------------------------------------------------------ both layers
 
+    @_once
     def questions_union_all(self) -> DataFrame:
         return layers.unite_questions(self.latest_questions(), self.scored_questions())
 
+    @_once
     def questions_current(self) -> DataFrame:
         return layers.current_questions(self.questions_union_all())
 
+    @_once
     def answers_union_all(self) -> DataFrame:
         return layers.unite_answers(self.latest_answers(), self.scored_answers())
 
+    @_once
     def answers_current(self) -> DataFrame:
         return layers.current_answers(self.answers_union_all())
 
+    @_once
     def merged_stats(self) -> DataFrame:
         """Stats table after the refresh merge: latest-layer questions get measures over
         latest-layer answers only, replacing their batch measures."""
         source = stats.question_stats(self.latest_questions(), self.latest_answers())
         return stats.merge_stats_replace(self.question_stats(), source)
 
+    @_once
     def recomputed_stats(self) -> DataFrame:
         return stats.question_stats(self.questions_current(), self.answers_current())
 
+    @_once
     def refresh_rows(self, merged: DataFrame | None = None, current: DataFrame | None = None) -> DataFrame:
         """Questions serving rows after a refresh: current questions with merged stats."""
         m = merged if merged is not None else self.merged_stats()
         c = current if current is not None else self.questions_current()
         return serving.with_stats(c.select("id", *serving.QUESTION_FIELDS), m)
 
+    @_once
     def refreshed_trending(self) -> DataFrame:
         return ranking.refresh_trending(self.trending(), self.latest_questions())
 
@@ -218,12 +264,15 @@ class Job:
 
     # ------------------------------------------------------------------ polls
 
+    @_once
     def posts(self) -> DataFrame:
         return polls.flatten_posts(self.post_polls())
 
+    @_once
     def comments(self) -> DataFrame:
         return polls.flatten_comments(self.comment_polls())
 
+    @_once
     def text_scores(self) -> DataFrame:
         texts = self.questions_raw().select("text").unionByName(self.answers_raw().select("text"))
         distinct = texts.where(F.col("text").isNotNull()).distinct()
