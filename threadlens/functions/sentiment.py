@@ -97,12 +97,6 @@ def base_score(text: Column, lexicon: Mapping[str, float]) -> Column:
     )
 
 
-def lexicon_sum(text: Column, lexicon: Mapping[str, float]) -> Column:
-    """Sum of the valences of all token occurrences that are lexicon terms."""
-    table = _map_literal(lexicon)
-    return F.aggregate(letter_tokens(text), F.lit(0.0), lambda acc, tok: acc + _lookup(table, F.lower(tok)))
-
-
 def _is_caps(tok: Column) -> Column:
     return (F.length(tok) > 1) & (tok == F.upper(tok))
 

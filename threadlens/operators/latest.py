@@ -41,8 +41,3 @@ def latest_per_key(
         .agg(F.max(winner(order, payload)).alias("_w"))
         .select(*keys, *[F.col("_w")[c].alias(c) for c in payload])
     )
-
-
-def representative_rows(df: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
-    """One row per key: the row with the largest ``ranking`` values (NULL lowest)."""
-    return latest_per_key(df, keys, ranking)

@@ -90,9 +90,3 @@ def score_texts(
     if tier == "rules":
         return S.with_rules_score(df, text_col, table, out_col)
     return df.withColumn(out_col, S.base_score(F.col(text_col), table))
-
-
-def distinct_text_scores(texts: DataFrame, lexicon: DataFrame, tier: str = "base") -> DataFrame:
-    """One row per distinct non-null ``text`` with its score."""
-    distinct = texts.select("text").where(F.col("text").isNotNull()).distinct()
-    return score_texts(distinct, lexicon, tier=tier).select("text", "sentiment_score")

@@ -16,7 +16,7 @@ from threadlens.operators import changes
 from threadlens.plans.job import Job
 from threadlens.sources import polls
 from threadlens.streaming import change_feed
-from threadlens.streaming.topics import read_files_stream
+from threadlens.streaming.topics import read_files_stream, write_topic
 
 QUESTION_MESSAGE_FIELDS = ("id", "text", "votes", "timestamp", "datetime", "is_update")
 ANSWER_MESSAGE_FIELDS = ("answer_id", "q_id", "text", "votes", "is_update")
@@ -76,9 +76,14 @@ def stream_changes(
     options: dict | None = None,
     kinds: tuple[str, ...] = ("question", "answer"),
     as_messages: bool = True,
+    topic_format: str = "parquet",
+    topics: dict[str, str] | None = None,
 ) -> list:
-    """Start the streaming collector: landed polls in, change records (or JSON messages)
-    out to ``<output>/<kind>_changes``, state and checkpoints under ``<output>``."""
+    """Start the streaming collector: landed polls in, change records or JSON messages out.
+
+    Messages go to the topic named in ``topics[kind]`` with ``topic_format`` ('kafka'
+    needs the connector), by default to Parquet files in ``<output>/<kind>_changes``.
+    Change state and checkpoints live under ``<output>``."""
     started = []
     for kind in kinds:
         if kind == "question":
@@ -89,11 +94,17 @@ def stream_changes(
             source = read_files_stream(spark, comment_polls, schemas.COMMENT_POLL, "parquet", options)
             feed = change_feed.stream_comment_changes(polls.flatten_comments(source))
             fields = ANSWER_MESSAGE_FIELDS
-        out = encode(feed, fields) if as_messages else feed
+        checkpoint = f"{output}/checkpoints/{kind}_changes"
+        target = (topics or {}).get(kind, f"{output}/{kind}_changes")
+        if as_messages:
+            started.append(
+                write_topic(encode(feed, fields), target, checkpoint, topic_format, trigger=trigger)
+            )
+            continue
         started.append(
-            out.writeStream.format("parquet")
-            .option("path", f"{output}/{kind}_changes")
-            .option("checkpointLocation", f"{output}/checkpoints/{kind}_changes")
+            feed.writeStream.format("parquet")
+            .option("path", target)
+            .option("checkpointLocation", checkpoint)
             .outputMode("append")
             .trigger(**(trigger or {"availableNow": True}))
             .start()
