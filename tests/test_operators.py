@@ -201,3 +201,16 @@ def test_join_scoring_equals_inline_scoring(spark):
     assert len(inline) == len(joined) == 5
     for (t1, a), (t2, b) in zip(inline, joined):
         assert t1 == t2 and ((a is None and b is None) or abs(a - b) < 1e-12)
+
+
+def test_change_feed_does_not_depend_on_chunk_width(spark, sf001):
+    from threadlens.plans.job import Job
+
+    job = Job(spark, sf001)
+    posts, comments = job.posts(), job.comments()
+    for daily in (False, True):
+        day = rows(changes.post_change_feed(posts, daily_reset=daily), ["poll_id", "id"])
+        for width in (3600, 600):
+            assert rows(changes.post_change_feed(posts, daily, chunk_seconds=width), ["poll_id", "id"]) == day
+    day = rows(changes.comment_change_feed(comments), ["poll_id", "q_id", "answer_id"])
+    assert rows(changes.comment_change_feed(comments, chunk_seconds=60), ["poll_id", "q_id", "answer_id"]) == day

@@ -8,11 +8,11 @@ were, so "differs from the last emission" is the same as "differs from the previ
 record": the feed is a ``lag`` comparison.
 
 Scale: a window over the key alone would put all records of a hot key into one task.
-The lag is instead taken inside (key, UTC day) partitions. The first record of a key on
-a day takes its predecessor from a per-(key, day) summary, the last record of each day
-found with a partial aggregate and carried forward with a lag over the key's days; that
-summary has one row per key per active day. The daily-reset variant, which forgets
-state each UTC day, simply skips the carry.
+The lag is instead taken inside (key, time chunk) partitions, a UTC day by default. The
+first record of a key in a chunk takes its predecessor from a per-(key, chunk) summary:
+the last record of each chunk, found with a partial aggregate and carried forward with a
+lag over the key's chunks; that summary has one row per key per active chunk. The
+daily-reset variant, which forgets state each UTC day, carries only within a day.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.times import utc_day_number
 from threadlens.operators.latest import winner
 
+SECONDS_PER_DAY = 86_400
+
 
 def change_feed(
     records: DataFrame,
@@ -33,50 +34,66 @@ def change_feed(
     compare: Sequence[str],
     time_col: str,
     daily_reset: bool = False,
+    chunk_seconds: int = SECONDS_PER_DAY,
 ) -> DataFrame:
     """Emitted records with an ``is_update`` column (all input columns kept).
 
     ``order`` columns give the total visiting order within a key (the first of them is
     usually ``time_col``); ``compare`` columns decide whether a record changed;
-    ``time_col`` is the TIMESTAMP whose UTC day partitions the work.
+    ``time_col`` is the TIMESTAMP that cuts a key's records into chunks of
+    ``chunk_seconds`` (a divisor of a day). A window holds one key's records of one
+    chunk, so a smaller chunk bounds the work per task for a hot key; the result does
+    not depend on it.
     """
+    if SECONDS_PER_DAY % chunk_seconds:
+        raise ValueError("chunk_seconds must divide a day")
     keys, order, compare = list(keys), list(order), list(compare)
-    values = F.struct(*[F.col(c) for c in compare])
-    day = utc_day_number(F.col(time_col))
-    dated = records.withColumn("_day", day).withColumn("_values", values)
-    within_day = Window.partitionBy(*keys, "_day").orderBy(*order)
-    lagged = dated.withColumn("_prev", F.lag("_values").over(within_day))
-
+    seconds = F.floor(F.unix_micros(F.col(time_col)) / F.lit(1_000_000))
+    dated = (
+        records.withColumn("_chunk", F.floor(seconds / F.lit(chunk_seconds)))
+        .withColumn("_day", F.floor(seconds / F.lit(SECONDS_PER_DAY)))
+        .withColumn("_values", F.struct(*[F.col(c) for c in compare]))
+    )
+    within_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    lagged = dated.withColumn("_prev", F.lag("_values").over(within_chunk))
+
+    # The last record of every (key, chunk), carried to the key's next chunk with records.
+    last_of_chunk = (
+        dated.groupBy(*keys, "_chunk", "_day")
+        .agg(F.max(winner(order, ["_values"])).alias("_w"))
+        .select(*keys, "_chunk", "_day", F.col("_w._values").alias("_last"))
+    )
+    across_chunks = Window.partitionBy(*keys).orderBy("_chunk")
+    carry = last_of_chunk.select(
+        *keys,
+        "_chunk",
+        F.lag("_last").over(across_chunks).alias("_carry"),
+        F.lag("_day").over(across_chunks).alias("_carry_day"),
+        "_day",
+    )
+    carry = carry.where(F.col("_carry_day").isNotNull())
     if daily_reset:
-        carried = lagged.withColumn("_known", F.col("_prev").isNotNull())
-    else:
-        last_of_day = (
-            dated.groupBy(*keys, "_day")
-            .agg(F.max(winner(order, ["_values"])).alias("_w"))
-            .select(*keys, "_day", F.col("_w._values").alias("_last"))
-        )
-        across_days = Window.partitionBy(*keys).orderBy("_day")
-        carry = last_of_day.select(
-            *keys, "_day", F.lag("_last").over(across_days).alias("_carry")
-        ).where(F.col("_carry").isNotNull())
-        firsts = lagged.where(F.col("_prev").isNull()).join(carry, [*keys, "_day"], "left")
-        rest = lagged.where(F.col("_prev").isNotNull()).withColumn("_carry", F.lit(None).cast(carry.schema["_carry"].dataType))
-        carried = (
-            firsts.unionByName(rest)
-            .withColumn("_known", F.col("_prev").isNotNull() | F.col("_carry").isNotNull())
-            .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry")))
-            .drop("_carry")
-        )
-
+        carry = carry.where(F.col("_carry_day") == F.col("_day"))
+    carry = carry.select(*keys, "_chunk", "_carry")
+    firsts = lagged.where(F.col("_prev").isNull()).join(carry, [*keys, "_chunk"], "left")
+    rest = lagged.where(F.col("_prev").isNotNull()).withColumn(
+        "_carry", F.lit(None).cast(carry.schema["_carry"].dataType)
+    )
+    carried = (
+        firsts.unionByName(rest)
+        .withColumn("_known", F.col("_prev").isNotNull() | F.col("_carry").isNotNull())
+        .withColumn("_prev", F.coalesce(F.col("_prev"), F.col("_carry")))
+        .drop("_carry")
+    )
     changed = ~F.col("_known") | ~F.col("_values").eqNullSafe(F.col("_prev"))
     return (
         carried.where(changed)
         .withColumn("is_update", F.col("_known"))
-        .drop("_day", "_values", "_prev", "_known")
+        .drop("_chunk", "_day", "_values", "_prev", "_known")
     )
 
 
-def post_change_feed(posts: DataFrame, daily_reset: bool = False) -> DataFrame:
+def post_change_feed(posts: DataFrame, daily_reset: bool = False, chunk_seconds: int = SECONDS_PER_DAY) -> DataFrame:
     """Question change records from flattened post polls (children without id skipped).
 
     Visiting order: polled_at, then poll_id (then position, for determinism).
@@ -89,11 +106,14 @@ def post_change_feed(posts: DataFrame, daily_reset: bool = False) -> DataFrame:
         compare=["votes", "text"],
         time_col="polled_at",
         daily_reset=daily_reset,
+        chunk_seconds=chunk_seconds,
     )
     return feed.select("poll_id", "id", "text", "votes", "timestamp", "datetime", "is_update")
 
 
-def comment_change_feed(comments: DataFrame, daily_reset: bool = False) -> DataFrame:
+def comment_change_feed(
+    comments: DataFrame, daily_reset: bool = False, chunk_seconds: int = SECONDS_PER_DAY
+) -> DataFrame:
     """Answer change records from flattened thread polls, keyed by (q_id, answer_id).
 
     Visiting order: fetched_at, then poll_id, then q_id.
@@ -105,5 +125,6 @@ def comment_change_feed(comments: DataFrame, daily_reset: bool = False) -> DataF
         compare=["votes", "text"],
         time_col="fetched_at",
         daily_reset=daily_reset,
+        chunk_seconds=chunk_seconds,
     )
     return feed.select("poll_id", "q_id", "answer_id", "text", "votes", "is_update")
