@@ -88,3 +88,33 @@ def strip_prefix(df: DataFrame, prefix: str) -> DataFrame:
     """
     names = [c[len(prefix):] if c.startswith(prefix) else c for c in df.columns]
     return df.toDF(*names)
+
+
+def read_gateway_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """A table read through a SQL gateway over JDBC, with the 'table.' prefix that such
+    gateways put on column names removed.
+
+    Give ``partition_column`` with bounds and ``num_partitions`` so the read is split
+    into parallel range queries; without them JDBC reads in one task. Reading the
+    table's files directly is faster still when they are reachable.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", lower_bound)
+            .option("upperBound", upper_bound)
+            .option("numPartitions", num_partitions)
+        )
+    return strip_prefix(reader.load(), table + ".")

@@ -30,6 +30,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Layout of the job folders; a new layout gets a new folder, so state written by an
+# older layout is never read back.
+LAYOUT = "layout1"
+
 _VERSION = re.compile(r"^version-(\d{10})$")
 _SNAPSHOT = re.compile(r"^snapshot-(\d{12})$")
 _SUCCESS = "_SUCCESS"
@@ -51,7 +55,7 @@ def work_root(spark: SparkSession) -> str:
 def job_root(spark: SparkSession, inputs: str) -> str:
     """Folder of the tables a job derives from the input folder ``inputs``."""
     tag = hashlib.sha1(os.path.abspath(inputs).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/threadlens/{tag}"
+    return f"{work_root(spark)}/threadlens/{LAYOUT}/{tag}"
 
 
 def _fs(spark: SparkSession, path: str):
