@@ -3,6 +3,7 @@
 from threadlens.sources.exports import (
     read_answers_export,
     read_export,
+    read_gateway_table,
     read_questions_export,
     strip_prefix,
     typed_answers,
@@ -21,6 +22,7 @@ from threadlens.sources.topics import (
 __all__ = [
     "read_answers_export",
     "read_export",
+    "read_gateway_table",
     "read_questions_export",
     "strip_prefix",
     "typed_answers",
