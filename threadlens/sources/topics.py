@@ -11,12 +11,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from threadlens import schemas
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
 
 
+CORRUPT = "_corrupt"
+
+
 def is_json_object(value: Column) -> Column:
     """True when ``value`` is one complete JSON object (false for arrays, scalars, junk)."""
     return F.coalesce(
@@ -25,28 +29,37 @@ def is_json_object(value: Column) -> Column:
 
 
 def _decode(messages: DataFrame, schema, keep_value: bool = False) -> DataFrame:
-    parsed = F.when(is_json_object(F.col("value")), F.from_json("value", schema, JSON_OPTIONS))
+    """One parse per message: the parser flags every value it could not read fully in a
+    corrupt-record column, and only those values are checked again for being an object
+    (a wrong-typed member leaves the rest of the object readable)."""
+    with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
     keep = [c for c in messages.columns if keep_value or c != "value"]
-    return messages.select(*keep, parsed.alias("_m")).select(
-        *keep, *[F.col("_m")[f.name].alias(f.name) for f in schema.fields]
+    parsed = messages.select(*keep, F.col("value").alias("_v"), F.from_json("_v", with_flag, options).alias("_m"))
+    value = F.col("_v")
+    clean = F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull() & value.rlike(r"\}\s*$")
+    is_object = clean | (F.col(f"_m.{CORRUPT}").isNotNull() & is_json_object(value))
+    return parsed.select(
+        *keep,
+        *[F.when(is_object, F.col("_m")[f.name]).alias(f.name) for f in schema.fields],
+        is_object.alias("_is_object"),
     )
 
 
 def decode_question_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Messages with the question fields id, text, votes, timestamp, datetime, is_update."""
-    return _decode(messages, schemas.QUESTION_EVENT, keep_value)
+    return _decode(messages, schemas.QUESTION_EVENT, keep_value).drop("_is_object")
 
 
 def decode_answer_events(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     """Messages with the answer fields answer_id, q_id, text, votes, is_update."""
-    return _decode(messages, schemas.ANSWER_EVENT, keep_value)
+    return _decode(messages, schemas.ANSWER_EVENT, keep_value).drop("_is_object")
 
 
 def decode(messages: DataFrame, kind: str, keep_value: bool = False) -> DataFrame:
     """Decode messages of the 'question' or 'answer' topic."""
-    if kind == "question":
-        return decode_question_events(messages, keep_value)
-    return decode_answer_events(messages, keep_value)
+    schema = schemas.QUESTION_EVENT if kind == "question" else schemas.ANSWER_EVENT
+    return _decode(messages, schema, keep_value).drop("_is_object")
 
 
 QUESTION_KEYS = ("id",)
@@ -64,7 +77,7 @@ def drop_reason(kind: str) -> Column:
     for k in keys:
         missing_key = missing_key | F.col(k).isNull()
     return (
-        F.when(~is_json_object(F.col("value")), F.lit("undecodable"))
+        F.when(~F.col("_is_object"), F.lit("undecodable"))
         .when(missing_key, F.lit("missing_key"))
         .when(F.col("text").isNull(), F.lit("missing_text"))
     )
@@ -73,4 +86,6 @@ def drop_reason(kind: str) -> Column:
 def classify(messages: DataFrame, kind: str) -> DataFrame:
     """Decoded messages of one topic, raw ``value`` kept, with a ``reason`` column
     that is NULL for the messages the speed layer keeps."""
-    return decode(messages, kind, keep_value=True).withColumn("reason", drop_reason(kind))
+    schema = schemas.QUESTION_EVENT if kind == "question" else schemas.ANSWER_EVENT
+    decoded = _decode(messages, schema, keep_value=True)
+    return decoded.withColumn("reason", drop_reason(kind)).drop("_is_object")

@@ -62,22 +62,28 @@ def log_schema(layer: Layer) -> T.StructType:
     return T.StructType(fields)
 
 
-def kept_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float]) -> DataFrame:
-    """Decoded, filtered and scored messages with their arrival order columns."""
-    classified = classify(messages, layer.kind)
+def _kept(classified: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     return classified.where(F.col("reason").isNull()).withColumn(
         "sentiment_score", base_score(F.col("text"), lexicon)
     )
 
 
-def quarantined(messages: DataFrame, layer: Layer) -> DataFrame:
-    return (
-        classify(messages, layer.kind)
-        .where(F.col("reason").isNotNull())
-        .select(F.lit(layer.kind).alias("topic"), "partition", "offset", "arrived_at", "reason", "value")
+def _quarantined(classified: DataFrame, layer: Layer) -> DataFrame:
+    return classified.where(F.col("reason").isNotNull()).select(
+        F.lit(layer.kind).alias("topic"), "partition", "offset", "arrived_at", "reason", "value"
     )
 
 
+def kept_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float]) -> DataFrame:
+    """Decoded, filtered and scored messages with their arrival order columns."""
+    return _kept(classify(messages, layer.kind), lexicon)
+
+
+def quarantined(messages: DataFrame, layer: Layer) -> DataFrame:
+    """Messages the layer drops, with the reason and the raw value."""
+    return _quarantined(classify(messages, layer.kind), layer)
+
+
 def latest_of(rows: DataFrame, layer: Layer, with_order: bool = False) -> DataFrame:
     """Last row per key by arrival order."""
     cols = [c for c in layer.schema.fieldNames() if c not in layer.keys]
@@ -111,13 +117,13 @@ def fold_batch(
         return
     if batch.isEmpty():
         return
-    batch.persist()
+    classified = classify(batch, layer.kind).persist()  # decoded once, used twice
     try:
-        tables.append_batch(quarantined(batch, layer), quarantine, batch_id)
-        folded = latest_of(kept_messages(batch, layer, lexicon), layer, with_order=True)
+        tables.append_batch(_quarantined(classified, layer), quarantine, batch_id)
+        folded = latest_of(_kept(classified, lexicon), layer, with_order=True)
         tables.append_batch(folded, table, batch_id)
     finally:
-        batch.unpersist()
+        classified.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
         compact(spark, table, layer)
 
