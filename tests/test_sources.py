@@ -140,5 +140,5 @@ def test_versioned_tables_replace_atomically(spark, scratch):
     assert tables.read_table(spark, loc, schemas.LEXICON).count() == 0
     tables.write_table(spark.createDataFrame([("a", 1.0)], schemas.LEXICON), loc)
     tables.write_table(spark.createDataFrame([("b", 2.0), ("c", 3.0)], schemas.LEXICON), loc)
-    os.makedirs(os.path.join(loc, "version-0000000009"))  # an uncommitted write
+    os.makedirs(os.path.join(loc, "version-0000000009-0123abcd"))  # an uncommitted write
     assert sorted(r["term"] for r in tables.read_table(spark, loc).collect()) == ["b", "c"]

@@ -25,6 +25,7 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ from pyspark.sql import types as T
 
 # Layout of the job folders; a new layout gets a new folder, so state written by an
 # older layout is never read back.
-LAYOUT = "layout1"
+LAYOUT = "layout2"
 
-_VERSION = re.compile(r"^version-(\d{10})$")
+_VERSION = re.compile(r"^version-(\d{10})-([0-9a-f]{8})$")
 _SNAPSHOT = re.compile(r"^snapshot-(\d{12})$")
 _SUCCESS = "_SUCCESS"
 
@@ -85,9 +86,12 @@ def _committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_SUCCESS}")
 
 
-def _versions(spark: SparkSession, location: str) -> list[int]:
+def _versions(spark: SparkSession, location: str) -> list[str]:
+    """Version folder names, oldest first. A name is a counter plus a random suffix, so
+    two writers that race for the same counter write to different folders and readers
+    still agree on the newest one."""
     found = (_VERSION.match(name) for name in _children(spark, location))
-    return sorted(int(m.group(1)) for m in found if m)
+    return sorted((m.group(0) for m in found if m), key=lambda n: (int(n[8:18]), n))
 
 
 def write_table(
@@ -101,7 +105,8 @@ def write_table(
     """
     spark = df.sparkSession
     versions = _versions(spark, location)
-    path = f"{location}/version-{(versions[-1] + 1 if versions else 1):010d}"
+    counter = int(versions[-1][8:18]) + 1 if versions else 1
+    path = f"{location}/version-{counter:010d}-{uuid.uuid4().hex[:8]}"
     if cluster_by is not None:
         df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
     writer = df.write.mode("errorifexists")
@@ -112,8 +117,8 @@ def write_table(
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:
-    for version in reversed(_versions(spark, location)):
-        path = f"{location}/version-{version:010d}"
+    for name in reversed(_versions(spark, location)):
+        path = f"{location}/{name}"
         if _committed(spark, path):
             return path
     return None
