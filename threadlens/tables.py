@@ -99,16 +99,18 @@ def write_table(
 ) -> str:
     """Write ``df`` as the new current version of the table at ``location``.
 
-    ``cluster_by``: range-partition and sort the rows by this key column, so each file
-    and row group covers a narrow key range and point reads on the key skip the rest
-    through Parquet min/max statistics.
+    ``cluster_by``: sort each partition's rows by this key column before writing, so
+    every row group covers a narrow key range and point reads on the key skip the
+    other row groups through Parquet min/max statistics. Sorting within partitions adds
+    no shuffle; range partitioning would, and its sampling pass would run the whole
+    upstream plan twice.
     """
     spark = df.sparkSession
     versions = _versions(spark, location)
     counter = int(versions[-1][8:18]) + 1 if versions else 1
     path = f"{location}/version-{counter:010d}-{uuid.uuid4().hex[:8]}"
     if cluster_by is not None:
-        df = df.repartitionByRange(cluster_by).sortWithinPartitions(cluster_by)
+        df = df.sortWithinPartitions(cluster_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
