@@ -110,18 +110,28 @@ def run_batch_layer(spark: SparkSession, inputs: str, output: str | None = None)
 
     Loads both exports, scores them, aggregates per question and publishes the questions,
     answers and trending serving tables. Every table is written once and the next step
-    reads the written table, so no step recomputes an earlier one. Returns the questions
-    serving table. Rerunning it leaves the same current tables.
+    reads the written table, so no step recomputes an earlier one; tables that do not
+    depend on each other are written concurrently. Returns the questions serving table.
+    Rerunning it leaves the same current tables.
     """
     job = Job(spark, inputs, output)
-    questions = job.publish(job.questions(), "questions")
-    answers = job.publish(job.answers(), "answers")
-    scored_q = job.publish(job.scored_questions(questions), "questions_scored")
-    scored_a = job.publish(job.scored_answers(answers), "answers_scored")
+    loaded = job.publish_all({"questions": (job.questions(), None), "answers": (job.answers(), None)})
+    scored = job.publish_all(
+        {
+            "questions_scored": (job.scored_questions(loaded["questions"]), None),
+            "answers_scored": (job.scored_answers(loaded["answers"]), None),
+        }
+    )
+    scored_q, scored_a = scored["questions_scored"], scored["answers_scored"]
     stats_table = job.publish(job.question_stats(scored_q, scored_a), "question_stats")
-    job.publish(serving.build_answers_serving(scored_a), "answers_serving", cluster_by="answer_key")
-    job.publish(job.trending(questions), "trending")
-    return job.publish(serving.build_questions_serving(scored_q, stats_table), "questions_serving", cluster_by="id")
+    served = job.publish_all(
+        {
+            "answers_serving": (serving.build_answers_serving(scored_a), "answer_key"),
+            "trending": (job.trending(loaded["questions"]), None),
+            "questions_serving": (serving.build_questions_serving(scored_q, stats_table), "id"),
+        }
+    )
+    return served["questions_serving"]
 
 
 def batch_layer_run(spark: SparkSession, folder: str) -> DataFrame:

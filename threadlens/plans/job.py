@@ -16,6 +16,7 @@ session's ``spark.checkpoint.dir``), one sub-folder per table, as versioned tabl
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,12 +64,14 @@ class Job:
     def materialize_layers(self) -> "Job":
         """Write the four layer tables once (scored history questions and answers, latest
         questions and answers) and read every later step from the written tables."""
-        self._layers = {
-            "questions_scored": self.publish(self.scored_questions(), "questions_scored"),
-            "answers_scored": self.publish(self.scored_answers(), "answers_scored"),
-            "latest_questions": self.publish(self.latest_questions(), "latest_questions"),
-            "latest_answers": self.publish(self.latest_answers(), "latest_answers"),
-        }
+        self._layers = self.publish_all(
+            {
+                "questions_scored": (self.scored_questions(), None),
+                "answers_scored": (self.scored_answers(), None),
+                "latest_questions": (self.latest_questions(), None),
+                "latest_answers": (self.latest_answers(), None),
+            }
+        )
         self._memo.clear()  # later steps build on the written tables
         return self
 
@@ -97,6 +100,15 @@ class Job:
         Keyed serving tables are clustered by their key for point reads."""
         return tables.replace_table(df, self.table_path(name), cluster_by)
 
+    def publish_all(self, outputs: dict[str, tuple[DataFrame, str | None]]) -> dict[str, DataFrame]:
+        """Write independent tables concurrently: ``{name: (df, cluster_by)}``.
+
+        Spark runs jobs submitted from several driver threads side by side, so the
+        writes share the cluster instead of waiting for each other."""
+        with ThreadPoolExecutor(max_workers=max(1, len(outputs))) as pool:
+            futures = {n: pool.submit(self.publish, df, n, key) for n, (df, key) in outputs.items()}
+            return {n: f.result() for n, f in futures.items()}
+
     # ------------------------------------------------------------------ inputs
 
     def questions_raw(self) -> DataFrame:

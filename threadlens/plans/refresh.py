@@ -91,10 +91,14 @@ def refresh(spark: SparkSession, inputs: str, output: str | None = None) -> Data
     job = Job(spark, inputs, output).materialize_layers()
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
-    rows = job.publish(job.refresh_rows(merged, current), "questions_serving", cluster_by="id")
-    job.publish(job.refreshed_trending(), "trending")
-    job.publish(job.answers_current(), "answers_serving", cluster_by="answer_key")
-    return rows
+    written = job.publish_all(
+        {
+            "questions_serving": (job.refresh_rows(merged, current), "id"),
+            "trending": (job.refreshed_trending(), None),
+            "answers_serving": (job.answers_current(), "answer_key"),
+        }
+    )
+    return written["questions_serving"]
 
 
 def refresh_serving(spark: SparkSession, folder: str) -> DataFrame:
