@@ -22,8 +22,13 @@ def correlation_pearson(spark: SparkSession, folder: str) -> DataFrame:
 def sample_rows(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
     """About 1,000 points, each kept independently with probability min(1, 1000 / N),
     N being the number of serving rows (counted)."""
-    rows = Job(spark, folder).refresh_rows()
-    return correlation.sample_rows(correlation.points(rows), correlation.sample_fraction(rows), seed)
+    job = Job(spark, folder)
+    # N counts the serving rows: one per distinct id of either layer. Counting the ids
+    # alone lets the optimizer drop scoring and statistics from the count.
+    population = job.questions_union_all().select("id").distinct()
+    return correlation.sample_rows(
+        correlation.points(job.refresh_rows()), correlation.sample_fraction(population), seed
+    )
 
 
 def correlation_sample_pearson(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:

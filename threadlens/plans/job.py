@@ -97,7 +97,7 @@ class Job:
     def publish(self, df: DataFrame, name: str, cluster_by: str | None = None) -> DataFrame:
         """Write ``df`` as the new version of table ``name``; return the written rows.
 
-        Keyed serving tables are clustered by their key for point reads."""
+        Keyed serving tables are sorted by their key (``cluster_by``) for point reads."""
         return tables.replace_table(df, self.table_path(name), cluster_by)
 
     def publish_all(self, outputs: dict[str, tuple[DataFrame, str | None]]) -> dict[str, DataFrame]:

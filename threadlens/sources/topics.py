@@ -31,18 +31,30 @@ def is_json_object(value: Column) -> Column:
 def _decode(messages: DataFrame, schema, keep_value: bool = False) -> DataFrame:
     """One parse per message: the parser flags every value it could not read fully in a
     corrupt-record column, and only those values are checked again for being an object
-    (a wrong-typed member leaves the rest of the object readable)."""
+    (a wrong-typed member leaves the rest of the object readable).
+
+    The parse and the object flag are produced together by a one-element generator, so
+    each is evaluated once per message: filters on decoded fields (for example "keep
+    messages with a key") stay above it, where a plain projection would let them be
+    pushed below and re-evaluate the parse and the flag for every field they read.
+    """
     with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
     keep = [c for c in messages.columns if keep_value or c != "value"]
-    parsed = messages.select(*keep, F.col("value").alias("_v"), F.from_json("_v", with_flag, options).alias("_m"))
-    value = F.col("_v")
-    clean = F.col("_m").isNotNull() & F.col(f"_m.{CORRUPT}").isNull() & value.rlike(r"\}\s*$")
-    is_object = clean | (F.col(f"_m.{CORRUPT}").isNotNull() & is_json_object(value))
-    return parsed.select(
+    value = F.col("value")
+
+    def with_object_flag(m):
+        clean = m.isNotNull() & m[CORRUPT].isNull() & value.rlike(r"\}\s*$")
+        recovered = m[CORRUPT].isNotNull() & is_json_object(value)
+        return F.struct(m.alias("m"), (clean | recovered).alias("ok"))
+
+    parsed = F.transform(F.array(F.from_json(value, with_flag, options)), with_object_flag)
+    decoded = messages.select(*keep, F.explode(parsed).alias("_d"))
+    ok = F.col("_d.ok")
+    return decoded.select(
         *keep,
-        *[F.when(is_object, F.col("_m")[f.name]).alias(f.name) for f in schema.fields],
-        is_object.alias("_is_object"),
+        *[F.when(ok, F.col("_d.m")[f.name]).alias(f.name) for f in schema.fields],
+        ok.alias("_is_object"),
     )
 
 
