@@ -70,3 +70,29 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
     query, sql = CASES[name]
     folder = f"{data_dir}/odd"
     assert_same_rows(query(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["normalize_datetime", "iso_datetime", "questions_union_all", "flatten_posts", "question_batches_latest",
+     "change_feed_daily", "display_format", "decode_question_events"],
+)
+def test_time_results_do_not_depend_on_session_zone(spark, sf001, name):
+    query, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert_same_rows(query(spark, sf001), sql, sf001)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("name", ["load_questions", "parse_votes", "iso_datetime", "correlation_pearson", "decode_answer_events"])
+def test_results_do_not_depend_on_ansi_mode(spark, sf001, name):
+    query, sql = CASES[name]
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert_same_rows(query(spark, sf001), sql, sf001)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
