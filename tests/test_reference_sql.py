@@ -39,6 +39,9 @@ CASES = {
     "trending_refresh_raw": (refresh.trending_refresh_raw, refresh.TRENDING_REFRESH_RAW_SQL),
     "trending_details": (refresh.trending_details, refresh.TRENDING_DETAILS_SQL),
     "display_format": (refresh.display_format, refresh.DISPLAY_FORMAT_SQL),
+    "answer_list_display": (refresh.answer_list_display, refresh.ANSWER_LIST_DISPLAY_SQL),
+    "distribution_display": (refresh.distribution_display, refresh.DISTRIBUTION_DISPLAY_SQL),
+    "correlation_display": (analysis.correlation_display, analysis.CORRELATION_DISPLAY_SQL),
     "question_lookup": (refresh.question_lookup, refresh.QUESTION_LOOKUP_SQL),
     "question_distribution": (refresh.question_distribution, refresh.QUESTION_DISTRIBUTION_SQL),
     "question_answers": (refresh.question_answers, refresh.QUESTION_ANSWERS_SQL),

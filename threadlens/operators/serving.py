@@ -95,10 +95,15 @@ def trending_details(trending: DataFrame, serving: DataFrame) -> DataFrame:
     )
 
 
+def fixed_decimals(x, digits: int) -> F.Column:
+    """Round half away from zero to ``digits`` decimals and write exactly that many
+    decimals with a leading zero; 'N/A' only for NULL (zero is shown as zero)."""
+    rounded = F.round(x, digits) + F.lit(0.0)  # + 0.0 turns -0.0 into 0.0
+    return F.when(x.isNull(), F.lit("N/A")).otherwise(F.format_string(f"%.{digits}f", rounded))
+
+
 def two_decimals(x) -> F.Column:
-    """Round half away from zero to two decimals, write with two decimals, 'N/A' for NULL."""
-    rounded = F.round(x, 2) + F.lit(0.0)  # + 0.0 turns -0.0 into 0.0
-    return F.when(x.isNull(), F.lit("N/A")).otherwise(F.format_string("%.2f", rounded))
+    return fixed_decimals(x, 2)
 
 
 def display_format(details: DataFrame) -> DataFrame:
@@ -110,3 +115,27 @@ def display_format(details: DataFrame) -> DataFrame:
         two_decimals(F.col("avg_answer_sentiment")).alias("answer_sentiment_text"),
         utc_date_text(parse_utc_datetime(F.col("datetime"))).alias("date"),
     )
+
+
+def answer_list_display(answers: DataFrame) -> DataFrame:
+    """Answers as the answer list shows them: votes and a two-decimal score."""
+    return answers.select(
+        "answer_key", "answer_id", "text", "votes",
+        fixed_decimals(F.col("sentiment_score"), 2).alias("score_text"),
+    )
+
+
+def distribution_display(distribution: DataFrame) -> DataFrame:
+    """The per-question stats view: bucket counts, total and a three-decimal spread."""
+    return distribution.select(
+        "question_id", "highly_positive", "positive", "neutral", "negative", "highly_negative",
+        "total_answers", fixed_decimals(F.col("std_dev"), 3).alias("std_dev_text"),
+    )
+
+
+def correlation_display(summary: DataFrame) -> DataFrame:
+    """The three coefficients written with three decimals, and the number of points."""
+    return summary.select(
+        *[fixed_decimals(F.col(c), 3).alias(f"{c}_text") for c in ("qs_votes", "qs_answer_count", "as_votes")],
+        "n",
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import correlation
+from threadlens.operators import correlation, serving
 from threadlens.plans.job import LAYERS_SQL, Job
 from threadlens.sources import exports, store
 
@@ -19,6 +19,11 @@ def correlation_pearson(spark: SparkSession, folder: str) -> DataFrame:
     return correlation.pearson_summary(correlation.points(Job(spark, folder).refresh_rows()))
 
 
+def correlation_display(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation view: the three coefficients over all points to three decimals."""
+    return serving.correlation_display(correlation_pearson(spark, folder))
+
+
 def sample_rows(spark: SparkSession, folder: str, seed: int | None = None) -> DataFrame:
     """About 1,000 points, each kept independently with probability min(1, 1000 / N),
     N being the number of serving rows (counted)."""
@@ -92,3 +97,11 @@ SPLIT_ANSWER_KEY_SQL = """
 SELECT DISTINCT key, split_part(key, ':', 1) AS q_id, split_part(key, ':', 2) AS answer_id
 FROM store_cells WHERE contains(key, ':')
 """
+CORRELATION_DISPLAY_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"CASE WHEN {c} IS NULL THEN 'N/A' ELSE printf('%.3f', round({c}, 3) + 0.0) END AS {c}_text"
+        for c in ("qs_votes", "qs_answer_count", "as_votes")
+    )
+    + f", n FROM ({CORRELATION_PEARSON_SQL})"
+)

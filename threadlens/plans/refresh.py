@@ -138,6 +138,16 @@ def question_answers(spark: SparkSession, folder: str, question_id: str | None =
     return serving.question_answers(current, q or "")
 
 
+def answer_list_display(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
+    """The answer list view of one question (default: the most-answered question)."""
+    return serving.answer_list_display(question_answers(spark, folder, question_id))
+
+
+def distribution_display(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
+    """The per-question stats view with its spread to three decimals."""
+    return serving.distribution_display(question_distribution(spark, folder, question_id))
+
+
 def distribution_long(spark: SparkSession, folder: str) -> DataFrame:
     """Every question's bucket counts as (question_id, name, value) rows."""
     return stats.distribution_long(Job(spark, folder).merged_stats())
@@ -248,3 +258,16 @@ DISPLAY_FORMAT_SQL = TRENDING_DETAILS_SQL.replace(
   strftime(CASE WHEN regexp_matches(r.datetime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9:.]+Z| [0-9:.]+)$')
     THEN TRY_CAST(replace(replace(r.datetime, 'T', ' '), 'Z', '') AS TIMESTAMP) END, '%Y-%m-%d') AS date""",
 )
+
+ANSWER_LIST_DISPLAY_SQL = LAYERS_SQL + """
+SELECT answer_key, answer_id, text, votes,
+  CASE WHEN sentiment_score IS NULL THEN 'N/A' ELSE printf('%.2f', round(sentiment_score, 2) + 0.0) END AS score_text
+FROM answers_current WHERE q_id = (SELECT q_id FROM hot_question)
+"""
+DISTRIBUTION_DISPLAY_SQL = LAYERS_SQL + """
+SELECT question_id, highly_positive_count AS highly_positive, positive_count AS positive,
+  neutral_count AS neutral, negative_count AS negative, highly_negative_count AS highly_negative,
+  total_answers,
+  CASE WHEN sentiment_stddev IS NULL THEN 'N/A' ELSE printf('%.3f', round(sentiment_stddev, 3) + 0.0) END AS std_dev_text
+FROM merged_stats WHERE question_id = (SELECT q_id FROM hot_question)
+"""
