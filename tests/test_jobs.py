@@ -138,3 +138,24 @@ def test_point_reads_of_written_serving_tables(spark, sf001, scratch):
     answers = refresh.read_question_answers(spark, out, hot)
     assert answers.count() == job.answers_current().where(F.col("q_id") == hot).count() > 0
     assert refresh.read_question(spark, out, "no-such-id").count() == 0
+
+
+def test_speed_layer_counts_dropped_messages(spark, sf001, scratch):
+    from threadlens.plans.speed import Topic, dropped_counts, run_speed_layer
+
+    job = Job(spark, sf001)
+    out = os.path.join(scratch, "speed")
+    q, a = Topic(job.input_path("question_events")), Topic(job.input_path("answer_events"))
+    for stream in run_speed_layer(spark, q, a, job.lexicon_table(), out, {"availableNow": True}):
+        stream.awaitTermination()
+    got = {(r["topic"], r["reason"]): r["messages"] for r in dropped_counts(spark, out).collect()}
+    want = {}
+    for r in batch_bad_messages(spark, sf001):
+        want[(r["topic"], r["reason"])] = want.get((r["topic"], r["reason"]), 0) + 1
+    assert got == want and sum(got.values()) > 0
+
+
+def batch_bad_messages(spark, folder):
+    from threadlens.plans.speed import bad_messages
+
+    return bad_messages(spark, folder).collect()

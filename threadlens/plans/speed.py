@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens import tables
 from threadlens.operators.sentiment import load_lexicon
@@ -106,6 +107,23 @@ def speed_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     return speed_layer.read_latest(spark, latest_table(f"{job.output}/speed", QUESTIONS), QUESTIONS)
 
 
+def dropped_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Messages the speed layer under ``output`` dropped, counted per topic and reason."""
+    parts = [
+        spark.read.parquet(f"{output}/quarantine_{layer.kind}/log")
+        for layer in (QUESTIONS, ANSWERS)
+        if tables.exists(spark, f"{output}/quarantine_{layer.kind}/log")
+    ]
+    if not parts:
+        return spark.createDataFrame([], "topic string, reason string, messages bigint")
+    logged = parts[0]
+    for p in parts[1:]:
+        logged = logged.unionByName(p)
+    # A replayed batch is skipped before its quarantine rows are written, so each message
+    # is counted once; (topic, partition, offset) identifies it.
+    return logged.groupBy("topic", "reason").agg(F.count_distinct("partition", "offset").alias("messages"))
+
+
 def decode_question_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every question-topic message decoded with the declared schema."""
     messages = Job(spark, folder).question_events().drop("arrived_at")
