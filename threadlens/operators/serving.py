@@ -66,9 +66,12 @@ def question_answers(answers_serving: DataFrame, question_id: str) -> DataFrame:
     )
 
 
-def question_distribution(stats: DataFrame, question_id: str) -> DataFrame:
-    """One question's distribution, spread and count as the stats view reads them."""
-    return stats.where(F.col("question_id") == F.lit(question_id)).select(
+def question_distribution(stats: DataFrame, question_id: str | None) -> DataFrame:
+    """One question's distribution, spread and count as the stats view reads them
+    (``question_id`` None: every row of ``stats``, already narrowed by the caller)."""
+    if question_id is not None:
+        stats = stats.where(F.col("question_id") == F.lit(question_id))
+    return stats.select(
         "question_id",
         F.col("highly_positive_count").alias("highly_positive"),
         F.col("positive_count").alias("positive"),

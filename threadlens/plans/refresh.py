@@ -116,26 +116,41 @@ def display_format(spark: SparkSession, folder: str) -> DataFrame:
     return serving.display_format(trending_details(spark, folder))
 
 
+def _one_question(job: Job, question_id: str | None, column: str) -> DataFrame:
+    """The question to read, as a one-row frame named ``column``: ``question_id`` when
+    given, else the question with the most current answers (ties: smallest id)."""
+    if question_id is not None:
+        return job.spark.createDataFrame([(question_id,)], f"{column} string")
+    counts = job.answers_current().groupBy("q_id").count()
+    top = counts.orderBy(F.col("count").desc(), F.col("q_id").asc()).limit(1)
+    return top.select(F.col("q_id").alias(column))
+
+
 def question_lookup(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
     """Serving row of one question (default: the question with the most answers)."""
     job = Job(spark, folder)
-    q = question_id if question_id is not None else job.most_answered_question()
-    return serving.lookup(job.refresh_rows(), q or "")
+    if question_id is not None:
+        return serving.lookup(job.refresh_rows(), question_id)
+    # At most one row, so broadcasting it is bounded.
+    return job.refresh_rows().join(F.broadcast(_one_question(job, None, "id")), "id", "left_semi")
 
 
 def question_distribution(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
     """Stats view of one question (default: the question with the most answers)."""
     job = Job(spark, folder)
-    q = question_id if question_id is not None else job.most_answered_question()
-    return serving.question_distribution(job.merged_stats(), q or "")
+    chosen = F.broadcast(_one_question(job, question_id, "question_id"))
+    picked = job.merged_stats().join(chosen, "question_id", "left_semi")
+    return serving.question_distribution(picked, None)
 
 
 def question_answers(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
     """Current answers of one question (default: the question with the most answers)."""
     job = Job(spark, folder)
     current = job.answers_current()
-    q = question_id if question_id is not None else job.most_answered_question()
-    return serving.question_answers(current, q or "")
+    if question_id is not None:
+        return serving.question_answers(current, question_id)
+    picked = current.join(F.broadcast(_one_question(job, None, "q_id")), "q_id", "left_semi")
+    return picked.select("answer_key", "answer_id", "text", "votes", "sentiment_score")
 
 
 def answer_list_display(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
