@@ -47,8 +47,8 @@ def run_speed_layer(
     The latest tables exist (empty) from the first run. ``lexicon`` is a
     (term, valence) DataFrame of bounded size. Returns the started queries.
     """
-    table = load_lexicon(lexicon)
-    if table is None:
+    lexicon_map = load_lexicon(lexicon)
+    if lexicon_map is None:
         raise ValueError("lexicon too large to inline into the streaming scorer")
     started = []
     for layer in layers:
@@ -59,7 +59,7 @@ def run_speed_layer(
             speed_layer.start(
                 messages,
                 layer,
-                table,
+                lexicon_map,
                 table=latest_table(output, layer),
                 quarantine=f"{output}/quarantine_{layer.kind}",
                 checkpoint=f"{output}/checkpoints/{layer.kind}",
@@ -119,8 +119,8 @@ def dropped_counts(spark: SparkSession, output: str) -> DataFrame:
     logged = parts[0]
     for p in parts[1:]:
         logged = logged.unionByName(p)
-    # A replayed batch is skipped before its quarantine rows are written, so each message
-    # is counted once; (topic, partition, offset) identifies it.
+    # (topic, partition, offset) identifies a message; counting distinct ones keeps the
+    # count right even if a crash left one batch's quarantine rows written twice.
     return logged.groupBy("topic", "reason").agg(F.count_distinct("partition", "offset").alias("messages"))
 
 
