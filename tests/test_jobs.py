@@ -159,3 +159,29 @@ def batch_bad_messages(spark, folder):
     from threadlens.plans.speed import bad_messages
 
     return bad_messages(spark, folder).collect()
+
+
+def test_batch_layer_reads_delimited_exports(spark, sf001, scratch):
+    import glob
+    import shutil
+
+    from threadlens.plans.job import Job as PlainJob
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    parquet_job = PlainJob(spark, sf001)
+    for name, df in (("questions_raw", parquet_job.questions_raw()), ("answers_raw", parquet_job.answers_raw())):
+        tmp = os.path.join(scratch, name)
+        (
+            df.coalesce(1).write.option("sep", ";").option("quote", '"').option("escape", '"')
+            .option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(tmp)
+        )
+        (part,) = glob.glob(os.path.join(tmp, "part-*.csv"))
+        shutil.copy(part, os.path.join(folder, f"{name}.csv"))
+    csv_job = PlainJob(spark, folder, os.path.join(scratch, "out"), "csv", {"multi_line": True})
+    # Delimited files cannot tell an empty field from a missing one: empty text is dropped.
+    want_q = parquet_job.questions().where(F.col("text") != "")
+    want_a = parquet_job.answers().where(F.col("text") != "")
+    assert as_rows(csv_job.questions()) == as_rows(want_q)
+    assert as_rows(csv_job.answers()) == as_rows(want_a)

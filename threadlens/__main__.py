@@ -1,7 +1,7 @@
 """Command-line entry for schedulers.
 
-    python -m threadlens batch     --inputs DIR --output DIR
-    python -m threadlens refresh   --inputs DIR --output DIR
+    python -m threadlens batch     --inputs DIR --output DIR [--exports csv [--multiline]]
+    python -m threadlens refresh   --inputs DIR --output DIR [--exports csv [--multiline]]
     python -m threadlens speed     --inputs DIR --output DIR [--once]
     python -m threadlens collector --inputs DIR --output DIR [--once]
 
@@ -26,6 +26,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--inputs", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder for the written tables and state")
     parser.add_argument("--once", action="store_true", help="process available input and stop")
+    parser.add_argument("--exports", choices=["parquet", "csv"], default="parquet",
+                        help="format of the two batch exports (csv: ';'-separated with a header)")
+    parser.add_argument("--multiline", action="store_true", help="csv exports whose quoted fields hold line breaks")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"threadlens-{args.job}").getOrCreate()
@@ -33,11 +36,11 @@ def main(argv: list[str] | None = None) -> None:
     if args.job == "batch":
         from threadlens.plans.batch import run_batch_layer
 
-        run_batch_layer(spark, args.inputs, args.output)
+        run_batch_layer(spark, args.inputs, args.output, args.exports, {"multi_line": args.multiline})
     elif args.job == "refresh":
         from threadlens.plans.refresh import refresh
 
-        refresh(spark, args.inputs, args.output)
+        refresh(spark, args.inputs, args.output, args.exports, {"multi_line": args.multiline})
     elif args.job == "speed":
         from threadlens.plans.job import Job
         from threadlens.plans.speed import Topic, run_speed_layer

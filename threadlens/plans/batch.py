@@ -105,16 +105,23 @@ def newest_25(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.newest(Job(spark, folder).questions())
 
 
-def run_batch_layer(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+def run_batch_layer(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    exports: str = "parquet",
+    export_options: dict | None = None,
+) -> DataFrame:
     """The whole batch layer as one job.
 
     Loads both exports, scores them, aggregates per question and publishes the questions,
     answers and trending serving tables. Every table is written once and the next step
     reads the written table, so no step recomputes an earlier one; tables that do not
     depend on each other are written concurrently. Returns the questions serving table.
-    Rerunning it leaves the same current tables.
+    Rerunning it leaves the same current tables. ``exports='csv'`` reads the two exports
+    from delimited files (see ``Job``).
     """
-    job = Job(spark, inputs, output)
+    job = Job(spark, inputs, output, exports, export_options)
     loaded = job.publish_all({"questions": (job.questions(), None), "answers": (job.answers(), None)})
     scored = job.publish_all(
         {

@@ -53,10 +53,22 @@ def _once(method):
 
 
 class Job:
-    def __init__(self, spark: SparkSession, inputs: str, output: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        inputs: str,
+        output: str | None = None,
+        exports: str = "parquet",
+        export_options: dict | None = None,
+    ):
+        """``exports='csv'`` reads the two batch exports from ``<inputs>/<name>.csv``
+        (';'-separated, quoted, with a header; ``export_options`` go to
+        ``sources.read_export``, for example ``multi_line=True``)."""
         self.spark = spark
         self.inputs = inputs.rstrip("/")
         self.output = (output or tables.job_root(spark, inputs)).rstrip("/")
+        self.exports = exports
+        self.export_options = dict(export_options or {})
         self._layers: dict[str, DataFrame] = {}
         self._inputs: dict[str, DataFrame] = {}
         self._memo: dict[str, DataFrame] = {}
@@ -111,11 +123,20 @@ class Job:
 
     # ------------------------------------------------------------------ inputs
 
+    def _export(self, name: str, schema) -> DataFrame:
+        if self.exports == "parquet":
+            return self.read(name, schema)
+        if name not in self._inputs:
+            path = f"{self.inputs}/{name}.{self.exports}"
+            df = exports.read_export(self.spark, path, schema, fmt=self.exports, **self.export_options)
+            self._inputs[name] = spread(df)
+        return self._inputs[name]
+
     def questions_raw(self) -> DataFrame:
-        return self.read("questions_raw", schemas.QUESTIONS_EXPORT)
+        return self._export("questions_raw", schemas.QUESTIONS_EXPORT)
 
     def answers_raw(self) -> DataFrame:
-        return self.read("answers_raw", schemas.ANSWERS_EXPORT)
+        return self._export("answers_raw", schemas.ANSWERS_EXPORT)
 
     def question_events(self) -> DataFrame:
         return self.read("question_events", schemas.TOPIC_MESSAGE)

@@ -79,7 +79,13 @@ def trending_refresh_rounds(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.trending_after_rounds(job.trending(), versions, batches)
 
 
-def refresh(spark: SparkSession, inputs: str, output: str | None = None) -> DataFrame:
+def refresh(
+    spark: SparkSession,
+    inputs: str,
+    output: str | None = None,
+    exports: str = "parquet",
+    export_options: dict | None = None,
+) -> DataFrame:
     """The periodic refresh as one job, callable by any scheduler.
 
     Merges latest-layer stats into the stats table, rewrites the questions serving table
@@ -88,7 +94,7 @@ def refresh(spark: SparkSession, inputs: str, output: str | None = None) -> Data
     the topics), so every later step reads files instead of recomputing the layers.
     Returns the questions serving rows.
     """
-    job = Job(spark, inputs, output).materialize_layers()
+    job = Job(spark, inputs, output, exports, export_options).materialize_layers()
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
     written = job.publish_all(
