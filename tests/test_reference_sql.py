@@ -37,6 +37,7 @@ CASES = {
     "refresh_serving": (refresh.refresh_serving, refresh.REFRESH_SERVING_SQL),
     "trending_refresh": (refresh.trending_refresh, refresh.TRENDING_REFRESH_SQL),
     "trending_refresh_raw": (refresh.trending_refresh_raw, refresh.TRENDING_REFRESH_RAW_SQL),
+    "trending_refresh_rounds": (refresh.trending_refresh_rounds, refresh.TRENDING_REFRESH_ROUNDS_SQL),
     "trending_details": (refresh.trending_details, refresh.TRENDING_DETAILS_SQL),
     "display_format": (refresh.display_format, refresh.DISPLAY_FORMAT_SQL),
     "answer_list_display": (refresh.answer_list_display, refresh.ANSWER_LIST_DISPLAY_SQL),

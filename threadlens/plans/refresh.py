@@ -292,3 +292,28 @@ SELECT question_id, highly_positive_count AS highly_positive, positive_count AS
   CASE WHEN sentiment_stddev IS NULL THEN 'N/A' ELSE printf('%.3f', round(sentiment_stddev, 3) + 0.0) END AS std_dev_text
 FROM merged_stats WHERE question_id = (SELECT q_id FROM hot_question)
 """
+
+# The list after one literal refresh per 300-second arrival batch equals the first five
+# pairs of the previous list plus, for every (id, version) of the latest layer, one copy
+# per arrival batch during which that version was current (at most five copies matter).
+TRENDING_REFRESH_ROUNDS_SQL = LAYERS_SQL + """
+, kept AS (
+  SELECT id, votes, arrived_at, "partition", "offset", floor(epoch_us(arrived_at) / 300000000) AS batch
+  FROM q_decoded JOIN text_scores USING (text) WHERE id IS NOT NULL),
+versions AS (
+  SELECT id, batch, votes FROM kept
+  QUALIFY row_number() OVER (PARTITION BY id, batch ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1),
+numbered AS (
+  SELECT batch, row_number() OVER (ORDER BY batch) AS n, count(*) OVER () AS total
+  FROM (SELECT DISTINCT floor(epoch_us(arrived_at) / 300000000) AS batch FROM question_events)),
+spans AS (
+  SELECT v.id, v.votes,
+    least(coalesce(lead(nb.n) OVER (PARTITION BY v.id ORDER BY v.batch), nb.total + 1) - nb.n, 5) AS copies
+  FROM versions v JOIN numbered nb USING (batch)),
+pool AS (
+  SELECT id, votes FROM trending
+  UNION ALL
+  SELECT id, votes FROM (SELECT id, votes, unnest(range(copies)) AS copy FROM spans))
+SELECT id, votes, row_number() OVER (ORDER BY votes DESC NULLS LAST, id) AS rank
+FROM pool ORDER BY votes DESC NULLS LAST, id LIMIT 5
+"""
