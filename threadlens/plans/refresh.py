@@ -108,6 +108,7 @@ def refresh(
 
 
 def refresh_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """``refresh`` over ``folder``: questions serving rows after merging both layers."""
     return refresh(spark, folder)
 
 
