@@ -43,16 +43,6 @@ class Layer:
 QUESTIONS = Layer("question", ("id",), schemas.LATEST_QUESTIONS)
 ANSWERS = Layer("answer", ("q_id", "answer_id"), schemas.LATEST_ANSWERS)
 
-QUARANTINE = schemas.struct(
-    ("topic", T.StringType()),
-    ("partition", T.IntegerType()),
-    ("offset", T.LongType()),
-    ("arrived_at", T.TimestampType()),
-    ("reason", T.StringType()),
-    ("value", T.StringType()),
-)
-
-
 def log_schema(layer: Layer) -> T.StructType:
     fields = list(layer.schema.fields) + [
         T.StructField("arrived_at", T.TimestampType()),
