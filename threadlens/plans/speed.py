@@ -73,38 +73,41 @@ def latest_table(output: str, layer: Layer) -> str:
     return f"{output}/latest_{layer.kind}s"
 
 
-def _run_available(spark: SparkSession, folder: str, layers: tuple[Layer, ...]) -> Job:
+def _run_available(spark: SparkSession, folder: str, name: str, layers: tuple[Layer, ...]) -> str:
+    """Run the speed layer over the folder's topic tables until they are consumed; each
+    named query keeps its own tables and checkpoints under ``<job output>/<name>``."""
     job = Job(spark, folder)
+    output = f"{job.output}/{name}"
     queries = run_speed_layer(
         spark,
         Topic(job.input_path("question_events")),
         Topic(job.input_path("answer_events")),
         job.lexicon_table(),
-        f"{job.output}/speed",
+        output,
         trigger={"availableNow": True},
         layers=layers,
     )
     for q in queries:
         q.awaitTermination()
-    return job
+    return output
 
 
 def question_speed_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Latest question per id folded from the question topic by a streaming query."""
-    job = _run_available(spark, folder, (QUESTIONS,))
-    return speed_layer.read_latest(spark, latest_table(f"{job.output}/speed", QUESTIONS), QUESTIONS)
+    output = _run_available(spark, folder, "speed_questions", (QUESTIONS,))
+    return speed_layer.read_latest(spark, latest_table(output, QUESTIONS), QUESTIONS)
 
 
 def answer_speed_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Latest answer per (q_id, answer_id) folded from the answer topic."""
-    job = _run_available(spark, folder, (ANSWERS,))
-    return speed_layer.read_latest(spark, latest_table(f"{job.output}/speed", ANSWERS), ANSWERS)
+    output = _run_available(spark, folder, "speed_answers", (ANSWERS,))
+    return speed_layer.read_latest(spark, latest_table(output, ANSWERS), ANSWERS)
 
 
 def speed_layer_run(spark: SparkSession, folder: str) -> DataFrame:
     """Both topics folded by two concurrent streaming queries; returns latest questions."""
-    job = _run_available(spark, folder, (QUESTIONS, ANSWERS))
-    return speed_layer.read_latest(spark, latest_table(f"{job.output}/speed", QUESTIONS), QUESTIONS)
+    output = _run_available(spark, folder, "speed", (QUESTIONS, ANSWERS))
+    return speed_layer.read_latest(spark, latest_table(output, QUESTIONS), QUESTIONS)
 
 
 def dropped_counts(spark: SparkSession, output: str) -> DataFrame:
