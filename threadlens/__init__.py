@@ -13,6 +13,9 @@ Subpackages:
 * ``threadlens.operators``  DataFrame operators (stats, latest-per-key, layers, ranking, ...)
 * ``threadlens.streaming``  streaming sources, keyed tables and stateful change feeds
 * ``threadlens.plans``      end-to-end jobs and named queries over a folder of input tables
+* ``threadlens.tables``     versioned Parquet tables and batch logs (atomic replace, replay-safe folds)
+
+``python -m threadlens`` runs the batch, refresh, speed-layer and collector jobs.
 """
 
 __version__ = "0.1.0"
