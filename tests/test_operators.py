@@ -195,10 +195,12 @@ def test_two_decimals_never_negative_zero(spark):
 
 def test_join_scoring_equals_inline_scoring(spark):
     lexicon = spark.createDataFrame([("good", 0.6), ("bad", -2.8)], "term string, valence double")
-    texts = spark.createDataFrame([("good good bad",), ("nothing",), ("",), (None,), ("Good",)], "text string")
+    texts = spark.createDataFrame(
+        [("good good bad",), ("nothing",), ("",), (None,), ("Good",), ("Good",), ("good good bad",)], "text string"
+    )
     inline = rows(score_texts(texts, lexicon), ["text"])
     joined = rows(score_texts(texts, lexicon, max_inline_terms=0), ["text"])
-    assert len(inline) == len(joined) == 5
+    assert len(inline) == len(joined) == 7
     for (t1, a), (t2, b) in zip(inline, joined):
         assert t1 == t2 and ((a is None and b is None) or abs(a - b) < 1e-12)
 

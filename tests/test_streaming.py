@@ -140,3 +140,11 @@ def test_daily_change_feed_stream_equals_batch(spark, sf001, scratch):
         "checkpointLocation", os.path.join(scratch, "ck")
     ).trigger(availableNow=True).start().awaitTermination()
     assert as_rows(spark.read.parquet(out)) == as_rows(changes.post_change_feed(job.posts(), daily_reset=True))
+
+
+def test_large_lexicon_join_path_folds_the_same(spark, sf001):
+    job = Job(spark, sf001)
+    events = job.question_events()
+    inline = speed_layer.latest_of(speed_layer.kept_messages(events, QUESTIONS, job.inline_lexicon), QUESTIONS)
+    joined = speed_layer.latest_of(speed_layer.kept_messages(events, QUESTIONS, job.lexicon_table()), QUESTIONS)
+    assert as_rows(joined) == as_rows(inline)

@@ -51,8 +51,10 @@ def _join_scores(
         raise ValueError("only the base tier is available for lexicons beyond the inline size")
     digest = F.sha2(F.col(text_col), 256)
     keyed = df.withColumn("_text_digest", digest)
+    # Score each distinct text once: rows repeating a text must not add its hits twice.
+    texts = keyed.select("_text_digest", F.col(text_col).alias("_text")).distinct()
     hits = (
-        keyed.select("_text_digest", F.explode(letter_tokens(F.col(text_col))).alias("_raw"))
+        texts.select("_text_digest", F.explode(letter_tokens(F.col("_text"))).alias("_raw"))
         .select("_text_digest", F.lower("_raw").alias("_tok"))
         .join(
             lexicon.select(F.lower("term").alias("_tok"), F.col("valence").cast("double")),

@@ -58,8 +58,10 @@ def sentiment_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules-tier sentiment (boosters, negation, capitals, 'but', punctuation) of every
     distinct question and answer text, next to its base-tier score."""
     job = Job(spark, folder)
+    if job.inline_lexicon is None:
+        raise ValueError("the rules tier needs a lexicon small enough to inline")
     base = job.text_scores().withColumnRenamed("sentiment_score", "base_score")
-    return with_rules_score(base, "text", job.lexicon, "sentiment_score")
+    return with_rules_score(base, "text", job.inline_lexicon, "sentiment_score")
 
 
 def score_questions(spark: SparkSession, folder: str) -> DataFrame:

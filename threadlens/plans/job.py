@@ -162,10 +162,9 @@ class Job:
         return load_lexicon(self.lexicon_table())
 
     @property
-    def lexicon(self) -> dict[str, float]:
-        if self.inline_lexicon is None:
-            raise ValueError("lexicon too large to inline; score with operators.sentiment.score_texts")
-        return self.inline_lexicon
+    def lexicon(self) -> dict[str, float] | DataFrame:
+        """The lexicon for scorers: the inline map when small enough, else the table."""
+        return self.inline_lexicon if self.inline_lexicon is not None else self.lexicon_table()
 
     # ------------------------------------------------------------------ batch layer
 
@@ -309,7 +308,7 @@ class Job:
     def text_scores(self) -> DataFrame:
         texts = self.questions_raw().select("text").unionByName(self.answers_raw().select("text"))
         distinct = texts.where(F.col("text").isNotNull()).distinct()
-        return distinct.select("text", base_score(F.col("text"), self.lexicon).alias("sentiment_score"))
+        return self.score(distinct).select("text", "sentiment_score")
 
 
 # ---------------------------------------------------------------------------------------

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from threadlens import schemas, tables
 from threadlens.functions.sentiment import base_score
 from threadlens.operators.latest import latest_per_key
+from threadlens.operators.sentiment import score_texts
 from threadlens.sources.topics import classify
 
 ARRIVAL = ("arrived_at", "partition", "offset")
@@ -52,10 +53,13 @@ def log_schema(layer: Layer) -> T.StructType:
     return T.StructType(fields)
 
 
-def _kept(classified: DataFrame, lexicon: dict[str, float]) -> DataFrame:
-    return classified.where(F.col("reason").isNull()).withColumn(
-        "sentiment_score", base_score(F.col("text"), lexicon)
-    )
+def _kept(classified: DataFrame, lexicon: dict[str, float] | DataFrame) -> DataFrame:
+    """Kept messages with their score. ``lexicon`` is an inline map (size-checked) or,
+    when too large to inline, the lexicon table, scored through the join path."""
+    kept = classified.where(F.col("reason").isNull())
+    if isinstance(lexicon, DataFrame):
+        return score_texts(kept, lexicon, max_inline_terms=0)
+    return kept.withColumn("sentiment_score", base_score(F.col("text"), lexicon))
 
 
 def _quarantined(classified: DataFrame, layer: Layer) -> DataFrame:
@@ -64,7 +68,7 @@ def _quarantined(classified: DataFrame, layer: Layer) -> DataFrame:
     )
 
 
-def kept_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float]) -> DataFrame:
+def kept_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float] | DataFrame) -> DataFrame:
     """Decoded, filtered and scored messages with their arrival order columns."""
     return _kept(classify(messages, layer.kind), lexicon)
 
@@ -92,7 +96,7 @@ def fold_batch(
     batch: DataFrame,
     batch_id: int,
     layer: Layer,
-    lexicon: dict[str, float],
+    lexicon: dict[str, float] | DataFrame,
     table: str,
     quarantine: str,
     compact_every: int | None = COMPACT_EVERY,
@@ -140,7 +144,7 @@ def compact(spark: SparkSession, table: str, layer: Layer) -> int | None:
 def start(
     messages: DataFrame,
     layer: Layer,
-    lexicon: dict[str, float],
+    lexicon: dict[str, float] | DataFrame,
     table: str,
     quarantine: str,
     checkpoint: str,
