@@ -185,3 +185,17 @@ def test_batch_layer_reads_delimited_exports(spark, sf001, scratch):
     want_a = parquet_job.answers().where(F.col("text") != "")
     assert as_rows(csv_job.questions()) == as_rows(want_q)
     assert as_rows(csv_job.answers()) == as_rows(want_a)
+
+
+def test_refresh_reads_a_running_speed_layers_tables(spark, sf001, scratch):
+    from threadlens.plans import refresh
+    from threadlens.plans.speed import Topic, run_speed_layer
+
+    job = Job(spark, sf001)
+    speed_out = os.path.join(scratch, "speed")
+    q, a = Topic(job.input_path("question_events")), Topic(job.input_path("answer_events"))
+    for stream in run_speed_layer(spark, q, a, job.lexicon_table(), speed_out, {"availableNow": True}):
+        stream.awaitTermination()
+    from_tables = refresh.refresh(spark, sf001, os.path.join(scratch, "a"), speed_output=speed_out)
+    from_topics = refresh.refresh(spark, sf001, os.path.join(scratch, "b"))
+    assert as_rows(from_tables) == as_rows(from_topics)

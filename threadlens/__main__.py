@@ -38,9 +38,14 @@ def main(argv: list[str] | None = None) -> None:
 
         run_batch_layer(spark, args.inputs, args.output, args.exports, {"multi_line": args.multiline})
     elif args.job == "refresh":
+        from threadlens import tables
         from threadlens.plans.refresh import refresh
 
-        refresh(spark, args.inputs, args.output, args.exports, {"multi_line": args.multiline})
+        speed = f"{args.output}/speed"
+        refresh(
+            spark, args.inputs, args.output, args.exports, {"multi_line": args.multiline},
+            speed_output=speed if tables.exists(spark, f"{speed}/latest_questions") else None,
+        )
     elif args.job == "speed":
         from threadlens.plans.job import Job
         from threadlens.plans.speed import Topic, run_speed_layer

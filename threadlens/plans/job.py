@@ -73,6 +73,18 @@ class Job:
         self._inputs: dict[str, DataFrame] = {}
         self._memo: dict[str, DataFrame] = {}
 
+    def use_latest_tables(self, speed_output: str) -> "Job":
+        """Take the latest layers from the tables a running speed layer keeps under
+        ``speed_output`` instead of folding the topics again."""
+        self._layers = {
+            "latest_questions": speed_layer.read_latest(
+                self.spark, f"{speed_output}/latest_questions", QUESTIONS
+            ),
+            "latest_answers": speed_layer.read_latest(self.spark, f"{speed_output}/latest_answers", ANSWERS),
+        }
+        self._memo.clear()
+        return self
+
     def materialize_layers(self) -> "Job":
         """Write the four layer tables once (scored history questions and answers, latest
         questions and answers) and read every later step from the written tables."""

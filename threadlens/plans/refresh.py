@@ -85,16 +85,21 @@ def refresh(
     output: str | None = None,
     exports: str = "parquet",
     export_options: dict | None = None,
+    speed_output: str | None = None,
 ) -> DataFrame:
     """The periodic refresh as one job, callable by any scheduler.
 
     Merges latest-layer stats into the stats table, rewrites the questions serving table
     from both layers, refreshes the trending list and rewrites the answers serving table.
     The layer tables it reads are written first (history from the exports, latest from
-    the topics), so every later step reads files instead of recomputing the layers.
+    the topics, or a snapshot of a running speed layer's tables under ``speed_output``),
+    so every later step reads files instead of recomputing the layers.
     Returns the questions serving rows.
     """
-    job = Job(spark, inputs, output, exports, export_options).materialize_layers()
+    job = Job(spark, inputs, output, exports, export_options)
+    if speed_output is not None:
+        job.use_latest_tables(speed_output)
+    job.materialize_layers()
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
     written = job.publish_all(
