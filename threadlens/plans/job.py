@@ -53,6 +53,15 @@ def _once(method):
 
 
 class Job:
+    """The intermediate results of one run over one input folder.
+
+    Inputs are read once per job; intermediates without arguments are built once
+    (``_once``) so every plan that uses them refers to the same DataFrame, and Spark can
+    reuse their shuffles. ``materialize_layers`` writes the four layer tables and makes
+    every later step read them; ``use_latest_tables`` takes the latest layers from a
+    running speed layer instead of the topics.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
