@@ -105,3 +105,41 @@ def global_bucket_totals(answers: DataFrame, score: str = "sentiment_score") ->
     )
     pairs = ", ".join(f"'{name}', {col}" for name, col in BUCKET_NAMES + (("Total", "total_answers"),))
     return counts.select(F.expr(f"stack({len(BUCKET_NAMES) + 1}, {pairs}) as (name, value)"))
+
+
+def merged_question_stats(
+    history_ids: DataFrame, history_answers: DataFrame, latest_ids: DataFrame, latest_answers: DataFrame
+) -> DataFrame:
+    """``merge_stats_replace`` of the history stats with the latest-layer stats, in one pass.
+
+    Questions of the latest layer get measures over latest-layer answers only; the other
+    history questions keep measures over history answers. Both layers' answers are
+    aggregated in one shuffle with per-layer conditional aggregates, and the ids in one
+    more; the join between them needs no further exchange.
+    """
+    answers = history_answers.select("q_id", "sentiment_score", F.lit(0).alias("_latest")).unionByName(
+        latest_answers.select("q_id", "sentiment_score", F.lit(1).alias("_latest"))
+    )
+    per_layer = []
+    for flag in (0, 1):
+        s = F.when(F.col("_latest") == flag, F.col("sentiment_score"))
+        per_layer += [
+            F.avg(s).alias(f"avg_answer_sentiment_{flag}"),
+            F.stddev_pop(s).alias(f"sentiment_stddev_{flag}"),
+            *[F.count(F.when(cond, F.lit(1))).alias(f"{name}_{flag}") for name, cond in bucket_conditions(s)],
+            F.count(s).alias(f"total_answers_{flag}"),
+        ]
+    measures = answers.groupBy(F.col("q_id").alias("question_id")).agg(*per_layer)
+    ids = (
+        history_ids.select(F.col("id").alias("question_id"), F.lit(0).alias("_latest"))
+        .unionByName(latest_ids.select(F.col("id").alias("question_id"), F.lit(1).alias("_latest")))
+        .groupBy("question_id")
+        .agg(F.max("_latest").alias("_latest"))
+    )
+    joined = ids.join(measures, "question_id", "left")
+    latest = F.col("_latest") == 1
+    picked = joined.select(
+        "question_id",
+        *[F.when(latest, F.col(f"{m}_1")).otherwise(F.col(f"{m}_0")).alias(m) for m in STAT_MEASURES],
+    )
+    return zero_fill_counts(picked)

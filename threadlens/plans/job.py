@@ -285,8 +285,9 @@ class Job:
     def merged_stats(self) -> DataFrame:
         """Stats table after the refresh merge: latest-layer questions get measures over
         latest-layer answers only, replacing their batch measures."""
-        source = stats.question_stats(self.latest_questions(), self.latest_answers())
-        return stats.merge_stats_replace(self.question_stats(), source)
+        return stats.merged_question_stats(
+            self.scored_questions(), self.scored_answers(), self.latest_questions(), self.latest_answers()
+        )
 
     @_once
     def recomputed_stats(self) -> DataFrame:
