@@ -152,7 +152,8 @@ _ISO_MILLIS = "'%Y-%m-%dT%H:%M:%S.%gZ'"
 POLLS_SQL = f"""
 WITH
 listed AS (
-  SELECT poll_id, polled_at, CAST(json_extract(body, '$.data.children') AS JSON[]) AS children
+  SELECT poll_id, polled_at AT TIME ZONE 'UTC' AS polled_at,
+    CAST(json_extract(body, '$.data.children') AS JSON[]) AS children
   FROM post_polls WHERE json_valid(body)),
 posts AS (
   SELECT poll_id, CAST(pos - 1 AS INTEGER) AS position, polled_at,
@@ -166,7 +167,8 @@ posts AS (
       {_ISO_MILLIS}) AS datetime
   FROM (SELECT poll_id, polled_at, unnest(children) AS c, generate_subscripts(children, 1) AS pos FROM listed)),
 threads AS (
-  SELECT poll_id, fetched_at, post_id, CAST(json_extract(body, '$[1].data.children') AS JSON[]) AS children
+  SELECT poll_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, post_id,
+    CAST(json_extract(body, '$[1].data.children') AS JSON[]) AS children
   FROM comment_polls WHERE json_valid(body) AND json_type(body) = 'ARRAY'),
 comments AS (
   SELECT poll_id, fetched_at, post_id AS q_id,
