@@ -30,7 +30,12 @@ def _input_bytes(df: DataFrame) -> int:
 def spread(df: DataFrame, min_partitions: int | None = None, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     if df.isStreaming:
         return df
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores or _input_bytes(df) < min_bytes:
+    try:
+        cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect): leave the input as it arrives.
+        return df
+    if parts >= cores or _input_bytes(df) < min_bytes:
         return df
     return df.repartition(cores)
