@@ -69,6 +69,8 @@ def test_speed_layer_any_split_restart_and_replay(spark, sf001, scratch):
         q.awaitTermination()
     table = latest_table(out, QUESTIONS)
     assert tables.last_log_batch(spark, table) == 2  # three micro-batches so far
+    # Fold the log so far into a snapshot; later batches are read on top of it.
+    assert speed_layer.compact(spark, table, QUESTIONS) == 2
 
     # Stop, land the rest, restart from the checkpoint.
     copy_parts(parts[3:], topic_dir)
