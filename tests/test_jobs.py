@@ -199,3 +199,17 @@ def test_refresh_reads_a_running_speed_layers_tables(spark, sf001, scratch):
     from_tables = refresh.refresh(spark, sf001, os.path.join(scratch, "a"), speed_output=speed_out)
     from_topics = refresh.refresh(spark, sf001, os.path.join(scratch, "b"))
     assert as_rows(from_tables) == as_rows(from_topics)
+
+
+def test_command_line_jobs(spark, data_dir, scratch):
+    from threadlens.__main__ import main
+
+    folder = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "cli")
+    main(["batch", "--inputs", folder, "--output", out])
+    main(["speed", "--inputs", folder, "--output", out, "--once"])
+    main(["refresh", "--inputs", folder, "--output", out])
+    serving_rows = tables.read_table(spark, os.path.join(out, "questions_serving"))
+    latest_ids = tables.read_table(spark, os.path.join(out, "latest_questions")).select("id")
+    assert serving_rows.count() == serving_rows.select("id").distinct().count() > 0
+    assert latest_ids.join(serving_rows, "id", "left_anti").count() == 0
