@@ -83,7 +83,9 @@ def stream_changes(
 
     Messages go to the topic named in ``topics[kind]`` with ``topic_format`` ('kafka'
     needs the connector), by default to Parquet files in ``<output>/<kind>_changes``.
-    Change state and checkpoints live under ``<output>``."""
+    Change state and checkpoints live under ``<output>``. ``trigger`` defaults to
+    processing what has landed and stopping (``availableNow``); pass
+    ``{'processingTime': '300 seconds'}`` for a collector that keeps running."""
     started = []
     for kind in kinds:
         if kind == "question":
