@@ -17,6 +17,7 @@ def write_text(folder, name, content):
 
 
 def test_read_questions_export_doubled_quotes(spark, scratch):
+    # Made-up export rows for the test.
     path = write_text(
         scratch,
         "q.csv",
@@ -34,6 +35,7 @@ def test_read_questions_export_doubled_quotes(spark, scratch):
 
 
 def test_read_answers_export_backslash_quotes_and_multiline(spark, scratch):
+    # Made-up export rows for the test.
     path = write_text(
         scratch,
         "a.csv",
@@ -116,6 +118,7 @@ def test_flatten_comments_skips_tombstones_stubs_and_replies(spark):
 def test_cells_to_rows_newest_non_empty_value(spark):
     import datetime as dt
 
+    # Made-up store cells for the test.
     t = dt.datetime(2025, 1, 1)
     cells = [
         ("k", "q:text", "old", t),
