@@ -107,6 +107,7 @@ def test_answer_keys_round_trip(spark):
     assert [tuple(r) for r in got] == [("a", "b"), (None, None)]
 
 
+# A few terms, with the valences they have in the given lexicon table.
 LEXICON = {"good": 0.6, "bad": -2.8, "love": 2.4, "hate": -3.0, "no": -1.4}
 
 
