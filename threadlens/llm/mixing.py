@@ -1,10 +1,13 @@
 """Mixing sources to target weights, with exact budgets and repeated epochs.
 
-Every document gets a hash-random key. A source takes its documents in key order until
-its budget of words is used up; a budget above the source's size starts the order anew.
-Keys are uniform, so their leading bits deal a source into equal, ordered buckets: sums
-per bucket and a running total over the buckets place each document, and no task ever
-holds a whole source.
+Every document gets a hash-random key. A source takes its documents in key order until its
+budget of words is used up; a budget above the source's size starts the order anew. So a
+source's part of the mix is known from its whole epochs and one cut: the document at which
+the last epoch ends, and how many words of it are taken.
+
+The cut is found by distributed prefix sums. Keys are uniform, so a key's range deals a
+source into ordered buckets of about equal size. Sums per bucket show in which one the
+budget ends, and only that bucket's rows are sorted. No task ever holds a whole source.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 from .ordering import frozen, with_running_total
 from .words import BLANKS, text_of, word_count
 
-#: Rows per bucket of a source that the bucket count aims at.
+#: Rows that a bucket should hold.
 BUCKET_ROWS = 20_000
 
 
@@ -36,86 +39,125 @@ def source_targets(sizes: DataFrame, weights: Column, max_epochs: int) -> DataFr
         [F.col("source").asc_nulls_last()],
         "place",
     )
-    capped = ranked.withColumn("weight", weights.cast("double")).withColumn(
-        "cap", F.col("source_size") * max_epochs
-    )
+    capped = ranked.withColumn("weight", weights.cast("double")).withColumn("cap", F.col("source_size") * max_epochs)
     lowest_first = [(F.col("cap") / F.col("weight")).asc(), F.col("source").asc_nulls_last()]
     levels = with_running_total(capped, lowest_first, "caps_before", "cap")
     levels = with_running_total(levels, lowest_first, "weights_before", "weight")
     total = levels.agg(F.sum("source_size").alias("total"), F.sum("weight").alias("all_weights"))
-    level = (
-        levels.crossJoin(F.broadcast(total))  # one row
-        .agg(
-            F.max(
-                (F.col("total") - F.col("caps_before")) / (F.col("all_weights") - F.col("weights_before"))
-            ).alias("level")
-        )
-    )
-    return levels.crossJoin(F.broadcast(level)).select(  # one row
+    left = (F.col("total") - F.col("caps_before")) / (F.col("all_weights") - F.col("weights_before"))
+    level = levels.crossJoin(F.broadcast(total)).agg(F.max(left).alias("level"))  # one row each
+    return levels.crossJoin(F.broadcast(level)).select(
         "source",
         F.col("source_size").cast("long").alias("source_size"),
         F.least(F.col("level") * F.col("weight"), F.col("cap")).alias("target"),
     )
 
 
-def mix(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """``taken`` words of each document, so that each source's budget is used up exactly.
+def mix_order(seed: int = 0) -> Column:
+    """Where a row with ``doc_id`` and ``size`` stands in its source's random order."""
+    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 1)
+    return F.struct(key.alias("key"), F.col("doc_id").alias("doc_id"), F.col("size").alias("size"))
 
-    ``sized``: ``doc_id``, ``source``, ``size``; ``targets``: as ``source_targets`` gives
-    them. Whole epochs of a source count every document once each; the rest of the budget
-    goes to the documents first in key order, the last of them in part. Returns ``sized``
-    with ``source_size``, ``target`` and ``taken``. The same rows give the same mix.
+
+def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``epochs``, ``cut`` and ``cut_words`` of each source.
+
+    Documents before ``cut`` in the random order are taken ``epochs`` times and once more,
+    the one at ``cut`` gets ``cut_words`` more, the others nothing more.
     """
     buckets = max(1, -(-sized.count() // BUCKET_ROWS))
-    key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 1)
-    keyed = sized.withColumn("key", key).withColumn("bucket", F.floor(F.col("key") / 2.0**63 * buckets))
-    per_bucket = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
+    placed = sized.select("source", "size", mix_order().alias("at")).withColumn(
+        "bucket", F.floor(F.col("at.key") / 2.0**63 * buckets)
+    )
+    budget = F.round("target").cast("long")
+    budgets = targets.withColumn(
+        "epochs", F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
+    ).withColumn("rest", budget - F.col("epochs") * F.col("source_size"))
     earlier = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_bucket.withColumn("start", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
-    budgets = (
-        starts.join(targets, starts["source"].eqNullSafe(targets["source"]))
-        .select(starts["source"].alias("_source"), F.col("bucket").alias("_bucket"), "start", "source_size", "target")
+    ends = (
+        placed.groupBy("source", "bucket")
+        .agg(F.sum("size").alias("bucket_size"))
+        .withColumn("start", F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)))
+        .alias("b")
+        .join(budgets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
+        .where("start <= rest and rest < start + bucket_size")
+        .select(F.col("b.source").alias("source"), "bucket", (F.col("rest") - F.col("start")).alias("left"))
     )
-    in_bucket = (
-        Window.partitionBy("source", "bucket")
-        .orderBy("key", "doc_id", "size")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    sorted_rows = Window.partitionBy("p.source").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        placed.alias("p")
+        .join(ends.alias("e"), F.col("p.source").eqNullSafe(F.col("e.source")) & (F.col("p.bucket") == F.col("e.bucket")))
+        .withColumn("words", F.col("left") - F.coalesce(F.sum("size").over(sorted_rows), F.lit(0)))
+        .where("words >= 0 and words < size")
+        .groupBy(F.col("p.source").alias("source"))
+        .agg(F.min(F.struct("at", "words")).alias("cut"))
     )
-    placed = keyed.withColumn("inside", F.coalesce(F.sum("size").over(in_bucket), F.lit(0)))
-    budget = F.round("target").cast("long")
-    epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    rest = budget - F.col("epochs") * F.col("source_size")
-    last = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("start") - F.col("inside")))
     return (
-        placed.join(
-            budgets, placed["source"].eqNullSafe(budgets["_source"]) & (placed["bucket"] == budgets["_bucket"])
-        )
-        .withColumn("epochs", epochs.cast("long"))
-        .withColumn("rest", rest)
-        .select(
-            *sized.columns,
-            "source_size",
-            "target",
-            (F.col("epochs") * F.col("size") + last).cast("long").alias("taken"),
-        )
+        budgets.alias("t")
+        .join(cuts.alias("c"), F.col("t.source").eqNullSafe(F.col("c.source")), "left")
+        .select("t.source", "source_size", "target", "epochs", F.col("cut.at").alias("cut"), F.col("cut.words").alias("cut_words"))
     )
 
 
+def last_epoch_words() -> Column:
+    """Words of a row that the last, partial epoch takes, given its source's cut."""
+    at = mix_order()
+    return F.when(at < F.col("cut"), F.col("size")).when(at == F.col("cut"), F.col("cut_words")).otherwise(0)
+
+
 def cycled_weights(weights: list[float]) -> Column:
     """The given weights in turn, by the source's place in code-point order."""
     values = F.array(*[F.lit(float(w)) for w in weights])
     return F.get(values, F.pmod(F.col("place"), F.lit(len(weights))).cast("int"))
 
 
-def mix_documents(docs: DataFrame, weights: list[float], max_epochs: int = 3) -> DataFrame:
-    """The mix of ``docs`` (``doc_id``, ``text``, ``source``) by words; a NULL text has none."""
-    sized = docs.select("doc_id", "source", word_count(text_of("text")).alias("size"))
-    sized = frozen(sized)  # the texts are read and split once
+def mix(docs: DataFrame, weights: list[float], max_epochs: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Word counts of ``docs`` (``doc_id``, ``text``, ``source``) and the cuts that mix them.
+
+    A NULL text has no words. Rows that share id, source and size are taken alike. The same
+    rows give the same mix, however they are dealt to tasks.
+    """
+    sized = frozen(docs.select("doc_id", "source", word_count(text_of("text")).alias("size")))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return mix(sized, source_targets(sizes, cycled_weights(weights), max_epochs))
+    return sized, frozen(source_cuts(sized, source_targets(sizes, cycled_weights(weights), max_epochs)))
+
+
+def mixed_documents(docs: DataFrame, weights: list[float], max_epochs: int = 3) -> DataFrame:
+    """The mix itself: rows of ``docs``, repeated once per epoch that takes them.
+
+    Where an epoch ends inside a document, its copy is cut after the last word taken and
+    ``n_chars`` follows. Texts are not shuffled: each row is decided by its source's cut.
+    """
+    _, cuts = mix(docs, weights, max_epochs)
+    rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(text_of("text")).alias("size"))
+    text = F.col("doc.text")
+    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    blank_first = text.rlike(f"^{BLANKS}").cast("int")
+    beginning = F.array_join(F.slice(pieces, 1, F.col("last").cast("int") + blank_first), "")
+    partial = (F.col("copy") > F.col("epochs")) & (F.col("last") < F.col("size"))
+    changed = {"text": beginning, "n_chars": F.char_length(beginning).cast("long")}
+    copies = F.col("epochs") + (F.col("last") > 0).cast("long")
+    return (
+        rows.alias("d")
+        .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
+        .withColumn("last", last_epoch_words())
+        .where(copies > 0)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+        .select(
+            *[
+                F.when(partial, changed[c]).otherwise(F.col("doc")[c]).alias(c) if c in changed else F.col("doc")[c].alias(c)
+                for c in docs.columns
+            ]
+        )
+    )
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the training mix takes; sources weigh 1, 2, 3 in turn."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return mix_documents(docs, [1, 2, 3]).select("doc_id", "size", "source_size", "target", "taken")
+    sized, cuts = mix(spark.read.parquet(f"{folder}/documents.parquet"), [1, 2, 3])
+    taken = F.col("epochs") * F.col("size") + last_epoch_words()
+    return (
+        sized.alias("d")
+        .join(cuts.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
+        .select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    )

@@ -16,11 +16,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .ordering import with_running_total
+from .ordering import frozen, with_running_total
 from .words import text_of
 
 #: Bits per dimension: 16 cells each.
 BITS = 4
+#: Order of rows along the curve; rows of one cell follow the checksum of their text.
+CURVE_ORDER = ("place", "text_crc32", "doc_id")
 
 
 def hilbert_index(axes: list[Column], bits: int) -> Column:
@@ -71,66 +73,87 @@ def hilbert_index(axes: list[Column], bits: int) -> Column:
     return F.aggregate(steps, F.array(*[a.cast("long") for a in axes]), undo, interleave)
 
 
-def cell_of_value(df: DataFrame, column: str, cell: str, bits: int = BITS) -> DataFrame:
-    """``df`` with ``cell``: which of 2**bits runs of about equal row counts its value falls in.
+def quantised(df: DataFrame, column: str, bits: int = BITS) -> Column:
+    """The cell (0 to 2**bits - 1) of a value: cells hold about equal row counts of ``df``.
 
-    Rows with the same value share a cell, and cells keep the values' order. The distinct
-    values are placed by a running total of their counts; only they are sorted.
+    Equal values share a cell and cells keep the values' order. Distinct values are placed
+    by a running total of their counts. Only the first value of each cell reaches the driver.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_rows"))
-    placed = with_running_total(counts, [F.col(column).asc_nulls_first()], "_before", "_rows")
-    total = counts.agg(F.sum("_rows").alias("_total"))
-    cells = placed.crossJoin(F.broadcast(total)).select(  # one row
-        F.col(column).alias("_value"), F.floor(F.col("_before") * (1 << bits) / F.col("_total")).alias(cell)
-    )
-    return df.join(cells, df[column].eqNullSafe(cells["_value"])).drop("_value")
+    counts = frozen(df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("rows")))
+    total = counts.agg(F.sum("rows")).first()[0] or 1
+    placed = with_running_total(counts, [F.col("value").asc_nulls_first()], "before", "rows")
+    cell = F.floor(F.col("before") * (1 << bits) / total)
+    first = placed.where("value is not null").groupBy(cell.alias("cell")).agg(F.min("value").alias("value"))
+    found = F.lit(0)
+    for row in first.orderBy("cell").collect():
+        found = F.when(F.col(column) >= F.lit(row["value"]), row["cell"]).otherwise(found)
+    return found
 
 
-def along_curve(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``size``, ``text_crc32`` and the Hilbert ``place`` of every document.
+def metadata(docs: DataFrame) -> DataFrame:
+    """What shards are made from: ids, dimensions and the text's checksum, and the whole row as ``doc``.
 
-    Dimensions: source, language, and size in bytes (UTF-8, plus 1; a NULL text has none).
+    ``size``: bytes in UTF-8 plus 1; a NULL text has none.
     """
     text = text_of("text")
-    meta = docs.select(
+    return docs.select(
+        F.struct("*").alias("doc"),
         "doc_id",
         "source",
         "lang",
         (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
     )
-    for column, cell in (("source", "_by_source"), ("lang", "_by_lang"), ("size", "_by_size")):
-        meta = cell_of_value(meta, column, cell)
-    place = hilbert_index([F.col("_by_source"), F.col("_by_lang"), F.col("_by_size")], BITS)
-    return meta.select("doc_id", "source", "lang", "size", "text_crc32", place.alias("place"))
-
-
-CURVE_ORDER = ["place", "text_crc32", "doc_id"]
-
-
-def cut_runs(placed: DataFrame, shards: int) -> DataFrame:
-    """``shard`` and ``slot`` of each row: runs along the curve whose counts differ by one at most."""
-    numbered = with_running_total(placed, [F.col(c).asc() for c in CURVE_ORDER], "_number")
-    total = placed.agg(F.count(F.lit(1)).alias("_total"))
-    shard = F.expr(f"_number * {shards} div _total")
-    first = F.expr(f"(shard * _total + {shards - 1}) div {shards}")
-    return (
-        numbered.crossJoin(F.broadcast(total))  # one row
-        .withColumn("shard", shard.cast("int"))
-        .withColumn("slot", F.col("_number") - first)
-        .drop("_number", "_total")
-    )
+
+
+class Runs:
+    """Runs along the curve through the rows of ``docs``, whose counts differ by one at most.
+
+    Only metadata is sorted. ``place`` is an expression over the columns of ``metadata``.
+    """
+
+    def __init__(self, docs: DataFrame, shards: int):
+        self.shards = shards
+        rows = frozen(metadata(docs).drop("doc"))
+        self.total = rows.count()
+        dimensions = [quantised(rows, column) for column in ("source", "lang", "size")]
+        self.place = hilbert_index(dimensions, BITS)
+        self.order = [F.col(c).asc_nulls_first() for c in CURVE_ORDER]
+        numbered = with_running_total(rows.withColumn("place", self.place), self.order, "number")
+        shard = F.expr(f"number * {shards} div {max(1, self.total)}")
+        first = F.expr(f"(shard * {self.total} + {shards - 1}) div {shards}")
+        self.rows = (
+            numbered.withColumn("shard", shard).withColumn("slot", F.col("number") - first).drop("number")
+        )
+
+    def shard_of_row(self) -> Column:
+        """The shard by comparison with the first row of each run, for rows with a ``place``."""
+        types, at, shard = self.rows.schema, F.struct(*CURVE_ORDER), F.lit(0)
+        for row in self.rows.where("slot = 0 and shard > 0").collect():  # a row per shard
+            first = F.struct(*[F.lit(row[c]).cast(types[c].dataType).alias(c) for c in CURVE_ORDER])
+            shard = shard + (at >= first).cast("int")
+        return shard
+
+
+def sharded(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` with their ``shard``, sorted along the curve, so that each file holds a short run.
+
+    Texts move once. Rows that repeat an id and text go to the same shard.
+    """
+    runs = Runs(docs, shards)
+    placed = metadata(docs).withColumn("place", runs.place).withColumn("shard", runs.shard_of_row())
+    columns = [F.col("doc")[c].alias(c) for c in docs.columns if c != "shard"]
+    return placed.repartitionByRange("shard", *runs.order).sortWithinPartitions("shard", *runs.order).select(*columns, "shard")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard (0 to 7) and slot in it, with equal row counts per shard."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return cut_runs(along_curve(docs), 8).select(
+    return Runs(spark.read.parquet(f"{folder}/documents.parquet"), 8).rows.select(
         "doc_id",
         "size",
         "text_crc32",
         F.lit("rows").alias("law"),
-        "shard",
+        F.col("shard").cast("int").alias("shard"),
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
