@@ -25,17 +25,17 @@ from .ordering import frozen
 
 #: Names of the statistics, in order.
 STATISTICS = (
-    "log_bytes", "log_words", "mean_word", "upper", "digits", "marks", "sentence_ends", "odd_marks",
+    "log_bytes", "log_words", "mean_word", "upper", "digits", "marks", "odd_marks",
     "bars", "non_ascii", "distinct_words", "most_common_word", "repeats", "distinct_lines", "words_per_line",
 )
 #: Weight of the pooled covariance in each class's own, and of the identity in the result.
 TO_POOLED, TO_IDENTITY = 0.3, 0.02
 
-_KINDS = np.zeros((256, 6), np.int64)  # upper, digit, other mark, sentence end, bar, non-ASCII
+_KINDS = np.zeros((256, 6), np.int64)  # capital, digit, mark, unusual mark, bar, non-ASCII
 _KINDS[65:91, 0] = 1
 _KINDS[48:58, 1] = 1
 _KINDS[[b for b in range(33, 127) if not chr(b).isalnum()], 2] = 1
-_KINDS[[*b".?,;:"], 3] = 1
+_KINDS[[*b"!#$%&*@^_~=+<>{}[]\\"], 3] = 1
 _KINDS[[*b"|"], 4] = 1
 _KINDS[128:, 5] = 1
 
@@ -44,7 +44,8 @@ def statistics(text: bytes | None) -> list[float]:
     """The text's statistics; an empty or NULL one has zeros but for its constant shares."""
     text = text or b""
     size = max(1, len(text))
-    upper, digits, marks, ends, bars, beyond = (np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KINDS) / size
+    counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256) @ _KINDS
+    upper, digits, marks, odd_marks, bars, beyond = counts / size
     words = text.split()
     n = max(1, len(words))
     lines = [x for x in text.split(b"\n") if x]
@@ -59,8 +60,7 @@ def statistics(text: bytes | None) -> list[float]:
         root(upper),
         root(digits),
         root(marks),
-        root(ends),
-        root(marks - ends - bars),
+        root(odd_marks),
         root(bars),
         root(beyond),
         len(ids) / n,
