@@ -10,21 +10,17 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadlens.llm import decontamination, jaccard_join, mixing, quality, sharding
-from threadlens.llm.ordering import frozen
+from threadlens.llm.ordering import sent_if_small
 from threadlens.tables import work_root
 
-#: Up to so many ids are sent to every task; more are joined by a shuffle.
-SENT_IDS = 1_000_000
 SHARDS = 8
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` but those with an id in ``ids``; rows without an id stay."""
-    ids = frozen(ids.select("doc_id").distinct())
-    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

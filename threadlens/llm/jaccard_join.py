@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .ordering import frozen
+from .ordering import frozen, sent_if_small
 
 #: Counters for the rare-first order, whatever the size of the corpus.
 COUNTERS = 1 << 17
@@ -151,26 +151,19 @@ class _Join:
             )
         )
         self.shared = frozen(self._shared_ngrams())
-        involved = self.shared.select(F.col("id").alias("doc_id")).distinct()
+        involved = sent_if_small(self.shared.select(F.col("id").alias("doc_id")).distinct())
         self.texts = frozen(texts.join(involved, "doc_id", "left_semi"))
 
     def _shared_ngrams(self) -> DataFrame:
-        """Prefix n-grams that several classes have: ``gram``, ``id``, ``n``, ``at``, and the ``first`` such row."""
-        classes = (
-            self.described.where("n > 0 and doc_id is not null")
-            .groupBy("set_key")
-            .agg(F.min(F.struct("doc_id", "n", "prefix")).alias("c"))
+        """Prefix n-grams that several classes have: ``gram``, ``id``, ``n``, ``at`` of each such row."""
+        filled = self.described.where("n > 0 and doc_id is not null")
+        firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"))
+        copies = filled.select("set_key", "doc_id").join(firsts, "set_key").where("doc_id != first").select("doc_id")
+        grams = filled.join(sent_if_small(copies.distinct()), "doc_id", "left_anti").select(
+            F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "gram")
         )
-        grams = classes.select(
-            F.col("c.doc_id").alias("id"), F.col("c.n").alias("n"), F.posexplode("c.prefix").alias("at", "gram")
-        )
-        several = (
-            grams.groupBy("gram")
-            .agg(F.count(F.lit(1)).alias("classes"), F.min(F.struct("at", "id", "n")).alias("first"))
-            .where("classes > 1")
-            .select("gram", "first")
-        )
-        return grams.join(several, "gram")
+        several = grams.groupBy("gram").count().where("count > 1").select("gram")
+        return grams.join(sent_if_small(several), "gram", "left_semi")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The candidate pairs ``(a, b)`` that reach the threshold."""
@@ -201,8 +194,10 @@ class _Join:
         """Verified links that connect every component."""
         first = {name: F.col(f"first.{name}") for name in ("id", "n", "at")}
         own = {name: F.col(name) for name in ("id", "n", "at")}
-        to_first = (
-            self.shared.where((own["id"] != first["id"]) & _may_link(first, own, self.percent))
+        earliest = self.shared.groupBy("gram").agg(F.min(F.struct("at", "id", "n")).alias("first"))
+        to_first = frozen(
+            self.shared.join(earliest, "gram")
+            .where((own["id"] != first["id"]) & _may_link(first, own, self.percent))
             .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b"))
             .distinct()
         )

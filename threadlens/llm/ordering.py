@@ -29,6 +29,20 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+#: Rows of a key column that every task may hold; some ten bytes each.
+SENT_ROWS = 2_000_000
+
+
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """``keys`` for a join that keeps or drops rows of a large table by them.
+
+    Up to ``SENT_ROWS`` keys go to every task, so the large table stays where it is; more
+    are joined by a shuffle. The result is the same.
+    """
+    keys = frozen(keys)
+    return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
+
+
 def with_running_total(df: DataFrame, order: list[Column], name: str, weight: str | None = None) -> DataFrame:
     """``df`` with ``name``: the sum of ``weight`` over all rows before this one in ``order``.
 
