@@ -129,9 +129,12 @@ def test_base_score_laws(spark):
     assert abs(a - b) < 1e-15
 
 
+MODIFIERS = {"booster": {"really": 0.22}, "negation": {"not": 0.0}, "contrast": {"but": 0.0}}
+
+
 def rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "t string")
-    return [r[0] for r in sentiment.with_rules_score(df, "t", LEXICON, "s").select("s").collect()]
+    return [r[0] for r in sentiment.with_rules_score(df, "t", LEXICON, MODIFIERS, "s").select("s").collect()]
 
 
 def test_rules_tier_effects(spark):
@@ -173,3 +176,25 @@ def test_pandas_udf_equals_column_expression(spark):
         assert (a is None and b is None) or abs(a - b) < 1e-12
     spark.udf.register("sentiment_score", udf)
     assert spark.sql("SELECT sentiment_score('good') AS s").first()[0] > 0
+
+
+def test_votes_are_read_exactly(spark):
+    from decimal import Decimal
+
+    texts = [
+        "9007199254740993", "0.99999999999999999999", "-12.7", "1e3", " 7 ", "9223372036854775807",
+        "-9223372036854775808", "9223372036854775808", "1.5e-3", "15e-1", "1e19", "1e18", "0.00000000000000000001e21",
+        "-0.5", ".5", "5.", "00012", "1234567.89e2", "-0.1e1", "922337203685477580.7e1", "abc", "-", "", "1e", ".",
+    ]
+    extreme = {"0e999999999999": 0, "1e-99999999999": 0, "1e99999999999": None}
+    rows = spark.createDataFrame([(t,) for t in [*texts, *extreme, None]], "t string")
+    got = {r["t"]: r["v"] for r in rows.select("t", numbers.whole_number_text(F.col("t")).alias("v")).collect()}
+
+    def expected(text):
+        try:
+            value = int(Decimal(text.strip()))
+        except ArithmeticError:
+            return None
+        return value if -(2**63) <= value < 2**63 else None
+
+    assert got == {t: expected(t) for t in texts} | extreme | {None: None}

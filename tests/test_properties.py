@@ -1,8 +1,7 @@
 """Property tests: each example is a batch of generated rows, checked in one Spark job."""
 
-import math
 import re
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -21,13 +20,10 @@ def python_whole_number(text):
     m = NUMBER.match(text)
     if not m:
         return None
-    try:
-        value = float(Decimal(m.group(1)))
-    except (InvalidOperation, OverflowError):
+    value = Decimal(m.group(1))
+    if value.adjusted() > 20 and value:
         return None
-    if math.isinf(value) or not -(2**63) <= math.trunc(value) < 2**63:
-        return None
-    return math.trunc(value)
+    return int(value) if -(2**63) <= int(value) < 2**63 else None
 
 
 vote_texts = st.one_of(

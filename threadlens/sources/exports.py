@@ -10,8 +10,8 @@ Notes on the delimited reader:
   fields, a backslash reads backslash-escaped quotes. One reader handles one style.
 * ``multi_line`` is off by default so large files stay splittable across tasks; turn it
   on for exports whose quoted fields hold line breaks.
-* Spark reads an empty field as NULL, so an export row with empty text is dropped by
-  the NULL-text filter. Columnar inputs (Parquet, ORC) keep the empty string.
+* A quoted empty field is an empty text and an unquoted one is NULL. By default the
+  reader takes both for NULL, so its NULL marker is set to a character that no export holds.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from threadlens import schemas
 from threadlens.functions.numbers import decimal_text, whole_number_text
 
+# Cannot occur in a text file's fields.
+NO_TEXT = "\0"
+
 
 def read_export(
     spark: SparkSession,
@@ -43,6 +46,7 @@ def read_export(
             .option("escape", escape)
             .option("header", header)
             .option("multiLine", multi_line)
+            .option("nullValue", NO_TEXT)
             .option("mode", "PERMISSIVE")
         )
         return reader.csv(path)
