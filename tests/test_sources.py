@@ -145,3 +145,35 @@ def test_versioned_tables_replace_atomically(spark, scratch):
     tables.write_table(spark.createDataFrame([("b", 2.0), ("c", 3.0)], schemas.LEXICON), loc)
     os.makedirs(os.path.join(loc, "version-0000000009-0123abcd"))  # an uncommitted write
     assert sorted(r["term"] for r in tables.read_table(spark, loc).collect()) == ["b", "c"]
+
+
+def test_only_whole_documents_and_right_types_are_decoded(spark):
+    """Made-up messages: text after the document, and members of the wrong JSON type."""
+    import datetime as dt
+
+    whole = '{"id":"a","text":"t","votes":3,"timestamp":1.5,"datetime":"2025-01-06T10:00:00+02:00","is_update":true}'
+    cases = {
+        whole: ("a", "t", 3, 1.5, dt.datetime(2025, 1, 6, 8), True),
+        '{"id":123,"text":["x"],"votes":"x","timestamp":"NaN","datetime":5,"is_update":1}': (None,) * 6,
+        '{"id":"b","text":true,"votes":12.5}': ("b",) + (None,) * 5,
+        whole + ' {"id":"b"}': None,
+        whole + " junk }": None,
+        whole + "," + whole: None,
+        "": None, "null": None, "[]": None, "{": None,
+    }
+    messages = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(cases)], schemas.TOPIC_MESSAGE)
+    got = {r["value"]: r for r in topics.classify(messages, "question").collect()}
+    for value, fields in cases.items():
+        row = got[value]
+        assert tuple(row[f] for f in schemas.QUESTION_EVENT.fieldNames()) == (fields or (None,) * 6), value
+        assert (row["reason"] == "undecodable") == (fields is None), value
+
+
+def test_polls_with_text_after_the_document_yield_no_rows(spark):
+    """Made-up poll bodies."""
+    listing = '{"kind":"Listing","data":{"children":[{"kind":"t3","data":{"id":"p","title":"t","score":1,"created_utc":1.0}}]}}'
+    thread = f'[{listing},{{"data":{{"children":[{{"kind":"t1","data":{{"id":"c","body":"b","score":2}}}}]}}}}]'
+    posts = spark.createDataFrame([(1, None, listing), (2, None, listing + " x")], schemas.POST_POLL)
+    assert [r["poll_id"] for r in polls.flatten_posts(posts).collect()] == [1]
+    comments = spark.createDataFrame([(1, "p", None, thread), (2, "p", None, thread + "]")], schemas.COMMENT_POLL)
+    assert [r["poll_id"] for r in polls.flatten_comments(comments).collect()] == [1]

@@ -76,6 +76,16 @@ def parse_utc_datetime(text: Column) -> Column:
     return F.try_to_timestamp(iso, F.lit(_PARSE_PATTERN))
 
 
+def iso_instant(text: Column) -> Column:
+    """ISO-8601 text as an instant: with its own zone offset, or as UTC without one.
+
+    A date alone is its first moment. Other text gives NULL.
+    """
+    timed = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    zoned = F.when(timed.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"), timed).otherwise(F.concat(timed, F.lit("Z")))
+    return F.when(timed.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"), zoned.try_cast("timestamp"))
+
+
 def utc_day_number(ts: Column) -> Column:
     """Days since 1970-01-01 of an instant's UTC calendar date (INT)."""
     millis = F.unix_millis(ts)

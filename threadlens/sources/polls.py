@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens import schemas
+from threadlens.functions.strict_json import complete_json
 from threadlens.functions.text import compose_text
 from threadlens.functions.times import epoch_seconds_to_iso
 
@@ -23,7 +24,7 @@ def flatten_posts(polls: DataFrame) -> DataFrame:
     """One question record per listed post: poll_id, position, polled_at, id, text,
     votes, timestamp, datetime. Children without id are kept with id NULL."""
     listing = F.from_json("body", schemas.POST_LISTING, {"mode": "PERMISSIVE"})
-    children = polls.select(
+    children = polls.where(complete_json(F.col("body")).isNotNull()).select(
         "poll_id", "polled_at", F.posexplode(listing["data"]["children"]).alias("position", "c")
     )
     d = F.col("c.data")
@@ -44,7 +45,8 @@ def flatten_comments(polls: DataFrame) -> DataFrame:
     answer_id, text, votes. Comments without id or body and tombstones are skipped."""
     thread = F.from_json("body", schemas.THREAD, {"mode": "PERMISSIVE"})
     comments = F.get(thread, 1)["data"]["children"]
-    rows = polls.select("poll_id", "fetched_at", "post_id", F.explode(comments).alias("c"))
+    whole = polls.where(F.schema_of_variant(complete_json(F.col("body"))).startswith("ARRAY"))
+    rows = whole.select("poll_id", "fetched_at", "post_id", F.explode(comments).alias("c"))
     d = F.col("c.data")
     live = (
         d["id"].isNotNull()

@@ -14,47 +14,38 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens import schemas
+from threadlens.functions.strict_json import complete_json, member
+from threadlens.functions.times import iso_instant
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC"}
+# JSON types that each declared type is read from.
+JSON_KINDS = {
+    T.StringType(): "STRING",
+    T.TimestampType(): "STRING",
+    T.LongType(): "BIGINT",
+    T.DoubleType(): "BIGINT|DECIMAL|DOUBLE|FLOAT",
+    T.BooleanType(): "BOOLEAN",
+}
 
 
-CORRUPT = "_corrupt"
-
-
-def is_json_object(value: Column) -> Column:
-    """True when ``value`` is one complete JSON object (false for arrays, scalars, junk)."""
-    return F.coalesce(
-        F.json_object_keys(value).isNotNull() & value.rlike(r"\}\s*$"), F.lit(False)
-    )
+def _field(document: Column, field: T.StructField) -> Column:
+    kinds = JSON_KINDS[field.dataType]
+    if field.dataType == T.TimestampType():
+        return iso_instant(member(document, field.name, kinds, "string"))
+    return member(document, field.name, kinds, field.dataType.simpleString())
 
 
 def _decode(messages: DataFrame, schema, keep_value: bool = False) -> DataFrame:
-    """One parse per message: the parser flags every value it could not read fully in a
-    corrupt-record column, and only those values are checked again for being an object
-    (a wrong-typed member leaves the rest of the object readable).
-
-    The parse and the object flag are produced together by a one-element generator, so
-    each is evaluated once per message: filters on decoded fields (for example "keep
-    messages with a key") stay above it, where a plain projection would let them be
-    pushed below and re-evaluate the parse and the flag for every field they read.
-    """
-    with_flag = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": CORRUPT}
+    """One parse per message. It runs in a one-element generator, so filters on decoded
+    fields (for example "keep messages with a key") stay above it, where a plain projection
+    would let them be pushed below and parse again for every field they read."""
     keep = [c for c in messages.columns if keep_value or c != "value"]
-    value = F.col("value")
-
-    def with_object_flag(m):
-        clean = m.isNotNull() & m[CORRUPT].isNull() & value.rlike(r"\}\s*$")
-        recovered = m[CORRUPT].isNotNull() & is_json_object(value)
-        return F.struct(m.alias("m"), (clean | recovered).alias("ok"))
-
-    parsed = F.transform(F.array(F.from_json(value, with_flag, options)), with_object_flag)
-    decoded = messages.select(*keep, F.explode(parsed).alias("_d"))
-    ok = F.col("_d.ok")
-    return decoded.select(
+    parsed = messages.select(*keep, F.explode(F.array(complete_json(F.col("value")))).alias("_document"))
+    document = F.col("_document")
+    is_object = F.coalesce(F.schema_of_variant(document).startswith("OBJECT"), F.lit(False))
+    return parsed.select(
         *keep,
-        *[F.when(ok, F.col("_d.m")[f.name]).alias(f.name) for f in schema.fields],
-        ok.alias("_is_object"),
+        *[F.when(is_object, _field(document, f)).alias(f.name) for f in schema.fields],
+        is_object.alias("_is_object"),
     )
 
 
