@@ -16,6 +16,7 @@ from threadlens.plans.speed import Topic, latest_table, run_speed_layer
 from threadlens.sources import polls
 from threadlens.streaming import change_feed, speed_layer
 from threadlens.streaming.speed_layer import ANSWERS, QUESTIONS
+from threadlens.streaming.topics import topic_writer
 
 
 def land_in_chunks(df, order_col, chunks, folder):
@@ -111,23 +112,22 @@ def test_post_change_feed_stream_split_and_restart(spark, sf001, scratch):
 
     def run():
         stream = spark.readStream.schema(schemas.POST_POLL).option("maxFilesPerTrigger", "1").parquet(src)
-        feed = change_feed.stream_post_changes(polls.flatten_posts(stream))
-        q = (
-            feed.writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", os.path.join(scratch, "ck"))
-            .trigger(availableNow=True)
-            .start()
-        )
-        q.awaitTermination()
+        change_feed.follow(polls.flatten_posts(stream), change_feed.POSTS, scratch, topic_writer(out)).awaitTermination()
 
     copy_parts(parts[:2], src)
     run()
     copy_parts(parts[2:], src)
     run()
-    got = as_rows(spark.read.parquet(out))
     want = as_rows(changes.post_change_feed(job.posts()))
-    assert got == want
+    assert as_rows(change_feed.read_files(spark, out)) == want
+
+    # A finished batch that is replayed, and one that crashed before its state was logged, change nothing.
+    last = tables.last_log_batch(spark, os.path.join(scratch, "last_records"))
+    replay = polls.flatten_posts(spark.read.schema(schemas.POST_POLL).parquet(os.path.join(src, parts[-1][1])))
+    change_feed.follow_batch(replay, last, change_feed.POSTS, os.path.join(scratch, "last_records"), topic_writer(out))
+    os.remove(os.path.join(scratch, "last_records", "log", f"batch_id={last}", "_SUCCESS"))
+    change_feed.follow_batch(replay, last, change_feed.POSTS, os.path.join(scratch, "last_records"), topic_writer(out))
+    assert as_rows(change_feed.read_files(spark, out)) == want
 
 
 def test_daily_change_feed_stream_equals_batch(spark, sf001, scratch):
@@ -136,17 +136,27 @@ def test_daily_change_feed_stream_equals_batch(spark, sf001, scratch):
     parts = land_in_chunks(job.post_polls().withColumn("_t", F.unix_micros("polled_at")), "_t", 3, scratch)
     copy_parts(parts, src)
     stream = spark.readStream.schema(schemas.POST_POLL).option("maxFilesPerTrigger", "1").parquet(src)
-    feed = change_feed.stream_post_changes(polls.flatten_posts(stream), daily_reset=True)
     out = os.path.join(scratch, "feed")
-    feed.writeStream.format("parquet").option("path", out).option(
-        "checkpointLocation", os.path.join(scratch, "ck")
-    ).trigger(availableNow=True).start().awaitTermination()
-    assert as_rows(spark.read.parquet(out)) == as_rows(changes.post_change_feed(job.posts(), daily_reset=True))
+    change_feed.follow(
+        polls.flatten_posts(stream), change_feed.POSTS, scratch, topic_writer(out), daily_reset=True
+    ).awaitTermination()
+    got = as_rows(change_feed.read_files(spark, out))
+    assert got == as_rows(changes.post_change_feed(job.posts(), daily_reset=True))
 
 
-def test_large_lexicon_join_path_folds_the_same(spark, sf001):
+def test_scoring_only_the_last_messages_gives_the_same_table(spark, sf001):
     job = Job(spark, sf001)
-    events = job.question_events()
-    inline = speed_layer.latest_of(speed_layer.kept_messages(events, QUESTIONS, job.inline_lexicon), QUESTIONS)
-    joined = speed_layer.latest_of(speed_layer.kept_messages(events, QUESTIONS, job.lexicon_table()), QUESTIONS)
-    assert as_rows(joined) == as_rows(inline)
+    all_scored = speed_layer.kept_messages(job.question_events(), QUESTIONS, job.lexicon)
+    assert as_rows(job.latest_questions()) == as_rows(speed_layer.latest_of(all_scored, QUESTIONS))
+
+
+def test_a_half_written_batch_is_not_read_and_not_doubled(spark, scratch):
+    """A crash between writing a batch's files and committing them."""
+    table, schema = os.path.join(scratch, "table"), "id string"
+    rows = spark.createDataFrame([("a",), ("b",)], schema)
+    tables.append_batch(rows, table, 0)
+    tables.append_batch(rows, table, 1)
+    os.remove(os.path.join(table, "log", "batch_id=1", "_SUCCESS"))
+    assert tables.read_log(spark, table, rows.schema).count() == 2
+    tables.append_batch(rows, table, 1)
+    assert tables.read_log(spark, table, rows.schema).count() == 4

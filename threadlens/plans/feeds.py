@@ -16,7 +16,7 @@ from threadlens.operators import changes
 from threadlens.plans.job import Job
 from threadlens.sources import polls
 from threadlens.streaming import change_feed
-from threadlens.streaming.topics import read_files_stream, write_topic
+from threadlens.streaming.topics import read_files_stream, topic_writer
 
 QUESTION_MESSAGE_FIELDS = ("id", "text", "votes", "timestamp", "datetime", "is_update")
 ANSWER_MESSAGE_FIELDS = ("answer_id", "q_id", "text", "votes", "is_update")
@@ -90,30 +90,22 @@ def stream_changes(
     for kind in kinds:
         if kind == "question":
             source = read_files_stream(spark, post_polls, schemas.POST_POLL, "parquet", options)
-            feed = change_feed.stream_post_changes(polls.flatten_posts(source))
-            fields = QUESTION_MESSAGE_FIELDS
+            records, feed, fields = polls.flatten_posts(source), change_feed.POSTS, QUESTION_MESSAGE_FIELDS
         else:
             source = read_files_stream(spark, comment_polls, schemas.COMMENT_POLL, "parquet", options)
-            feed = change_feed.stream_comment_changes(polls.flatten_comments(source))
-            fields = ANSWER_MESSAGE_FIELDS
-        checkpoint = f"{output}/checkpoints/{kind}_changes"
+            records, feed, fields = polls.flatten_comments(source), change_feed.COMMENTS, ANSWER_MESSAGE_FIELDS
         target = (topics or {}).get(kind, f"{output}/{kind}_changes")
+        write = topic_writer(target, topic_format)
         if as_messages:
-            started.append(
-                write_topic(encode(feed, fields), target, checkpoint, topic_format, trigger=trigger)
-            )
-            continue
-        started.append(
-            feed.writeStream.format("parquet")
-            .option("path", target)
-            .option("checkpointLocation", checkpoint)
-            .outputMode("append")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+            write = _as_messages(write, fields)
+        started.append(change_feed.follow(records, feed, f"{output}/state/{kind}", write, trigger))
     return started
 
 
+def _as_messages(write, fields):
+    return lambda records, batch_id: write(encode(records, fields), batch_id)
+
+
 def _stream_feed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     job = Job(spark, folder)
     out = f"{job.output}/collector_records"
@@ -122,7 +114,7 @@ def _stream_feed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
         kinds=(kind,), as_messages=False,
     ):
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/{kind}_changes")
+    return change_feed.read_files(spark, f"{out}/{kind}_changes")
 
 
 def post_change_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +134,7 @@ def poll_changes_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{job.output}/collector"
     for q in stream_changes(spark, job.input_path("post_polls"), job.input_path("comment_polls"), out):
         q.awaitTermination()
-    return spark.read.parquet(f"{out}/question_changes")
+    return change_feed.read_files(spark, f"{out}/question_changes")
 
 
 

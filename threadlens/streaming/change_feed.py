@@ -1,10 +1,9 @@
 """Change feeds computed incrementally over a stream of polls.
 
-State per key is the last emitted (votes, text) and, for the daily variant, the UTC day
-it was emitted on. ``applyInPandasWithState`` keeps that state in the state store across
-micro-batches and restarts; each call sees one key's new records of one micro-batch,
-sorts them by the visiting order and compares each with the remembered values. The
-work per call is bounded by one key's records in one micro-batch.
+Each micro-batch is compared with the last record of its keys, which a batch log keeps, by
+the same ``lag`` comparison as the batch feed. Changed records are written under the
+micro-batch's id before its last records are logged, so a batch that is replayed after a
+crash writes the same records again in the same place, and one that was finished is skipped.
 
 Polls must arrive in visiting order (a later micro-batch never holds an earlier poll),
 which is how the collector lands them.
@@ -12,119 +11,109 @@ which is how the collector lands them.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from threadlens.functions.times import utc_day_number
+from threadlens import schemas, tables
+from threadlens.operators.changes import change_feed
+from threadlens.operators.latest import latest_per_key
 
-STATE = T.StructType(
-    [
-        T.StructField("votes", T.LongType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("day", T.IntegerType()),
-    ]
-)
+COMPARED = ("votes", "text")
+# Fold the log of last records into a snapshot after this many micro-batches.
+COMPACT_EVERY = 100
 
 
-def _detector(order: Sequence[str], out_cols: Sequence[str], daily_reset: bool):
-    """The per-key state function. Everything it calls is defined inside it, so it is
-    shipped to the Python workers by value and needs no installed package there."""
-    order, out_cols = list(order), list(out_cols)
-
-    def missing(v) -> bool:
-        return v is None or (isinstance(v, float) and math.isnan(v))
-
-    def plain(v):
-        if missing(v):
-            return None
-        return v.item() if hasattr(v, "item") else v
-
-    def same(a, b) -> bool:
-        if missing(a) or missing(b):
-            return missing(a) and missing(b)
-        return a == b
-
-    def detect(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(frames), ignore_index=True).sort_values(order, kind="stable")
-        last = state.get if state.exists else None
-        votes, text, day = (last[0], last[1], last[2]) if last is not None else (None, None, None)
-        known = last is not None
-        emitted = []
-        for rec in rows.itertuples(index=False):
-            rec_day = int(rec.utc_day)
-            if daily_reset and known and day != rec_day:
-                known = False
-            v, t = plain(rec.votes), plain(rec.text)
-            if not known or not (same(v, votes) and same(t, text)):
-                out = {c: plain(getattr(rec, c)) for c in out_cols if c != "is_update"}
-                out["is_update"] = known
-                emitted.append(out)
-                votes, text, known = v, t, True
-            day = rec_day
-        if known:
-            state.update((votes, text, day))
-        yield pd.DataFrame(emitted, columns=out_cols)
-
-    return detect
-
-
-def stream_change_feed(
-    records: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    time_col: str,
-    out_schema: T.StructType,
-    daily_reset: bool = False,
-) -> DataFrame:
-    """A streaming DataFrame of emitted change records (``out_schema`` columns)."""
-    dated = records.withColumn("utc_day", utc_day_number(F.col(time_col)))
-    detect = _detector(order, out_schema.fieldNames(), daily_reset)
-    return dated.groupBy(*keys).applyInPandasWithState(
-        detect, out_schema, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+@dataclass(frozen=True)
+class Feed:
+    """What distinguishes the feeds of posts and of comments."""
+
+    keys: tuple[str, ...]
+    order: tuple[str, ...]  # visiting order of a key's records; the first is their time
+    columns: tuple[str, ...]  # of a change record, besides is_update
+    state: T.StructType  # what is kept of a key's last record
 
 
-POST_FEED = T.StructType(
-    [
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("votes", T.LongType()),
-        T.StructField("timestamp", T.DoubleType()),
-        T.StructField("datetime", T.StringType()),
-        T.StructField("is_update", T.BooleanType()),
-    ]
+POSTS = Feed(
+    ("id",),
+    ("polled_at", "poll_id", "position"),
+    ("poll_id", "id", "text", "votes", "timestamp", "datetime"),
+    schemas.struct(
+        ("id", schemas.S), ("polled_at", schemas.TS), ("poll_id", schemas.L), ("position", schemas.I),
+        ("votes", schemas.L), ("text", schemas.S),
+    ),
 )
-COMMENT_FEED = T.StructType(
-    [
-        T.StructField("poll_id", T.LongType()),
-        T.StructField("q_id", T.StringType()),
-        T.StructField("answer_id", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("votes", T.LongType()),
-        T.StructField("is_update", T.BooleanType()),
-    ]
+COMMENTS = Feed(
+    ("q_id", "answer_id"),
+    ("fetched_at", "poll_id"),
+    ("poll_id", "q_id", "answer_id", "text", "votes"),
+    schemas.struct(
+        ("q_id", schemas.S), ("answer_id", schemas.S), ("fetched_at", schemas.TS), ("poll_id", schemas.L),
+        ("votes", schemas.L), ("text", schemas.S),
+    ),
 )
 
 
-def stream_post_changes(posts: DataFrame, daily_reset: bool = False) -> DataFrame:
-    return stream_change_feed(
-        posts.where(F.col("id").isNotNull()),
-        ["id"],
-        ["polled_at", "poll_id", "position"],
-        "polled_at",
-        POST_FEED,
-        daily_reset,
-    )
+def _last(records: DataFrame, feed: Feed) -> DataFrame:
+    names = feed.state.fieldNames()
+    rest = [c for c in names if c not in feed.keys]
+    return latest_per_key(records, list(feed.keys), list(feed.order), rest).select(*names)
+
+
+def follow_batch(
+    batch: DataFrame,
+    batch_id: int,
+    feed: Feed,
+    state: str,
+    write: Callable[[DataFrame, int], None],
+    daily_reset: bool = False,
+) -> None:
+    """Write the change records of one micro-batch and remember its last record per key."""
+    spark = batch.sparkSession
+    if tables.batch_committed(spark, state, batch_id) or batch.isEmpty():
+        return
+    records = batch.where(F.col(feed.keys[0]).isNotNull()).persist()
+    try:
+        before = _last(tables.read_log(spark, state, feed.state), feed)
+        before = before.join(records.select(*feed.keys).distinct(), list(feed.keys), "left_semi")
+        both = records.withColumn("_before", F.lit(False)).unionByName(
+            before.withColumn("_before", F.lit(True)), allowMissingColumns=True
+        )
+        found = change_feed(both, feed.keys, feed.order, COMPARED, feed.order[0], daily_reset)
+        write(found.where(~F.col("_before")).select(*feed.columns, "is_update"), batch_id)
+        tables.append_batch(_last(records, feed), state, batch_id)
+    finally:
+        records.unpersist()
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        tables.write_snapshot(_last(tables.read_log(spark, state, feed.state), feed), state, batch_id)
+
+
+def read_files(spark: SparkSession, location: str) -> DataFrame:
+    """All records written in a folder per micro-batch."""
+    return spark.read.parquet(location).drop("batch_id")
+
+
+def follow(
+    records: DataFrame,
+    feed: Feed,
+    output: str,
+    write: Callable[[DataFrame, int], None],
+    trigger: dict | None = None,
+    daily_reset: bool = False,
+):
+    """Start the streaming query; its state and checkpoint live under ``output``.
+
+    ``trigger`` defaults to processing what has landed and stopping."""
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        follow_batch(batch, batch_id, feed, f"{output}/last_records", write, daily_reset)
 
-def stream_comment_changes(comments: DataFrame, daily_reset: bool = False) -> DataFrame:
-    return stream_change_feed(
-        comments, ["q_id", "answer_id"], ["fetched_at", "poll_id", "q_id"], "fetched_at", COMMENT_FEED, daily_reset
+    return (
+        records.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{output}/checkpoint")
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )

@@ -8,6 +8,7 @@ tests. Either way a topic reads as ``(partition, offset, arrived_at, value)``.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,19 +59,19 @@ def read_files_stream(
     return spark.readStream.schema(schema).format(fmt).options(**opts).load(path)
 
 
-def write_topic(
-    messages: DataFrame,
-    location: str,
-    checkpoint: str,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-    trigger: dict | None = None,
-):
-    """Start a streaming query that writes ``value`` messages to a topic."""
-    writer = messages.select("value").writeStream.option("checkpointLocation", checkpoint)
-    if fmt == "kafka":
-        writer = writer.format("kafka").option("topic", location)
-    else:
-        writer = writer.format(fmt).option("path", location)
-    writer = writer.options(**(options or {})).trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+def topic_writer(
+    location: str, fmt: str = "parquet", options: dict[str, str] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch of a stream to a topic, as ``foreachBatch`` hands it over.
+
+    Landed files go to a folder per micro-batch, so a replay replaces them. A broker gets
+    a replayed batch's messages again; readers tell them by their payload."""
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        if fmt == "kafka":
+            messages.write.format("kafka").option("topic", location).options(**(options or {})).save()
+        else:
+            writer = messages.write.mode("overwrite").format(fmt).options(**(options or {}))
+            writer.save(f"{location}/batch_id={batch_id}")
+
+    return write

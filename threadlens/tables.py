@@ -28,7 +28,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Layout of the job folders; a new layout gets a new folder, so state written by an
@@ -54,11 +53,26 @@ def work_root(spark: SparkSession) -> str:
 
 
 def job_root(spark: SparkSession, inputs: str) -> str:
-    """Folder of the tables a job derives from the input folder ``inputs``."""
-    tag = hashlib.sha1(os.path.abspath(inputs).encode()).hexdigest()[:12]
+    """Folder of the tables a job derives from the input folder ``inputs``.
+
+    The path is taken as its file system qualifies it, so a job finds its state again
+    whatever folder it is started from."""
+    fs, jpath = _fs(spark, inputs)
+    tag = hashlib.sha1(fs.makeQualified(jpath).toString().encode()).hexdigest()[:12]
     return f"{work_root(spark)}/threadlens/{LAYOUT}/{tag}"
 
 
+def content_tag(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when files at ``paths`` are added, replaced or rewritten."""
+    found = []
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        for status in fs.globStatus(jpath) or []:
+            inside = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+            found += [f"{x.getPath().getName()} {x.getLen()} {x.getModificationTime()}" for x in inside]
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -142,6 +156,17 @@ def replace_table(df: DataFrame, location: str, cluster_by: str | None = None) -
     return read_table(df.sparkSession, location)
 
 
+def upsert_table(df: DataFrame, location: str, key: str) -> DataFrame:
+    """Write ``df`` into a keyed table: its rows replace those with their keys, others stay.
+
+    Where the session has a table format with ``MERGE``, that does the same in place."""
+    spark = df.sparkSession
+    if current_version(spark, location) is not None:
+        before = read_table(spark, location)
+        df = df.unionByName(before.join(df.select(key), key, "left_anti").select(*df.columns))
+    return replace_table(df, location, cluster_by=key)
+
+
 # ---------------------------------------------------------------- batch logs
 
 
@@ -157,7 +182,8 @@ def append_batch(df: DataFrame, location: str, batch_id: int) -> bool:
     spark = df.sparkSession
     if batch_committed(spark, location, batch_id):
         return False
-    df.write.mode("append").parquet(f"{location}/log/batch_id={batch_id}")
+    # A crashed attempt may have left files there; this batch's own folder is written anew.
+    df.write.mode("overwrite").parquet(f"{location}/log/batch_id={batch_id}")
     return True
 
 
@@ -199,10 +225,9 @@ def read_log(spark: SparkSession, location: str, schema: T.StructType) -> DataFr
         after = snap[1]
     elif _committed(spark, f"{location}/base"):
         parts.append(spark.read.schema(schema).parquet(f"{location}/base"))
-    if exists(spark, f"{location}/log"):
-        with_batch = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-        log = spark.read.schema(with_batch).parquet(f"{location}/log")
-        parts.append(log.where(F.col("batch_id") > after).select(*schema.fieldNames()))
+    committed = [f"{location}/log/batch_id={i}" for i in log_batches(spark, location) if i > after]
+    if committed:
+        parts.append(spark.read.schema(schema).parquet(*committed))
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]
@@ -211,11 +236,14 @@ def read_log(spark: SparkSession, location: str, schema: T.StructType) -> DataFr
     return out
 
 
+def log_batches(spark: SparkSession, location: str) -> list[int]:
+    """Ids of the committed batches in the log, in order.
+
+    One listing finds them all, whatever their number."""
+    fs, jpath = _fs(spark, f"{location}/log/batch_id=*/{_SUCCESS}")
+    found = [status.getPath().getParent().getName() for status in fs.globStatus(jpath) or []]
+    return sorted(int(name.split("=", 1)[1]) for name in found)
+
+
 def last_log_batch(spark: SparkSession, location: str) -> int | None:
-    ids = [
-        int(name.split("=", 1)[1])
-        for name in _children(spark, f"{location}/log")
-        if name.startswith("batch_id=")
-    ]
-    ids = [i for i in ids if batch_committed(spark, location, i)]
-    return max(ids) if ids else None
+    return max(log_batches(spark, location), default=None)
