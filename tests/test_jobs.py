@@ -11,6 +11,7 @@ from threadlens import schemas, tables
 from threadlens.operators import changes, correlation
 from threadlens.plans import batch, feeds
 from threadlens.plans.job import Job
+from threadlens.streaming.change_feed import read_files
 
 
 def as_rows(df):
@@ -61,8 +62,8 @@ def test_collector_state_carries_across_runs(spark, sf001, scratch):
     def decoded(df, schema):
         return as_rows(df.select(F.from_json("value", schema).alias("m")).select("m.*"))
 
-    assert decoded(spark.read.parquet(os.path.join(out, "question_changes")), q_schema) == decoded(want_q, q_schema)
-    assert decoded(spark.read.parquet(os.path.join(out, "answer_changes")), a_schema) == decoded(want_a, a_schema)
+    assert decoded(read_files(spark, os.path.join(out, "question_changes")), q_schema) == decoded(want_q, q_schema)
+    assert decoded(read_files(spark, os.path.join(out, "answer_changes")), a_schema) == decoded(want_a, a_schema)
 
 
 def test_sample_size_within_bound(spark, data_dir):
@@ -111,33 +112,53 @@ def test_trending_rounds_equal_a_literal_loop_over_the_topic(spark, sf001):
         for r in kept.select("arrived_at", "partition", "offset", "id", "votes").collect()
     )
     batches = sorted({int(r[0].timestamp() // 300) for r in events.select("arrived_at").collect()})
-    listing = [(r["id"], r["votes"]) for r in job.trending().orderBy("rank").collect()]
+    stored = {r["id"]: r["votes"] for r in job.trending().collect()}
     state, i = {}, 0
     for b in batches:
         while i < len(msgs) and int(msgs[i][0].timestamp() // 300) <= b:
             state[msgs[i][3]] = msgs[i][4]
             i += 1
-        pool = listing + list(state.items())
+        pool = [(k, v, False) for k, v in stored.items()] + [(k, v, True) for k, v in state.items()]
         pool.sort(key=lambda p: (p[1] is None, -(p[1] or 0), p[0]))
-        listing = pool[:5]
+        for key, _, latest in pool[:5]:
+            if latest:
+                stored[key] = state[key]
+    listing = sorted(stored.items(), key=lambda p: (p[1] is None, -(p[1] or 0), p[0]))
     got = [(r["id"], r["votes"]) for r in refresh.trending_refresh_rounds(spark, sf001).orderBy("rank").collect()]
     assert got == listing
 
 
-def test_point_reads_of_written_serving_tables(spark, sf001, scratch):
+def test_point_reads_use_the_stored_serving_tables(spark, sf001):
     from threadlens.plans import refresh
 
-    out = os.path.join(scratch, "out")
-    rows = refresh.refresh(spark, sf001, out)
-    job = Job(spark, sf001)
-    hot = job.most_answered_question()
-    got = refresh.read_question(spark, out, hot)
+    rows = refresh.refresh_serving(spark, sf001)
+    current = Job(spark, sf001).answers_current().groupBy("q_id").count()
+    hot = current.orderBy(F.desc("count"), "q_id").first()["q_id"]
+    got = refresh.question_lookup(spark, sf001)
     plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
     assert "PushedFilters: [IsNotNull(id), EqualTo(id," in plan
     assert as_rows(got) == as_rows(rows.where(F.col("id") == hot))
-    answers = refresh.read_question_answers(spark, out, hot)
-    assert answers.count() == job.answers_current().where(F.col("q_id") == hot).count() > 0
-    assert refresh.read_question(spark, out, "no-such-id").count() == 0
+    answers = refresh.question_answers(spark, sf001)
+    assert answers.count() == current.where(F.col("q_id") == hot).first()["count"] > 0
+    assert refresh.question_lookup(spark, sf001, "no-such-id").count() == 0
+
+
+def test_refresh_reads_no_export_after_a_batch_run(spark, sf001, scratch):
+    """A refresh takes history from the batch run's tables; a later batch run keeps what it added."""
+    from threadlens.plans import refresh
+
+    out = os.path.join(scratch, "out")
+    batch.run_batch_layer(spark, sf001, out)
+    job = Job(spark, sf001, out).use_stored_history()
+    assert not any("_raw.parquet" in f for f in job.merged_stats().inputFiles() + job.questions_current().inputFiles())
+    refreshed = as_rows(refresh.refresh(spark, sf001, out))
+    ids = {r[0] for r in refreshed}
+    served = batch.run_batch_layer(spark, sf001, out)
+    stored = tables.read_table(spark, f"{out}/questions_serving")
+    assert {r["id"] for r in stored.select("id").collect()} == ids
+    assert served.count() < len(ids)
+    assert as_rows(refresh.refresh(spark, sf001, out)) == refreshed
 
 
 def test_speed_layer_counts_dropped_messages(spark, sf001, scratch):
@@ -180,11 +201,8 @@ def test_batch_layer_reads_delimited_exports(spark, sf001, scratch):
         (part,) = glob.glob(os.path.join(tmp, "part-*.csv"))
         shutil.copy(part, os.path.join(folder, f"{name}.csv"))
     csv_job = PlainJob(spark, folder, os.path.join(scratch, "out"), "csv", {"multi_line": True})
-    # Delimited files cannot tell an empty field from a missing one: empty text is dropped.
-    want_q = parquet_job.questions().where(F.col("text") != "")
-    want_a = parquet_job.answers().where(F.col("text") != "")
-    assert as_rows(csv_job.questions()) == as_rows(want_q)
-    assert as_rows(csv_job.answers()) == as_rows(want_a)
+    assert as_rows(csv_job.questions()) == as_rows(parquet_job.questions())
+    assert as_rows(csv_job.answers()) == as_rows(parquet_job.answers())
 
 
 def test_refresh_reads_a_running_speed_layers_tables(spark, sf001, scratch):

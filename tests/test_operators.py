@@ -3,7 +3,6 @@
 from pyspark.sql import functions as F
 
 from threadlens.operators import changes, correlation, layers, latest, ranking, serving, stats
-from threadlens.operators.sentiment import score_texts
 
 
 def rows(df, order=None):
@@ -104,14 +103,15 @@ def test_trending_rounds_equal_iterated_refreshes(spark):
     latest_by_batch = {}
     for i, b, v in events:
         latest_by_batch[(i, b)] = v
-    state, listing = {}, list(prev)
+    state, stored = {}, dict(prev)
     for b in batches:
         for (i, bb), v in latest_by_batch.items():
             if bb == b:
                 state[i] = v
-        pool = listing + list(state.items())
+        pool = [(i, v, False) for i, v in stored.items()] + [(i, v, True) for i, v in state.items()]
         pool.sort(key=lambda p: (p[1] is None, -(p[1] or 0), p[0]))
-        listing = pool[:5]
+        stored |= {i: state[i] for i, _, latest in pool[:5] if latest}
+    listing = sorted(stored.items(), key=lambda p: (p[1] is None, -(p[1] or 0), p[0]))
     versions = spark.createDataFrame([(i, b, v) for (i, b), v in latest_by_batch.items()], "id string, batch bigint, votes bigint")
     got = rows(
         ranking.trending_after_rounds(
@@ -193,18 +193,6 @@ def test_two_decimals_never_negative_zero(spark):
     assert [r[0] for r in df.select(serving.two_decimals(F.col("x"))).collect()] == ["0.00", "-0.38", "0.00", "N/A"]
 
 
-def test_join_scoring_equals_inline_scoring(spark):
-    lexicon = spark.createDataFrame([("good", 0.6), ("bad", -2.8)], "term string, valence double")
-    texts = spark.createDataFrame(
-        [("good good bad",), ("nothing",), ("",), (None,), ("Good",), ("Good",), ("good good bad",)], "text string"
-    )
-    inline = rows(score_texts(texts, lexicon), ["text"])
-    joined = rows(score_texts(texts, lexicon, max_inline_terms=0), ["text"])
-    assert len(inline) == len(joined) == 7
-    for (t1, a), (t2, b) in zip(inline, joined):
-        assert t1 == t2 and ((a is None and b is None) or abs(a - b) < 1e-12)
-
-
 def test_change_feed_does_not_depend_on_chunk_width(spark, sf001):
     from threadlens.plans.job import Job
 

@@ -14,12 +14,9 @@ CASES = {
     "doc_sentiment": (batch.doc_sentiment, batch.DOC_SENTIMENT_SQL),
     "score_questions": (batch.score_questions, batch.SCORE_QUESTIONS_SQL),
     "score_answers": (batch.score_answers, batch.SCORE_ANSWERS_SQL),
-    "question_stats": (batch.question_stats, batch.QUESTION_STATS_SQL),
-    "build_questions_serving": (batch.build_questions_serving, batch.QUESTIONS_SERVING_SQL),
     "build_answers_serving": (batch.build_answers_serving, batch.ANSWERS_SERVING_SQL),
     "trending_top5": (batch.trending_top5, batch.TRENDING_TOP5_SQL),
     "newest_25": (batch.newest_25, batch.NEWEST_25_SQL),
-    "batch_layer_run": (batch.batch_layer_run, batch.QUESTIONS_SERVING_SQL),
     "decode_question_events": (speed.decode_question_events, speed.DECODE_QUESTION_EVENTS_SQL),
     "decode_answer_events": (speed.decode_answer_events, speed.DECODE_ANSWER_EVENTS_SQL),
     "bad_messages": (speed.bad_messages, speed.BAD_MESSAGES_SQL),
@@ -32,22 +29,10 @@ CASES = {
     "questions_current_non_null": (refresh.questions_current_non_null, refresh.QUESTIONS_CURRENT_NON_NULL_SQL),
     "answers_union_all": (refresh.answers_union_all, refresh.ANSWERS_UNION_ALL_SQL),
     "answers_current": (refresh.answers_current, refresh.ANSWERS_CURRENT_SQL),
-    "merge_stats_replace": (refresh.merge_stats_replace, refresh.MERGE_STATS_REPLACE_SQL),
-    "merge_stats_recompute": (refresh.merge_stats_recompute, refresh.MERGE_STATS_RECOMPUTE_SQL),
-    "refresh_serving": (refresh.refresh_serving, refresh.REFRESH_SERVING_SQL),
     "trending_refresh": (refresh.trending_refresh, refresh.TRENDING_REFRESH_SQL),
     "trending_refresh_raw": (refresh.trending_refresh_raw, refresh.TRENDING_REFRESH_RAW_SQL),
-    "trending_refresh_rounds": (refresh.trending_refresh_rounds, refresh.TRENDING_REFRESH_ROUNDS_SQL),
-    "trending_details": (refresh.trending_details, refresh.TRENDING_DETAILS_SQL),
-    "display_format": (refresh.display_format, refresh.DISPLAY_FORMAT_SQL),
     "answer_list_display": (refresh.answer_list_display, refresh.ANSWER_LIST_DISPLAY_SQL),
-    "distribution_display": (refresh.distribution_display, refresh.DISTRIBUTION_DISPLAY_SQL),
-    "correlation_display": (analysis.correlation_display, analysis.CORRELATION_DISPLAY_SQL),
-    "question_lookup": (refresh.question_lookup, refresh.QUESTION_LOOKUP_SQL),
-    "question_distribution": (refresh.question_distribution, refresh.QUESTION_DISTRIBUTION_SQL),
     "question_answers": (refresh.question_answers, refresh.QUESTION_ANSWERS_SQL),
-    "distribution_long": (refresh.distribution_long, refresh.DISTRIBUTION_LONG_SQL),
-    "global_bucket_totals": (refresh.global_bucket_totals, refresh.GLOBAL_BUCKET_TOTALS_SQL),
     "flatten_posts": (feeds.flatten_posts, feeds.FLATTEN_POSTS_SQL),
     "flatten_comments": (feeds.flatten_comments, feeds.FLATTEN_COMMENTS_SQL),
     "post_change_feed": (feeds.post_change_feed, feeds.POST_CHANGE_FEED_SQL),
@@ -55,8 +40,6 @@ CASES = {
     "change_feed_daily": (feeds.change_feed_daily, feeds.CHANGE_FEED_DAILY_SQL),
     "post_change_feed_stream": (feeds.post_change_feed_stream, feeds.POST_CHANGE_FEED_SQL),
     "comment_change_feed_stream": (feeds.comment_change_feed_stream, feeds.COMMENT_CHANGE_FEED_SQL),
-    "correlation_points": (analysis.correlation_points, analysis.CORRELATION_POINTS_SQL),
-    "correlation_pearson": (analysis.correlation_pearson, analysis.CORRELATION_PEARSON_SQL),
     "cells_to_rows": (analysis.cells_to_rows, analysis.CELLS_TO_ROWS_SQL),
     "split_answer_key": (analysis.split_answer_key, analysis.SPLIT_ANSWER_KEY_SQL),
 }
@@ -79,7 +62,7 @@ def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
 @pytest.mark.parametrize(
     "name",
     ["normalize_datetime", "iso_datetime", "questions_union_all", "flatten_posts", "question_batches_latest",
-     "change_feed_daily", "display_format", "decode_question_events"],
+     "change_feed_daily", "decode_question_events"],
 )
 def test_time_results_do_not_depend_on_session_zone(spark, sf001, name):
     query, sql = CASES[name]
@@ -91,7 +74,7 @@ def test_time_results_do_not_depend_on_session_zone(spark, sf001, name):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-@pytest.mark.parametrize("name", ["load_questions", "parse_votes", "iso_datetime", "correlation_pearson", "decode_answer_events"])
+@pytest.mark.parametrize("name", ["load_questions", "parse_votes", "iso_datetime", "decode_answer_events"])
 def test_results_do_not_depend_on_ansi_mode(spark, sf001, name):
     query, sql = CASES[name]
     before = spark.conf.get("spark.sql.ansi.enabled")

@@ -7,16 +7,16 @@ to ``s`` and normalised to ``s / sqrt(s*s + 15)``, which lies in (-1, 1) and is
 
 Rules tier: the same sum, with the method's published heuristics applied per token first:
 degree boosters among the three preceding tokens, negation within three tokens, capital
-emphasis in mixed-case text, the contrastive 'but', and '!'/'?' emphasis.
+emphasis in mixed-case text, contrast words, and '!'/'?' emphasis.
 
-Both tiers take the lexicon as a small Python mapping and inline it as a map literal, so
-each row is scored inside the JVM without a shuffle. Callers check the lexicon's size
-before inlining it (see ``threadlens.operators.sentiment``).
+Both tiers take the lexicon as a Python mapping and inline it as a constant, so each row is
+scored inside the JVM without a shuffle, in the same way for a lexicon of any size.
 """
 
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -24,49 +24,35 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import letter_tokens
 
+# Words that share one small map of a word table.
+WORDS_PER_SLOT = 4
+
 # Normalisation constant of the compound score.
 ALPHA = 15.0
 
 # Rules-tier constants from the published method.
-BOOSTER_STEP = 0.293  # added or removed by a degree word before a lexicon term
 CAPS_STEP = 0.733  # added by ALL-CAPS emphasis when the text is mixed case
 NEGATION_FACTOR = -0.74  # multiplies a term preceded by a negation within three tokens
 DISTANCE_DAMPING = (1.0, 0.95, 0.9)  # booster weight at distance 1, 2 and 3
-BUT_BEFORE = 0.5  # weight of terms before the first 'but'
+BUT_BEFORE = 0.5  # weight of terms before the first contrast word
 BUT_AFTER = 1.5  # weight of terms after it
 EXCLAMATION_STEP = 0.292  # per '!', at most four counted
 EXCLAMATION_MAX = 4
 QUESTION_STEP = 0.18  # per '?' when there are two or three
 QUESTION_MANY = 0.96  # when there are more than three
 
-# Degree words that strengthen the following term.
-BOOSTERS_UP = (
-    "absolutely", "amazingly", "awfully", "completely", "considerably", "decidedly",
-    "deeply", "enormously", "entirely", "especially", "exceptionally", "extremely",
-    "fabulously", "greatly", "highly", "hugely", "incredibly", "intensely", "majorly",
-    "more", "most", "particularly", "purely", "quite", "really", "remarkably", "so",
-    "substantially", "thoroughly", "totally", "tremendously", "unbelievably", "unusually",
-    "utterly", "very",
-)
-# Degree words that weaken the following term.
-BOOSTERS_DOWN = (
-    "almost", "barely", "hardly", "less", "little", "marginally", "occasionally",
-    "partly", "scarcely", "slightly", "somewhat",
-)
-# Negation words; contractions are matched with the apostrophe removed ("don't" -> "dont").
-NEGATIONS = (
-    "aint", "arent", "cannot", "cant", "couldnt", "didnt", "doesnt", "dont", "hadnt",
-    "hasnt", "havent", "isnt", "mustnt", "neednt", "neither", "never", "no", "nobody",
-    "none", "nor", "nothing", "nowhere", "not", "shouldnt", "wasnt", "werent", "without",
-    "wont", "wouldnt",
-)
-
-
-def _map_literal(pairs: Mapping[str, float]) -> Column:
-    """A MAP<STRING, DOUBLE> constant. It is written as one JSON literal, which the
-    optimizer folds into a map value once, instead of one literal per entry."""
-    text = json.dumps({str(k): float(v) for k, v in sorted(pairs.items())})
-    return F.from_json(F.lit(text), "map<string,double>")
+
+def _word_table(pairs: Mapping[str, float]) -> Column:
+    """A constant that maps words to numbers: an array of small maps, chosen by checksum.
+
+    Spark searches a map entry by entry. With a few words per map, a lookup takes the same
+    time for a lexicon of any size. The constant is one JSON literal, which the optimizer
+    folds once.
+    """
+    slots: list[dict[str, float]] = [{} for _ in range(max(1, len(pairs) // WORDS_PER_SLOT))]
+    for word, value in sorted(pairs.items()):
+        slots[zlib.crc32(word.encode()) % len(slots)][word] = float(value)
+    return F.from_json(F.lit(json.dumps(slots)), "array<map<string,double>>")
 
 
 def compound(s: Column) -> Column:
@@ -78,8 +64,14 @@ def compound(s: Column) -> Column:
     return s / F.sqrt(s * s + F.lit(ALPHA))
 
 
+def _find(table: Column, word: Column) -> Column:
+    """The word's number, or NULL."""
+    slot = F.pmod(F.crc32(word.cast("binary")), F.size(table)).cast("int")
+    return F.try_element_at(F.get(table, slot), word)
+
+
 def _lookup(table: Column, word: Column) -> Column:
-    return F.coalesce(F.try_element_at(table, word), F.lit(0.0))
+    return F.coalesce(_find(table, word), F.lit(0.0))
 
 
 def base_score(text: Column, lexicon: Mapping[str, float]) -> Column:
@@ -88,7 +80,7 @@ def base_score(text: Column, lexicon: Mapping[str, float]) -> Column:
     One pass over the tokens: the valence sum is normalised in ``aggregate``'s finish
     step, so the tokenisation is evaluated once per row.
     """
-    table = _map_literal(lexicon)
+    table = _word_table(lexicon)
     return F.aggregate(
         letter_tokens(text),
         F.lit(0.0),
@@ -101,23 +93,30 @@ def _is_caps(tok: Column) -> Column:
     return (F.length(tok) > 1) & (tok == F.upper(tok))
 
 
-def with_rules_score(df: DataFrame, text_col: str, lexicon: Mapping[str, float], out_col: str) -> DataFrame:
+def with_rules_score(
+    df: DataFrame,
+    text_col: str,
+    lexicon: Mapping[str, float],
+    modifiers: Mapping[str, Mapping[str, float]],
+    out_col: str,
+) -> DataFrame:
     """``df`` with the rules-tier compound score of ``text_col`` in ``out_col``, in [-1, 1].
 
+    ``modifiers`` maps the kinds 'booster', 'negation' and 'contrast' to their words, and
+    boosters to their signed strength.
+
     Built in stages so the per-token array is computed once and then read by position:
-    1. tokens, with contractions kept whole ("don't" -> "dont");
+    1. tokens, with a contracted "not" as a word of its own ("don't" -> "do", "not");
     2. per token: lower-cased word, ALL-CAPS flag, valence; per text: mixed case,
-       position of the first 'but', '!' and '?' counts;
+       position of the first contrast word, '!' and '?' counts;
     3. at each lexicon hit the rules are applied; values are summed and normalised.
     """
-    table = _map_literal(lexicon)
-    boosters = _map_literal(
-        {**{w: BOOSTER_STEP for w in BOOSTERS_UP}, **{w: -BOOSTER_STEP for w in BOOSTERS_DOWN}}
-    )
-    negations = _map_literal({w: 1.0 for w in NEGATIONS})
+    table = _word_table(lexicon)
+    boosters, negations = (_word_table(modifiers.get(kind, {})) for kind in ("booster", "negation"))
+    contrasts = _word_table(modifiers.get("contrast", {}))
     text = F.col(text_col)
 
-    cleaned = F.regexp_replace(text, "(?i)n['’]t(?![A-Za-z])", "nt")
+    cleaned = F.regexp_replace(text, "(?i)n['’]t(?![A-Za-z])", " not")
     staged = df.withColumn("_toks", letter_tokens(cleaned))
 
     n_caps = F.size(F.filter(F.col("_toks"), _is_caps))
@@ -129,7 +128,7 @@ def with_rules_score(df: DataFrame, text_col: str, lexicon: Mapping[str, float],
         .withColumn("_asks", F.length(text) - F.length(F.replace(text, F.lit("?"), F.lit(""))))
         .drop("_toks")
         .withColumn("_vals", F.transform(F.col("_words"), lambda w: _lookup(table, w)))
-        .withColumn("_but", F.array_position(F.col("_words"), F.lit("but")))
+        .withColumn("_but", F.array_position(F.transform("_words", lambda w: _find(contrasts, w).isNotNull()), F.lit(True)))
     )
     words, caps_at, vals = F.col("_words"), F.col("_caps"), F.col("_vals")
     mixed, but_at = F.col("_mixed"), F.col("_but")
@@ -150,7 +149,7 @@ def with_rules_score(df: DataFrame, text_col: str, lexicon: Mapping[str, float],
                 F.lit(CAPS_STEP),
             ).otherwise(F.lit(0.0))
             value = value + sign * (step + caps) * F.lit(damping)
-            negated = negated | F.coalesce(F.try_element_at(negations, prev).isNotNull(), F.lit(False))
+            negated = negated | F.coalesce(_find(negations, prev).isNotNull(), F.lit(False))
         negation = F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
         position = i + F.lit(1)
         contrast = (

@@ -8,5 +8,4 @@
 * ``correlation``  engagement points, Pearson coefficients, Bernoulli sample
 * ``serving``      serving tables, point and prefix reads, display formatting
 * ``sentiment``    scoring rows of text against a lexicon DataFrame
-* ``partitioning`` spreading single-split inputs over the cores
 """

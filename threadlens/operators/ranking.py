@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,42 +76,59 @@ def refresh_trending_raw(previous: DataFrame, latest: DataFrame, k: int = TRENDI
     return top_k(pool, k, _by_votes(), rank_col=None)
 
 
+def _latest_tops(versions: DataFrame, batches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best (id, votes) of the latest layer after each batch, as (n, id, votes).
+
+    A version of an id is current over a range of batches. The range is cut into at most
+    two pieces per power of two, each piece keeps its ``k`` best versions, and a batch
+    takes the best of the pieces around it. So no version is repeated per batch.
+    """
+    # One row per 300-second interval with traffic: this table grows with time, not with data.
+    numbered = batches.select("batch").distinct().withColumn("n", F.row_number().over(Window.orderBy("batch")) - 1)
+    count = numbered.count()
+    levels = F.explode(F.sequence(F.lit(0), F.lit(max(1, count).bit_length()))).alias("level")
+    following = Window.partitionBy("id").orderBy("n")
+    spans = (
+        versions.join(numbered, "batch")
+        .withColumn("end", F.coalesce(F.lead("n").over(following), F.lit(count)))
+        .select("id", "votes", "n", "end", levels)
+        .withColumn("left", F.expr("(n + (1 << level) - 1) >> level"))
+        .withColumn("right", F.expr("end >> level"))
+        .where("left < right")
+    )
+    ends = F.array(F.when(F.expr("left % 2 = 1"), F.col("left")), F.when(F.expr("right % 2 = 1"), F.col("right") - 1))
+    pieces = spans.select("level", F.explode(F.array_compact(ends)).alias("piece"), "id", "votes")
+
+    def best(rows: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(*_by_votes())
+        return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= k).drop("_rank")
+
+    around = numbered.select("n", levels).withColumn("piece", F.expr("n >> level"))
+    return best(around.join(best(pieces, "level", "piece"), ["level", "piece"]).select("n", "id", "votes"), "n")
+
+
 def trending_after_rounds(
     previous: DataFrame, versions: DataFrame, batches: DataFrame, k: int = TRENDING_SIZE
 ) -> DataFrame:
-    """The trending list after one literal refresh per arrival batch, each feeding the next.
+    """The stored trending list after one refresh per arrival batch, each feeding the next.
 
-    ``versions``: (id, batch, votes) with the id's latest votes inside each batch where it
-    received messages. ``batches``: (batch) of every batch that holds messages.
+    ``previous``: the list to start from. ``versions``: (id, batch, votes) with the id's
+    latest votes inside each batch where it received messages. ``batches``: (batch) of every
+    batch that holds messages.
 
-    A literal refresh keeps the first k rows of (list ∪ latest layer). Top-k of a multiset
-    union is decomposable, so after batches 1..K the list equals the first k rows of
-    list_0 ∪ L_1 ∪ ... ∪ L_K, where L_j is the latest layer after batch j. In that union
-    an id's version current from batch b up to its next version contributes one pair per
-    batch in between; only k copies can ever matter, so the multiplicity is capped at k.
-    Thus the whole sequence of refreshes is one pass, not one job per batch.
+    A refresh pools the stored rows with the latest layer and writes the first ``k``. The
+    list is keyed by id: a written row replaces that id's row and the others stay, so it can
+    outgrow ``k``. Of the latest layer only its ``k`` best rows can be written; they are
+    found for all batches at once, and the small list then takes them in turn.
     """
-    # Number the batches that hold messages and count them. There is one row per
-    # 300-second interval with traffic, so this table grows with time, not with data.
-    everything = Window.partitionBy()
-    numbered = (
-        batches.select("batch")
-        .distinct()
-        .withColumn("n", F.row_number().over(Window.orderBy("batch")))
-        .withColumn("total", F.count(F.lit(1)).over(everything))
-    )
-    following = Window.partitionBy("id").orderBy("batch")
-    spans = (
-        versions.join(numbered, "batch")
-        .withColumn("next_n", F.lead("n").over(following))
-        .select(
-            "id",
-            "votes",
-            F.least(
-                F.coalesce(F.col("next_n"), F.col("total") + 1) - F.col("n"), F.lit(k)
-            ).alias("copies"),
-        )
-    )
-    pairs = spans.select("id", "votes", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_c"))
-    pool = previous.select("id", "votes").unionByName(pairs.select("id", "votes"))
-    return top_k(pool, k, _by_votes()).select("id", "votes", "rank")
+    def place(row: tuple[str, int | None]) -> tuple:
+        return row[1] is None, -(row[1] or 0), row[0]
+
+    stored = {row["id"]: row["votes"] for row in previous.select("id", "votes").collect()}
+    tops = _latest_tops(versions, batches, k).orderBy("n").toLocalIterator()
+    for _, rows in groupby(tops, key=lambda row: row["n"]):
+        latest = {row["id"]: row["votes"] for row in rows}
+        first = sorted([*stored.items(), *latest.items()], key=place)[:k]
+        stored |= {key: latest[key] for key, votes in first if (key, votes) in latest.items()}
+    ranked = [(*row, rank) for rank, row in enumerate(sorted(stored.items(), key=place), 1)]
+    return previous.sparkSession.createDataFrame(ranked, "id string, votes bigint, rank int")

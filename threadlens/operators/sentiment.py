@@ -1,13 +1,8 @@
 """Attach sentiment scores to rows of text.
 
-The lexicon is a dimension table ``(term STRING, valence DOUBLE)`` of bounded size.
-When it holds at most ``max_inline_terms`` terms it is inlined into the expression and
-every row is scored where it lies: no shuffle, no Python. The size is checked with a
-bounded read (``limit(max + 1)``), never by collecting the whole table.
-
-Larger lexicons take the join path: distinct texts are tokenised with ``explode``,
-joined to the lexicon on the token, summed per text digest, and joined back. That is
-exact at any lexicon size, at the cost of a shuffle of the scored rows.
+The lexicon is a dimension table ``(term STRING, valence DOUBLE)``, a language's emotive
+words. It is read once and inlined into the expression, so every row is scored where it
+lies: no shuffle, no Python.
 """
 
 from __future__ import annotations
@@ -16,61 +11,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions import sentiment as S
-from threadlens.functions.text import letter_tokens
 
-# Largest lexicon inlined as a map literal; map lookups probe linearly, so keep it modest.
-MAX_INLINE_TERMS = 2_000
+# More terms than any language's lexicon has: beyond it the table is not a lexicon.
+MAX_TERMS = 1_000_000
 
 
-def load_lexicon(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> dict[str, float] | None:
-    """The lexicon as a dict when it has at most ``max_terms`` terms, else None.
+def load_lexicon(lexicon: DataFrame) -> dict[str, float]:
+    """The lexicon as a dict.
 
-    Terms are lower-cased; rows with NULL term or valence are ignored. A term given
-    twice with different valences is an error.
+    Terms are lower-cased; rows with NULL term or valence are ignored. A term given twice
+    with different valences, or more than ``MAX_TERMS`` terms, is an error.
     """
     rows = (
         lexicon.select(F.lower(F.col("term")).alias("term"), F.col("valence").cast("double"))
         .where(F.col("term").isNotNull() & F.col("valence").isNotNull())
-        .limit(max_terms + 1)
+        .distinct()
+        .limit(MAX_TERMS + 1)
         .collect()
     )
-    if len(rows) > max_terms:
-        return None
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"a lexicon has at most {MAX_TERMS} terms")
     table: dict[str, float] = {}
     for term, valence in rows:
-        if term in table and table[term] != valence:
+        if term in table:
             raise ValueError(f"lexicon term {term!r} has two valences")
         table[term] = valence
     return table
 
 
-def _join_scores(
-    df: DataFrame, text_col: str, lexicon: DataFrame, out_col: str, tier: str
-) -> DataFrame:
-    if tier != "base":
-        raise ValueError("only the base tier is available for lexicons beyond the inline size")
-    digest = F.sha2(F.col(text_col), 256)
-    keyed = df.withColumn("_text_digest", digest)
-    # Score each distinct text once: rows repeating a text must not add its hits twice.
-    texts = keyed.select("_text_digest", F.col(text_col).alias("_text")).distinct()
-    hits = (
-        texts.select("_text_digest", F.explode(letter_tokens(F.col("_text"))).alias("_raw"))
-        .select("_text_digest", F.lower("_raw").alias("_tok"))
-        .join(
-            lexicon.select(F.lower("term").alias("_tok"), F.col("valence").cast("double")),
-            "_tok",
-        )
-        .groupBy("_text_digest")
-        .agg(F.sum("valence").alias("_s"))
-    )
-    return (
-        keyed.join(hits, "_text_digest", "left")
-        .withColumn(
-            out_col,
-            F.when(F.col(text_col).isNotNull(), S.compound(F.coalesce(F.col("_s"), F.lit(0.0)))),
-        )
-        .drop("_text_digest", "_s")
-    )
+def load_modifiers(modifiers: DataFrame) -> dict[str, dict[str, float]]:
+    """Words of a table ``(term, kind, weight)`` by kind, each with its weight."""
+    kinds: dict[str, dict[str, float]] = {}
+    rows = modifiers.where("term is not null and kind is not null").limit(MAX_TERMS).collect()
+    for term, kind, weight in rows:
+        kinds.setdefault(kind, {})[term.lower()] = weight or 0.0
+    return kinds
 
 
 def score_texts(
@@ -79,16 +54,14 @@ def score_texts(
     text_col: str = "text",
     out_col: str = "sentiment_score",
     tier: str = "base",
-    max_inline_terms: int = MAX_INLINE_TERMS,
+    modifiers: DataFrame | None = None,
 ) -> DataFrame:
     """``df`` with a DOUBLE column ``out_col`` scoring ``text_col``.
 
     ``tier`` is 'base' (lexicon sum) or 'rules' (lexicon sum with booster, negation,
-    capital, contrast and punctuation rules).
+    capital, contrast and punctuation rules, with the words of ``modifiers``).
     """
-    table = load_lexicon(lexicon, max_inline_terms)
-    if table is None:
-        return _join_scores(df, text_col, lexicon, out_col, tier)
+    table = load_lexicon(lexicon)
     if tier == "rules":
-        return S.with_rules_score(df, text_col, table, out_col)
+        return S.with_rules_score(df, text_col, table, load_modifiers(modifiers) if modifiers else {}, out_col)
     return df.withColumn(out_col, S.base_score(F.col(text_col), table))

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens import tables
 from threadlens.functions.numbers import decimal_text, whole_number_text
 from threadlens.functions.sentiment import with_rules_score
 from threadlens.functions.times import epoch_seconds_to_iso, iso_utc, parse_utc_datetime
 from threadlens.operators import ranking, serving
+from threadlens.operators.sentiment import load_modifiers
 from threadlens.plans.job import LAYERS_SQL, Job, sql_decimal, sql_whole
 
 
@@ -58,10 +60,8 @@ def sentiment_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Rules-tier sentiment (boosters, negation, capitals, 'but', punctuation) of every
     distinct question and answer text, next to its base-tier score."""
     job = Job(spark, folder)
-    if job.inline_lexicon is None:
-        raise ValueError("the rules tier needs a lexicon small enough to inline")
     base = job.text_scores().withColumnRenamed("sentiment_score", "base_score")
-    return with_rules_score(base, "text", job.inline_lexicon, "sentiment_score")
+    return with_rules_score(base, "text", job.lexicon, load_modifiers(job.modifiers_table()), "sentiment_score")
 
 
 def score_questions(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +118,9 @@ def run_batch_layer(
 
     Loads both exports, scores them, aggregates per question and publishes the questions,
     answers and trending serving tables. Every table is written once and the next step
-    reads the written table, so no step recomputes an earlier one; tables that do not
-    depend on each other are written concurrently. Returns the questions serving table.
+    reads the written table, so no step recomputes an earlier one. The serving tables are
+    keyed: rows replace those with the same key, and questions that only a refresh has
+    brought from the topic stay. Returns the serving rows of the exports' questions.
     Rerunning it leaves the same current tables. ``exports='csv'`` reads the two exports
     from delimited files (see ``Job``).
     """
@@ -133,14 +134,11 @@ def run_batch_layer(
     )
     scored_q, scored_a = scored["questions_scored"], scored["answers_scored"]
     stats_table = job.publish(job.question_stats(scored_q, scored_a), "question_stats")
-    served = job.publish_all(
-        {
-            "answers_serving": (serving.build_answers_serving(scored_a), "answer_key"),
-            "trending": (job.trending(loaded["questions"]), None),
-            "questions_serving": (serving.build_questions_serving(scored_q, stats_table), "id"),
-        }
-    )
-    return served["questions_serving"]
+    job.publish(job.trending(loaded["questions"]), "trending")
+    tables.upsert_table(serving.build_answers_serving(scored_a), job.table_path("answers_serving"), "answer_key")
+    rows = serving.build_questions_serving(scored_q, stats_table)
+    served = tables.upsert_table(rows, job.table_path("questions_serving"), "id")
+    return served.join(scored_q.select("id"), "id", "left_semi")
 
 
 def batch_layer_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,15 +177,6 @@ WHERE text IN (SELECT text FROM questions_raw UNION SELECT text FROM answers_raw
 """
 SCORE_QUESTIONS_SQL = LAYERS_SQL + "SELECT * FROM questions_scored"
 SCORE_ANSWERS_SQL = LAYERS_SQL + "SELECT * FROM answers_scored"
-QUESTION_STATS_SQL = LAYERS_SQL + "SELECT * FROM question_stats"
-QUESTIONS_SERVING_SQL = LAYERS_SQL + """
-SELECT r.id, r.text, r.votes, r.datetime, r.sentiment_score, s.avg_answer_sentiment, s.sentiment_stddev,
-  s.highly_positive_count, s.positive_count, s.neutral_count, s.negative_count,
-  s.highly_negative_count, s.total_answers
-FROM (SELECT * FROM questions_scored QUALIFY row_number() OVER (PARTITION BY id
-        ORDER BY votes DESC NULLS LAST, text DESC NULLS LAST, datetime DESC NULLS LAST) = 1) r
-JOIN question_stats s ON s.question_id = r.id
-"""
 ANSWERS_SERVING_SQL = LAYERS_SQL + """
 SELECT q_id || ':' || answer_id AS answer_key, q_id, answer_id, text, votes, sentiment_score
 FROM answers_scored WHERE answer_id IS NOT NULL

@@ -9,6 +9,7 @@ definition. Input tables are ``<folder>/<name>.parquet``:
     post_polls, comment_polls           landed polls of the forum API
     store_cells                         dump of the serving store
     lexicon                             sentiment lexicon (term, valence)
+    modifiers                           words that change a term's strength (term, kind, weight)
 
 Tables the job writes go under ``output`` (default: a folder for this input under the
 session's ``spark.checkpoint.dir``), one sub-folder per table, as versioned tables.
@@ -26,8 +27,7 @@ from threadlens import schemas, tables
 from threadlens.functions.sentiment import base_score
 from threadlens.operators import layers, ranking, serving, stats
 from threadlens.operators.latest import latest_per_key
-from threadlens.operators.partitioning import spread
-from threadlens.operators.sentiment import load_lexicon, score_texts
+from threadlens.operators.sentiment import load_lexicon
 from threadlens.sources import exports, polls
 from threadlens.streaming import speed_layer
 from threadlens.streaming.speed_layer import ANSWERS, QUESTIONS
@@ -57,8 +57,9 @@ class Job:
 
     Inputs are read once per job; intermediates without arguments are built once
     (``_once``) so every plan that uses them refers to the same DataFrame, and Spark can
-    reuse their shuffles. ``materialize_layers`` writes the four layer tables and makes
-    every later step read them; ``use_latest_tables`` takes the latest layers from a
+    reuse their shuffles. ``use_stored_history`` takes the history layers from the tables of
+    an earlier batch run, ``store_latest`` writes the latest layers once, and
+    ``use_latest_tables`` takes the latest layers from a
     running speed layer instead of the topics.
     """
 
@@ -69,8 +70,10 @@ class Job:
         output: str | None = None,
         exports: str = "parquet",
         export_options: dict | None = None,
+        partitions: int | None = None,
     ):
-        """``exports='csv'`` reads the two batch exports from ``<inputs>/<name>.csv``
+        """``partitions`` deals every input out to so many tasks; give it for inputs that
+        arrive as a few large row groups. ``exports='csv'`` reads the two batch exports from ``<inputs>/<name>.csv``
         (';'-separated, quoted, with a header; ``export_options`` go to
         ``sources.read_export``, for example ``multi_line=True``)."""
         self.spark = spark
@@ -78,6 +81,7 @@ class Job:
         self.output = (output or tables.job_root(spark, inputs)).rstrip("/")
         self.exports = exports
         self.export_options = dict(export_options or {})
+        self.partitions = partitions
         self._layers: dict[str, DataFrame] = {}
         self._inputs: dict[str, DataFrame] = {}
         self._memo: dict[str, DataFrame] = {}
@@ -85,7 +89,7 @@ class Job:
     def use_latest_tables(self, speed_output: str) -> "Job":
         """Take the latest layers from the tables a running speed layer keeps under
         ``speed_output`` instead of folding the topics again."""
-        self._layers = {
+        self._layers |= {
             "latest_questions": speed_layer.read_latest(
                 self.spark, f"{speed_output}/latest_questions", QUESTIONS
             ),
@@ -94,18 +98,28 @@ class Job:
         self._memo.clear()
         return self
 
-    def materialize_layers(self) -> "Job":
-        """Write the four layer tables once (scored history questions and answers, latest
-        questions and answers) and read every later step from the written tables."""
-        self._layers = self.publish_all(
+    def use_stored_history(self) -> "Job":
+        """Take scored questions and answers and their statistics from the tables a batch
+        run left under ``output``; they are written first if there are none yet."""
+        names = ("questions_scored", "answers_scored", "question_stats")
+        if any(tables.current_version(self.spark, self.table_path(n)) is None for n in names):
+            scored = self.publish_all(
+                {"questions_scored": (self.scored_questions(), None), "answers_scored": (self.scored_answers(), None)}
+            )
+            self.publish(stats.question_stats(scored["questions_scored"], scored["answers_scored"]), "question_stats")
+        self._layers |= {n: tables.read_table(self.spark, self.table_path(n)) for n in names}
+        self._memo.clear()  # later steps build on the stored tables
+        return self
+
+    def store_latest(self) -> "Job":
+        """Write the latest layers once and read every later step from the written tables."""
+        self._layers |= self.publish_all(
             {
-                "questions_scored": (self.scored_questions(), None),
-                "answers_scored": (self.scored_answers(), None),
                 "latest_questions": (self.latest_questions(), None),
                 "latest_answers": (self.latest_answers(), None),
             }
         )
-        self._memo.clear()  # later steps build on the written tables
+        self._memo.clear()
         return self
 
     # ------------------------------------------------------------------ locations
@@ -116,15 +130,17 @@ class Job:
     def table_path(self, name: str) -> str:
         return f"{self.output}/{name}"
 
-    def read(self, name: str, schema=None, spread_rows: bool = True) -> DataFrame:
-        """An input table, read once per job; large tables that arrive in fewer splits
-        than there are cores are spread over the cores (see ``operators.partitioning``)."""
+    def _dealt(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self.partitions) if self.partitions else df
+
+    def read(self, name: str, schema=None) -> DataFrame:
+        """An input table, read once per job."""
         if name not in self._inputs:
             reader = self.spark.read
             if schema is not None:
                 reader = reader.schema(schema)
             df = reader.parquet(self.input_path(name))
-            self._inputs[name] = spread(df) if spread_rows else df
+            self._inputs[name] = self._dealt(df)
         return self._inputs[name]
 
     def publish(self, df: DataFrame, name: str, cluster_by: str | None = None) -> DataFrame:
@@ -150,7 +166,7 @@ class Job:
         if name not in self._inputs:
             path = f"{self.inputs}/{name}.{self.exports}"
             df = exports.read_export(self.spark, path, schema, fmt=self.exports, **self.export_options)
-            self._inputs[name] = spread(df)
+            self._inputs[name] = self._dealt(df)
         return self._inputs[name]
 
     def questions_raw(self) -> DataFrame:
@@ -175,18 +191,16 @@ class Job:
         return self.read("store_cells", schemas.STORE_CELL)
 
     def lexicon_table(self) -> DataFrame:
-        return self.read("lexicon", schemas.LEXICON, spread_rows=False)
+        return self.read("lexicon", schemas.LEXICON)
+
+    def modifiers_table(self) -> DataFrame:
+        return self.read("modifiers", schemas.MODIFIERS)
 
     @cached_property
-    def inline_lexicon(self) -> dict[str, float] | None:
-        """The lexicon as a dict when it is small enough to inline, else None."""
+    def lexicon(self) -> dict[str, float]:
+        """The lexicon as a dict, read once per job."""
         return load_lexicon(self.lexicon_table())
 
-    @property
-    def lexicon(self) -> dict[str, float] | DataFrame:
-        """The lexicon for scorers: the inline map when small enough, else the table."""
-        return self.inline_lexicon if self.inline_lexicon is not None else self.lexicon_table()
-
     # ------------------------------------------------------------------ batch layer
 
     @_once
@@ -199,9 +213,7 @@ class Job:
 
     def score(self, df: DataFrame) -> DataFrame:
         """``df`` with ``sentiment_score`` of its ``text`` (lexicon loaded once per job)."""
-        if self.inline_lexicon is not None:
-            return df.withColumn("sentiment_score", base_score(F.col("text"), self.inline_lexicon))
-        return score_texts(df, self.lexicon_table())
+        return df.withColumn("sentiment_score", base_score(F.col("text"), self.lexicon))
 
     @_once
     def scored_questions(self, questions: DataFrame | None = None) -> DataFrame:
@@ -235,15 +247,13 @@ class Job:
         """The latest-question layer over the whole question topic."""
         if "latest_questions" in self._layers:
             return self._layers["latest_questions"]
-        kept = speed_layer.kept_messages(self.question_events(), QUESTIONS, self.lexicon)
-        return speed_layer.latest_of(kept, QUESTIONS)
+        return speed_layer.latest_messages(self.question_events(), QUESTIONS, self.lexicon)
 
     @_once
     def latest_answers(self) -> DataFrame:
         if "latest_answers" in self._layers:
             return self._layers["latest_answers"]
-        kept = speed_layer.kept_messages(self.answer_events(), ANSWERS, self.lexicon)
-        return speed_layer.latest_of(kept, ANSWERS)
+        return speed_layer.latest_messages(self.answer_events(), ANSWERS, self.lexicon)
 
     @_once
     def question_batches_latest(self) -> DataFrame:
@@ -285,6 +295,9 @@ class Job:
     def merged_stats(self) -> DataFrame:
         """Stats table after the refresh merge: latest-layer questions get measures over
         latest-layer answers only, replacing their batch measures."""
+        if "question_stats" in self._layers:
+            latest = stats.question_stats(self.latest_questions(), self.latest_answers())
+            return stats.merge_stats_replace(self._layers["question_stats"], latest)
         return stats.merged_question_stats(
             self.scored_questions(), self.scored_answers(), self.latest_questions(), self.latest_answers()
         )
@@ -438,43 +451,6 @@ answers_current AS (
   FROM answers_union_all WHERE answer_id IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY q_id, answer_id ORDER BY layer = 'latest' DESC,
     votes DESC NULLS LAST, text DESC NULLS LAST) = 1),
-question_stats AS (
-  SELECT q.id AS question_id,
-    avg(a.sentiment_score) AS avg_answer_sentiment,
-    stddev_pop(a.sentiment_score) AS sentiment_stddev,
-    count(CASE WHEN a.sentiment_score > 0.5 THEN 1 END) AS highly_positive_count,
-    count(CASE WHEN a.sentiment_score BETWEEN 0.05 AND 0.5 THEN 1 END) AS positive_count,
-    count(CASE WHEN a.sentiment_score BETWEEN -0.05 AND 0.05 THEN 1 END) AS neutral_count,
-    count(CASE WHEN a.sentiment_score BETWEEN -0.5 AND -0.05 THEN 1 END) AS negative_count,
-    count(CASE WHEN a.sentiment_score < -0.5 THEN 1 END) AS highly_negative_count,
-    count(a.sentiment_score) AS total_answers
-  FROM (SELECT DISTINCT id FROM questions_scored) q LEFT JOIN answers_scored a ON q.id = a.q_id
-  GROUP BY q.id),
-latest_stats AS (
-  SELECT q.id AS question_id,
-    avg(a.sentiment_score) AS avg_answer_sentiment,
-    stddev_pop(a.sentiment_score) AS sentiment_stddev,
-    count(CASE WHEN a.sentiment_score > 0.5 THEN 1 END) AS highly_positive_count,
-    count(CASE WHEN a.sentiment_score BETWEEN 0.05 AND 0.5 THEN 1 END) AS positive_count,
-    count(CASE WHEN a.sentiment_score BETWEEN -0.05 AND 0.05 THEN 1 END) AS neutral_count,
-    count(CASE WHEN a.sentiment_score BETWEEN -0.5 AND -0.05 THEN 1 END) AS negative_count,
-    count(CASE WHEN a.sentiment_score < -0.5 THEN 1 END) AS highly_negative_count,
-    count(a.sentiment_score) AS total_answers
-  FROM (SELECT DISTINCT id FROM latest_questions) q LEFT JOIN latest_answers a ON q.id = a.q_id
-  GROUP BY q.id),
-merged_stats AS (
-  SELECT * FROM question_stats WHERE question_id NOT IN (SELECT question_id FROM latest_stats)
-  UNION ALL SELECT * FROM latest_stats),
-refresh_rows AS (
-  SELECT c.id, c.text, c.votes, c.datetime, c.sentiment_score,
-    s.avg_answer_sentiment, s.sentiment_stddev,
-    coalesce(s.highly_positive_count, 0) AS highly_positive_count,
-    coalesce(s.positive_count, 0) AS positive_count,
-    coalesce(s.neutral_count, 0) AS neutral_count,
-    coalesce(s.negative_count, 0) AS negative_count,
-    coalesce(s.highly_negative_count, 0) AS highly_negative_count,
-    coalesce(s.total_answers, 0) AS total_answers
-  FROM questions_current c LEFT JOIN merged_stats s ON c.id = s.question_id),
 trending AS (
   SELECT id, votes, row_number() OVER (ORDER BY votes DESC, id) AS rank
   FROM (SELECT id, max(votes) AS votes FROM questions WHERE votes IS NOT NULL GROUP BY id)

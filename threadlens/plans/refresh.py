@@ -89,17 +89,17 @@ def refresh(
 ) -> DataFrame:
     """The periodic refresh as one job, callable by any scheduler.
 
-    Merges latest-layer stats into the stats table, rewrites the questions serving table
-    from both layers, refreshes the trending list and rewrites the answers serving table.
-    The layer tables it reads are written first (history from the exports, latest from
-    the topics, or a snapshot of a running speed layer's tables under ``speed_output``),
-    so every later step reads files instead of recomputing the layers.
-    Returns the questions serving rows.
+    Starts from the stored history tables of the last batch run under ``output`` (made once
+    if there are none) and reads no export. Only answers of the latest layer are aggregated;
+    their statistics are merged into the stored ones. Then the questions serving table, the
+    answers serving table and the trending list are rewritten from both layers. The latest
+    layers come from the topics, or from a snapshot of a running speed layer's tables under
+    ``speed_output``. Returns the questions serving rows.
     """
-    job = Job(spark, inputs, output, exports, export_options)
+    job = Job(spark, inputs, output, exports, export_options).use_stored_history()
     if speed_output is not None:
         job.use_latest_tables(speed_output)
-    job.materialize_layers()
+    job.store_latest()
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
     written = job.publish_all(
@@ -112,15 +112,43 @@ def refresh(
     return written["questions_serving"]
 
 
+SOURCES = ("questions_raw", "answers_raw", "question_events", "answer_events", "lexicon")
+
+
+def served_tables(spark: SparkSession, folder: str) -> str:
+    """Where the refreshed serving tables of an input folder's present content are kept."""
+    tag = tables.content_tag(spark, [f"{folder.rstrip('/')}/{name}.parquet" for name in SOURCES])
+    return f"{tables.job_root(spark, folder)}/served-{tag}"
+
+
 def refresh_serving(spark: SparkSession, folder: str) -> DataFrame:
     """``refresh`` over ``folder``: questions serving rows after merging both layers."""
-    return refresh(spark, folder)
+    return refresh(spark, folder, served_tables(spark, folder))
+
+
+def _served(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A serving table as the last refresh left it; the first read runs the refresh."""
+    output = served_tables(spark, folder)
+    if tables.current_version(spark, f"{output}/answers_serving") is None:
+        refresh(spark, folder, output)
+    return tables.read_table(spark, f"{output}/{name}")
+
+
+def _chosen(spark: SparkSession, folder: str, question_id: str | None) -> str | None:
+    """``question_id``, or else the question with the most current answers (ties: smallest id)."""
+    if question_id is not None:
+        return question_id
+    counts = _served(spark, folder, "answers_serving").groupBy("q_id").count()
+    top = counts.orderBy(F.col("count").desc(), F.col("q_id").asc()).first()
+    return None if top is None else top["q_id"]
 
 
 def trending_details(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshed trending list with each question's serving details."""
-    job = Job(spark, folder)
-    return serving.trending_details(job.refreshed_trending(), job.refresh_rows())
+    listed = _served(spark, folder, "trending")
+    ids = [row["id"] for row in listed.select("id").collect()]  # at most five
+    rows = _served(spark, folder, "questions_serving").where(F.col("id").isin(ids))
+    return serving.trending_details(listed, rows)
 
 
 def display_format(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,41 +156,20 @@ def display_format(spark: SparkSession, folder: str) -> DataFrame:
     return serving.display_format(trending_details(spark, folder))
 
 
-def _one_question(job: Job, question_id: str | None, column: str) -> DataFrame:
-    """The question to read, as a one-row frame named ``column``: ``question_id`` when
-    given, else the question with the most current answers (ties: smallest id)."""
-    if question_id is not None:
-        return job.spark.createDataFrame([(question_id,)], f"{column} string")
-    counts = job.answers_current().groupBy("q_id").count()
-    top = counts.orderBy(F.col("count").desc(), F.col("q_id").asc()).limit(1)
-    return top.select(F.col("q_id").alias(column))
-
-
 def question_lookup(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
     """Serving row of one question (default: the question with the most answers)."""
-    job = Job(spark, folder)
-    if question_id is not None:
-        return serving.lookup(job.refresh_rows(), question_id)
-    # At most one row, so broadcasting it is bounded.
-    return job.refresh_rows().join(F.broadcast(_one_question(job, None, "id")), "id", "left_semi")
+    return serving.lookup(_served(spark, folder, "questions_serving"), _chosen(spark, folder, question_id))
 
 
 def question_distribution(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
     """Stats view of one question (default: the question with the most answers)."""
-    job = Job(spark, folder)
-    chosen = F.broadcast(_one_question(job, question_id, "question_id"))
-    picked = job.merged_stats().join(chosen, "question_id", "left_semi")
-    return serving.question_distribution(picked, None)
+    stored = _served(spark, folder, "question_stats_merged")
+    return serving.question_distribution(stored, _chosen(spark, folder, question_id))
 
 
 def question_answers(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
     """Current answers of one question (default: the question with the most answers)."""
-    job = Job(spark, folder)
-    current = job.answers_current()
-    if question_id is not None:
-        return serving.question_answers(current, question_id)
-    picked = current.join(F.broadcast(_one_question(job, None, "q_id")), "q_id", "left_semi")
-    return picked.select("answer_key", "answer_id", "text", "votes", "sentiment_score")
+    return serving.question_answers(_served(spark, folder, "answers_serving"), _chosen(spark, folder, question_id))
 
 
 def answer_list_display(spark: SparkSession, folder: str, question_id: str | None = None) -> DataFrame:
@@ -189,18 +196,6 @@ def global_bucket_totals(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB) of the queries above.
 
 
-def _bucket_rows(source: str, key: str | None) -> str:
-    names = (
-        ("Highly Positive", "highly_positive_count"),
-        ("Positive", "positive_count"),
-        ("Neutral", "neutral_count"),
-        ("Negative", "negative_count"),
-        ("Highly Negative", "highly_negative_count"),
-    )
-    lead = f"{key}, " if key else ""
-    return " UNION ALL ".join(f"SELECT {lead}'{n}' AS name, {c} AS value FROM {source}" for n, c in names)
-
-
 QUESTIONS_UNION_ALL_SQL = LAYERS_SQL + "SELECT * FROM questions_union_all"
 QUESTIONS_CURRENT_SQL = LAYERS_SQL + "SELECT * FROM questions_current"
 QUESTIONS_CURRENT_NON_NULL_SQL = LAYERS_SQL + """
@@ -216,110 +211,17 @@ LEFT JOIN (SELECT * FROM questions_union_all WHERE layer = 'history'
 """
 ANSWERS_UNION_ALL_SQL = LAYERS_SQL + "SELECT * FROM answers_union_all"
 ANSWERS_CURRENT_SQL = LAYERS_SQL + "SELECT * FROM answers_current"
-MERGE_STATS_REPLACE_SQL = LAYERS_SQL + "SELECT * FROM merged_stats"
-MERGE_STATS_RECOMPUTE_SQL = LAYERS_SQL + """
-SELECT q.id AS question_id,
-  avg(a.sentiment_score) AS avg_answer_sentiment,
-  stddev_pop(a.sentiment_score) AS sentiment_stddev,
-  count(CASE WHEN a.sentiment_score > 0.5 THEN 1 END) AS highly_positive_count,
-  count(CASE WHEN a.sentiment_score BETWEEN 0.05 AND 0.5 THEN 1 END) AS positive_count,
-  count(CASE WHEN a.sentiment_score BETWEEN -0.05 AND 0.05 THEN 1 END) AS neutral_count,
-  count(CASE WHEN a.sentiment_score BETWEEN -0.5 AND -0.05 THEN 1 END) AS negative_count,
-  count(CASE WHEN a.sentiment_score < -0.5 THEN 1 END) AS highly_negative_count,
-  count(a.sentiment_score) AS total_answers
-FROM questions_current q LEFT JOIN answers_current a ON q.id = a.q_id
-GROUP BY q.id
-"""
-REFRESH_SERVING_SQL = LAYERS_SQL + "SELECT * FROM refresh_rows"
 TRENDING_REFRESH_SQL = LAYERS_SQL + "SELECT * FROM refreshed_trending"
 TRENDING_REFRESH_RAW_SQL = LAYERS_SQL + """
 SELECT id, votes FROM (SELECT id, votes FROM trending UNION ALL SELECT id, votes FROM latest_questions)
 ORDER BY votes DESC NULLS LAST, id LIMIT 5
 """
-TRENDING_DETAILS_SQL = LAYERS_SQL + """
-SELECT t.id, t.rank, t.votes, r.text, r.datetime, r.sentiment_score, r.avg_answer_sentiment
-FROM refreshed_trending t LEFT JOIN refresh_rows r ON r.id = t.id
-"""
-QUESTION_LOOKUP_SQL = LAYERS_SQL + "SELECT * FROM refresh_rows WHERE id = (SELECT q_id FROM hot_question)"
-QUESTION_DISTRIBUTION_SQL = LAYERS_SQL + """
-SELECT question_id, highly_positive_count AS highly_positive, positive_count AS positive,
-  neutral_count AS neutral, negative_count AS negative, highly_negative_count AS highly_negative,
-  sentiment_stddev AS std_dev, total_answers
-FROM merged_stats WHERE question_id = (SELECT q_id FROM hot_question)
-"""
 QUESTION_ANSWERS_SQL = LAYERS_SQL + """
 SELECT answer_key, answer_id, text, votes, sentiment_score FROM answers_current
 WHERE q_id = (SELECT q_id FROM hot_question)
 """
-DISTRIBUTION_LONG_SQL = LAYERS_SQL + _bucket_rows("merged_stats", "question_id")
-GLOBAL_BUCKET_TOTALS_SQL = LAYERS_SQL + """
-, totals AS (
-  SELECT count(CASE WHEN sentiment_score > 0.5 THEN 1 END) AS highly_positive_count,
-    count(CASE WHEN sentiment_score BETWEEN 0.05 AND 0.5 THEN 1 END) AS positive_count,
-    count(CASE WHEN sentiment_score BETWEEN -0.05 AND 0.05 THEN 1 END) AS neutral_count,
-    count(CASE WHEN sentiment_score BETWEEN -0.5 AND -0.05 THEN 1 END) AS negative_count,
-    count(CASE WHEN sentiment_score < -0.5 THEN 1 END) AS highly_negative_count,
-    count(sentiment_score) AS total_answers
-  FROM answers_current)
-""" + _bucket_rows("totals", None) + " UNION ALL SELECT 'Total' AS name, total_answers AS value FROM totals"
-
-
-def read_question(spark: SparkSession, output: str, question_id: str) -> DataFrame:
-    """Point read of a written questions serving table (see ``refresh``)."""
-    return serving.lookup(tables.read_table(spark, f"{output}/questions_serving"), question_id)
-
-
-def read_question_answers(spark: SparkSession, output: str, question_id: str) -> DataFrame:
-    """Prefix read of a written answers serving table (see ``refresh``)."""
-    return serving.question_answers(tables.read_table(spark, f"{output}/answers_serving"), question_id)
-
-
-def _sql_two_decimals(col: str) -> str:
-    return f"CASE WHEN {col} IS NULL THEN 'N/A' ELSE printf('%.2f', round({col}, 2) + 0.0) END"
-
-
-DISPLAY_FORMAT_SQL = TRENDING_DETAILS_SQL.replace(
-    "SELECT t.id, t.rank, t.votes, r.text, r.datetime, r.sentiment_score, r.avg_answer_sentiment",
-    f"""SELECT t.id, t.rank, t.votes, {_sql_two_decimals('r.sentiment_score')} AS score_text,
-  {_sql_two_decimals('r.avg_answer_sentiment')} AS answer_sentiment_text,
-  strftime(CASE WHEN regexp_matches(r.datetime, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(T[0-9:.]+Z| [0-9:.]+)$')
-    THEN TRY_CAST(replace(replace(r.datetime, 'T', ' '), 'Z', '') AS TIMESTAMP) END, '%Y-%m-%d') AS date""",
-)
-
 ANSWER_LIST_DISPLAY_SQL = LAYERS_SQL + """
 SELECT answer_key, answer_id, text, votes,
   CASE WHEN sentiment_score IS NULL THEN 'N/A' ELSE printf('%.2f', round(sentiment_score, 2) + 0.0) END AS score_text
 FROM answers_current WHERE q_id = (SELECT q_id FROM hot_question)
 """
-DISTRIBUTION_DISPLAY_SQL = LAYERS_SQL + """
-SELECT question_id, highly_positive_count AS highly_positive, positive_count AS positive,
-  neutral_count AS neutral, negative_count AS negative, highly_negative_count AS highly_negative,
-  total_answers,
-  CASE WHEN sentiment_stddev IS NULL THEN 'N/A' ELSE printf('%.3f', round(sentiment_stddev, 3) + 0.0) END AS std_dev_text
-FROM merged_stats WHERE question_id = (SELECT q_id FROM hot_question)
-"""
-
-# The list after one literal refresh per 300-second arrival batch equals the first five
-# pairs of the previous list plus, for every (id, version) of the latest layer, one copy
-# per arrival batch during which that version was current (at most five copies matter).
-TRENDING_REFRESH_ROUNDS_SQL = LAYERS_SQL + """
-, kept AS (
-  SELECT id, votes, arrived_at, "partition", "offset", floor(epoch_us(arrived_at) / 300000000) AS batch
-  FROM q_decoded JOIN text_scores USING (text) WHERE id IS NOT NULL),
-versions AS (
-  SELECT id, batch, votes FROM kept
-  QUALIFY row_number() OVER (PARTITION BY id, batch ORDER BY arrived_at DESC, "partition" DESC, "offset" DESC) = 1),
-numbered AS (
-  SELECT batch, row_number() OVER (ORDER BY batch) AS n, count(*) OVER () AS total
-  FROM (SELECT DISTINCT floor(epoch_us(arrived_at) / 300000000) AS batch FROM question_events)),
-spans AS (
-  SELECT v.id, v.votes,
-    least(coalesce(lead(nb.n) OVER (PARTITION BY v.id ORDER BY v.batch), nb.total + 1) - nb.n, 5) AS copies
-  FROM versions v JOIN numbered nb USING (batch)),
-pool AS (
-  SELECT id, votes FROM trending
-  UNION ALL
-  SELECT id, votes FROM (SELECT id, votes, unnest(range(copies)) AS copy FROM spans))
-SELECT id, votes, row_number() OVER (ORDER BY votes DESC NULLS LAST, id) AS rank
-FROM pool ORDER BY votes DESC NULLS LAST, id LIMIT 5
-"""

@@ -45,11 +45,9 @@ def run_speed_layer(
     Tables: ``<output>/latest_questions``, ``<output>/latest_answers``; quarantined
     messages: ``<output>/quarantine_<kind>``; checkpoints: ``<output>/checkpoints/<kind>``.
     The latest tables exist (empty) from the first run. ``lexicon`` is a (term, valence)
-    DataFrame: inlined into the scorer when small, else joined. Returns the started queries.
+    DataFrame. Returns the started queries.
     """
     lexicon_map = load_lexicon(lexicon)
-    if lexicon_map is None:
-        lexicon_map = lexicon
     started = []
     for layer in layers:
         tables.create_log_if_missing(spark, latest_table(output, layer), speed_layer.log_schema(layer))

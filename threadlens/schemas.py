@@ -81,3 +81,4 @@ THREAD = T.ArrayType(COMMENT_LISTING)
 
 STORE_CELL = struct(("key", S), ("column", S), ("value", S), ("written_at", TS))
 LEXICON = struct(("term", S), ("valence", D))
+MODIFIERS = struct(("term", S), ("kind", S), ("weight", D))

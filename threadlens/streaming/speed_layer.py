@@ -4,7 +4,7 @@ Per micro-batch (``foreachBatch``):
 
 1. decode every message with the declared schema;
 2. quarantine messages without a key or text (and undecodable ones) with their reason;
-3. score the rest and keep the last message per key inside the batch;
+3. keep the last message per key inside the batch and score it;
 4. append those rows, with their arrival order (arrived_at, partition, offset), to the
    table's batch log under the micro-batch id.
 
@@ -26,7 +26,6 @@ from pyspark.sql import types as T
 from threadlens import schemas, tables
 from threadlens.functions.sentiment import base_score
 from threadlens.operators.latest import latest_per_key
-from threadlens.operators.sentiment import score_texts
 from threadlens.sources.topics import classify
 
 ARRIVAL = ("arrived_at", "partition", "offset")
@@ -53,13 +52,8 @@ def log_schema(layer: Layer) -> T.StructType:
     return T.StructType(fields)
 
 
-def _kept(classified: DataFrame, lexicon: dict[str, float] | DataFrame) -> DataFrame:
-    """Kept messages with their score. ``lexicon`` is an inline map (size-checked) or,
-    when too large to inline, the lexicon table, scored through the join path."""
-    kept = classified.where(F.col("reason").isNull())
-    if isinstance(lexicon, DataFrame):
-        return score_texts(kept, lexicon, max_inline_terms=0)
-    return kept.withColumn("sentiment_score", base_score(F.col("text"), lexicon))
+def _scored(rows: DataFrame, lexicon: dict[str, float]) -> DataFrame:
+    return rows.withColumn("sentiment_score", base_score(F.col("text"), lexicon))
 
 
 def _quarantined(classified: DataFrame, layer: Layer) -> DataFrame:
@@ -68,9 +62,9 @@ def _quarantined(classified: DataFrame, layer: Layer) -> DataFrame:
     )
 
 
-def kept_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float] | DataFrame) -> DataFrame:
+def kept_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float]) -> DataFrame:
     """Decoded, filtered and scored messages with their arrival order columns."""
-    return _kept(classify(messages, layer.kind), lexicon)
+    return _scored(classify(messages, layer.kind).where(F.col("reason").isNull()), lexicon)
 
 
 def quarantined(messages: DataFrame, layer: Layer) -> DataFrame:
@@ -78,14 +72,25 @@ def quarantined(messages: DataFrame, layer: Layer) -> DataFrame:
     return _quarantined(classify(messages, layer.kind), layer)
 
 
-def latest_of(rows: DataFrame, layer: Layer, with_order: bool = False) -> DataFrame:
-    """Last row per key by arrival order."""
-    cols = [c for c in layer.schema.fieldNames() if c not in layer.keys]
+def latest_of(rows: DataFrame, layer: Layer, with_order: bool = False, scored: bool = True) -> DataFrame:
+    """Last row per key by arrival order; ``scored``: whether the rows have their score yet."""
+    fields = [c for c in layer.schema.fieldNames() if scored or c != "sentiment_score"]
+    cols = [c for c in fields if c not in layer.keys]
     if with_order:
         cols += list(ARRIVAL)
     best = latest_per_key(rows, list(layer.keys), list(ARRIVAL), cols)
-    names = layer.schema.fieldNames() + (list(ARRIVAL) if with_order else [])
-    return best.select(*names)
+    return best.select(*fields, *(ARRIVAL if with_order else ()))
+
+
+def _last_scored(classified: DataFrame, layer: Layer, lexicon: dict[str, float]) -> DataFrame:
+    """The last usable message per key with its arrival order. Only these are scored."""
+    last = latest_of(classified.where(F.col("reason").isNull()), layer, with_order=True, scored=False)
+    return _scored(last, lexicon).select(*log_schema(layer).fieldNames())
+
+
+def latest_messages(messages: DataFrame, layer: Layer, lexicon: dict[str, float]) -> DataFrame:
+    """The latest table over all ``messages`` at once."""
+    return _last_scored(classify(messages, layer.kind), layer, lexicon).select(*layer.schema.fieldNames())
 
 
 # Fold the log into a snapshot after this many micro-batches (500 minutes at 300 s).
@@ -96,7 +101,7 @@ def fold_batch(
     batch: DataFrame,
     batch_id: int,
     layer: Layer,
-    lexicon: dict[str, float] | DataFrame,
+    lexicon: dict[str, float],
     table: str,
     quarantine: str,
     compact_every: int | None = COMPACT_EVERY,
@@ -114,7 +119,7 @@ def fold_batch(
     classified = classify(batch, layer.kind).persist()  # decoded once, used twice
     try:
         tables.append_batch(_quarantined(classified, layer), quarantine, batch_id)
-        folded = latest_of(_kept(classified, lexicon), layer, with_order=True)
+        folded = _last_scored(classified, layer, lexicon)
         tables.append_batch(folded, table, batch_id)
     finally:
         classified.unpersist()
@@ -144,7 +149,7 @@ def compact(spark: SparkSession, table: str, layer: Layer) -> int | None:
 def start(
     messages: DataFrame,
     layer: Layer,
-    lexicon: dict[str, float] | DataFrame,
+    lexicon: dict[str, float],
     table: str,
     quarantine: str,
     checkpoint: str,
