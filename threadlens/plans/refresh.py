@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadlens import tables
 from threadlens.operators import layers, ranking, serving, stats
+from threadlens.plans.batch import run_batch_layer
 from threadlens.plans.job import LAYERS_SQL, Job
 from threadlens.streaming import speed_layer
 from threadlens.streaming.speed_layer import QUESTIONS
@@ -126,6 +127,17 @@ def refresh_serving(spark: SparkSession, folder: str) -> DataFrame:
     return refresh(spark, folder, served_tables(spark, folder))
 
 
+def batch_rerun_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The questions serving table after a batch run, a refresh and another batch run.
+
+    The second run replaces its own questions' rows; those known only from the topic stay."""
+    output = served_tables(spark, folder).replace("/served-", "/rerun-")
+    run_batch_layer(spark, folder, output)
+    refresh(spark, folder, output)
+    run_batch_layer(spark, folder, output)
+    return tables.read_table(spark, f"{output}/questions_serving")
+
+
 def _served(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A serving table as the last refresh left it; the first read runs the refresh."""
     output = served_tables(spark, folder)
