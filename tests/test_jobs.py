@@ -225,9 +225,17 @@ def test_command_line_jobs(spark, data_dir, scratch):
     folder = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch, "cli")
     main(["batch", "--inputs", folder, "--output", out])
-    main(["speed", "--inputs", folder, "--output", out, "--once"])
+    main(["speed", "--inputs", folder, "--output", out, "--once", "--per-batch", "1"])
     main(["refresh", "--inputs", folder, "--output", out])
     serving_rows = tables.read_table(spark, os.path.join(out, "questions_serving"))
     latest_ids = tables.read_table(spark, os.path.join(out, "latest_questions")).select("id")
     assert serving_rows.count() == serving_rows.select("id").distinct().count() > 0
     assert latest_ids.join(serving_rows, "id", "left_anti").count() == 0
+
+
+def test_topics_take_their_limits(spark):
+    from threadlens.plans.speed import Topic, topics_of
+
+    assert topics_of("q", "a", per_batch=2) == (Topic("q", options={"maxFilesPerTrigger": "2"}), Topic("a", options={"maxFilesPerTrigger": "2"}))
+    question, _ = topics_of("q", "a", "host:9092", 500)
+    assert question.fmt == "kafka" and question.options["maxOffsetsPerTrigger"] == "500"

@@ -2,14 +2,15 @@
 
     python -m threadlens batch     --inputs DIR --output DIR [--exports csv [--multiline]]
     python -m threadlens refresh   --inputs DIR --output DIR [--exports csv [--multiline]]
-    python -m threadlens speed     --inputs DIR --output DIR [--once]
+    python -m threadlens speed     --inputs DIR --output DIR [--once] [--per-batch N] [--kafka SERVERS]
     python -m threadlens collector --inputs DIR --output DIR [--once]
 
 ``batch`` runs the batch layer, ``refresh`` the periodic serving refresh; both are
 one-shot jobs. ``speed`` folds the question and answer topics (landed message files
-under ``--inputs``) into the latest tables, and ``collector`` turns landed polls into
+under ``--inputs``, or with ``--kafka`` the broker's topics) into the latest tables, and ``collector`` turns landed polls into
 change messages. These two keep running with a 300-second micro-batch, unless
-``--once`` is given: then they process what is there and stop. Run them under
+``--once`` is given: then they process what is there and stop. ``--per-batch`` bounds a
+micro-batch, so a long backlog is worked off in steps. Run them under
 spark-submit so the cluster's settings, including ``spark.checkpoint.dir``, apply.
 """
 
@@ -29,6 +30,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--exports", choices=["parquet", "csv"], default="parquet",
                         help="format of the two batch exports (csv: ';'-separated with a header)")
     parser.add_argument("--multiline", action="store_true", help="csv exports whose quoted fields hold line breaks")
+    parser.add_argument("--per-batch", type=int, help="most files, or messages of a broker, in a micro-batch")
+    parser.add_argument("--kafka", help="broker addresses (host:port,...) to read the topics from")
+    parser.add_argument("--question-topic", default="questions", help="the broker's topic of question records")
+    parser.add_argument("--answer-topic", default="answers", help="the broker's topic of answer records")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"threadlens-{args.job}").getOrCreate()
@@ -48,13 +53,16 @@ def main(argv: list[str] | None = None) -> None:
         )
     elif args.job == "speed":
         from threadlens.plans.job import Job
-        from threadlens.plans.speed import Topic, run_speed_layer
+        from threadlens.plans.speed import run_speed_layer, topics_of
 
         job = Job(spark, args.inputs, args.output)
         queries = run_speed_layer(
             spark,
-            Topic(job.input_path("question_events")),
-            Topic(job.input_path("answer_events")),
+            *(
+                topics_of(args.question_topic, args.answer_topic, args.kafka, args.per_batch)
+                if args.kafka
+                else topics_of(job.input_path("question_events"), job.input_path("answer_events"), None, args.per_batch)
+            ),
             job.lexicon_table(),
             f"{args.output}/speed",
             trigger,

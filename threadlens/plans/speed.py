@@ -31,6 +31,15 @@ class Topic:
     options: dict | None = None
 
 
+def topics_of(questions: str, answers: str, brokers: str | None = None, per_batch: int | None = None) -> tuple[Topic, Topic]:
+    """Both topics, landed or at a broker, with at most ``per_batch`` files or messages at a time."""
+    limit = {} if per_batch is None else {"maxOffsetsPerTrigger" if brokers else "maxFilesPerTrigger": str(per_batch)}
+    if brokers:
+        options = {"kafka.bootstrap.servers": brokers, "startingOffsets": "earliest", **limit}
+        return Topic(questions, "kafka", options), Topic(answers, "kafka", options)
+    return Topic(questions, options=limit), Topic(answers, options=limit)
+
+
 def run_speed_layer(
     spark: SparkSession,
     question_topic: Topic,
