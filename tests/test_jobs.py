@@ -239,3 +239,28 @@ def test_topics_take_their_limits(spark):
     assert topics_of("q", "a", per_batch=2) == (Topic("q", options={"maxFilesPerTrigger": "2"}), Topic("a", options={"maxFilesPerTrigger": "2"}))
     question, _ = topics_of("q", "a", "host:9092", 500)
     assert question.fmt == "kafka" and question.options["maxOffsetsPerTrigger"] == "500"
+
+
+def test_live_system_equals_a_refresh_over_the_change_feeds(spark, data_dir, scratch):
+    """Polls that land in two runs; the latest layers then hold the last change of each key."""
+    folder = os.path.join(data_dir, "sf0.001")
+    job, live = Job(spark, folder), os.path.join(scratch, "live")
+    for name in ("questions_raw", "answers_raw", "lexicon"):
+        job.read(name).write.parquet(os.path.join(live, f"{name}.parquet"))
+    posts = land_in_chunks(job.post_polls().withColumn("_t", F.unix_micros("polled_at")), "_t", 2, scratch + "/p")
+    comments = land_in_chunks(job.comment_polls().withColumn("_t", F.unix_micros("fetched_at")), "_t", 2, scratch + "/c")
+    for half in (slice(0, 1), slice(1, 2), slice(0, 0)):
+        copy_parts(posts[half], os.path.join(live, "post_polls.parquet"))
+        copy_parts(comments[half], os.path.join(live, "comment_polls.parquet"))
+        got = feeds.run_live_system(spark, live, os.path.join(scratch, "out"))
+
+    last = {}
+    for r in changes.post_change_feed(job.posts()).orderBy("poll_id").collect():
+        last[r["id"]] = (r["text"], r["votes"], r["datetime"])
+    rows = {r["id"]: r for r in got.collect()}
+    history = {r["id"] for r in job.questions().select("id").collect()}
+    assert rows.keys() == history | last.keys() and last
+    assert all((rows[i]["text"], rows[i]["votes"], rows[i]["datetime"]) == v for i, v in last.items())
+    answers = {(r["q_id"], r["answer_id"]) for r in changes.comment_change_feed(job.comments()).collect()}
+    counted = sum(r["total_answers"] for i, r in rows.items() if i in last)
+    assert counted == sum(q in last for q, _ in answers) > 0

@@ -119,7 +119,7 @@ def test_post_change_feed_stream_split_and_restart(spark, sf001, scratch):
     copy_parts(parts[2:], src)
     run()
     want = as_rows(changes.post_change_feed(job.posts()))
-    assert as_rows(change_feed.read_files(spark, out)) == want
+    assert as_rows(change_feed.read_files(spark, out).drop("polled_at", "position")) == want
 
     # A finished batch that is replayed, and one that crashed before its state was logged, change nothing.
     last = tables.last_log_batch(spark, os.path.join(scratch, "last_records"))
@@ -127,7 +127,7 @@ def test_post_change_feed_stream_split_and_restart(spark, sf001, scratch):
     change_feed.follow_batch(replay, last, change_feed.POSTS, os.path.join(scratch, "last_records"), topic_writer(out))
     os.remove(os.path.join(scratch, "last_records", "log", f"batch_id={last}", "_SUCCESS"))
     change_feed.follow_batch(replay, last, change_feed.POSTS, os.path.join(scratch, "last_records"), topic_writer(out))
-    assert as_rows(change_feed.read_files(spark, out)) == want
+    assert as_rows(change_feed.read_files(spark, out).drop("polled_at", "position")) == want
 
 
 def test_daily_change_feed_stream_equals_batch(spark, sf001, scratch):
@@ -140,7 +140,7 @@ def test_daily_change_feed_stream_equals_batch(spark, sf001, scratch):
     change_feed.follow(
         polls.flatten_posts(stream), change_feed.POSTS, scratch, topic_writer(out), daily_reset=True
     ).awaitTermination()
-    got = as_rows(change_feed.read_files(spark, out))
+    got = as_rows(change_feed.read_files(spark, out).drop("polled_at", "position"))
     assert got == as_rows(changes.post_change_feed(job.posts(), daily_reset=True))
 
 

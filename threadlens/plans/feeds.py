@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from threadlens import schemas, tables
 from threadlens.operators import changes
 from threadlens.plans.job import Job
+from threadlens.plans.refresh import refresh, served_tables
+from threadlens.plans.speed import run_speed_layer, topics_of
 from threadlens.sources import polls
 from threadlens.streaming import change_feed
 from threadlens.streaming.topics import read_files_stream, topic_writer
@@ -95,15 +97,34 @@ def stream_changes(
             source = read_files_stream(spark, comment_polls, schemas.COMMENT_POLL, "parquet", options)
             records, feed, fields = polls.flatten_comments(source), change_feed.COMMENTS, ANSWER_MESSAGE_FIELDS
         target = (topics or {}).get(kind, f"{output}/{kind}_changes")
-        write = topic_writer(target, topic_format)
-        if as_messages:
-            write = _as_messages(write, fields)
+        shape = _messages(fields, topic_format) if as_messages else _records(feed)
+        write = _shaped(topic_writer(target, topic_format), shape)
         started.append(change_feed.follow(records, feed, f"{output}/state/{kind}", write, trigger))
     return started
 
 
-def _as_messages(write, fields):
-    return lambda records, batch_id: write(encode(records, fields), batch_id)
+def _shaped(write, shape):
+    return lambda records, batch_id: write(shape(records), batch_id)
+
+
+def _records(feed: change_feed.Feed):
+    return lambda records: records.select(*feed.columns, "is_update")
+
+
+def _messages(fields: tuple[str, ...], topic_format: str):
+    """Change records as topic messages. A broker numbers and dates them as they arrive;
+    landed ones carry the visiting order of their polls instead."""
+
+    def shape(records: DataFrame) -> DataFrame:
+        value = F.to_json(F.struct(*fields), JSON_OUT).alias("value")
+        if topic_format == "kafka":
+            return records.select(value)
+        at = "polled_at" if "polled_at" in records.columns else "fetched_at"
+        position = F.col("position") if "position" in records.columns else F.lit(0)
+        offset = F.shiftleft("poll_id", 16) + position  # a listing has far fewer posts
+        return records.select(F.lit(0).alias("partition"), offset.alias("offset"), F.col(at).alias("arrived_at"), value)
+
+    return shape
 
 
 def _stream_feed(spark: SparkSession, folder: str, kind: str) -> DataFrame:
@@ -134,7 +155,31 @@ def poll_changes_to_topics(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{job.output}/collector"
     for q in stream_changes(spark, job.input_path("post_polls"), job.input_path("comment_polls"), out):
         q.awaitTermination()
-    return change_feed.read_files(spark, f"{out}/question_changes")
+    return change_feed.read_files(spark, f"{out}/question_changes").select("value")
+
+
+def run_live_system(spark: SparkSession, inputs: str, output: str) -> DataFrame:
+    """One run of the whole live system over what has landed; returns the questions serving table.
+
+    Landed polls become change messages on both topics, the speed layer folds these into the
+    latest tables and quarantines what it can't use, and a refresh brings statistics, serving
+    tables and trending list up to date. Every stage resumes where its last run ended, so
+    polls can arrive in any number of runs and a run without new polls changes nothing."""
+    job = Job(spark, inputs, output)
+    topics = f"{output}/topics"
+    for query in stream_changes(spark, job.input_path("post_polls"), job.input_path("comment_polls"), topics):
+        query.awaitTermination()
+    landed = topics_of(f"{topics}/question_changes", f"{topics}/answer_changes")
+    for topic in landed:
+        tables.make_dir(spark, topic.location)  # there may have been no change yet
+    for query in run_speed_layer(spark, *landed, job.lexicon_table(), f"{output}/speed", {"availableNow": True}):
+        query.awaitTermination()
+    return refresh(spark, inputs, output, speed_output=f"{output}/speed")
+
+
+def collector_to_serving(spark: SparkSession, folder: str) -> DataFrame:
+    """``run_live_system`` over ``folder``: from landed polls to refreshed serving tables."""
+    return run_live_system(spark, folder, served_tables(spark, folder).replace("/served-", "/live-"))
 
 
 

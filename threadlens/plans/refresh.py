@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import tables
-from threadlens.operators import layers, ranking, serving, stats
+from threadlens.operators import audit, layers, ranking, serving, stats
 from threadlens.plans.batch import run_batch_layer
 from threadlens.plans.job import LAYERS_SQL, Job
+from threadlens.sources.store import cells_to_rows
 from threadlens.streaming import speed_layer
 from threadlens.streaming.speed_layer import QUESTIONS
 
@@ -113,7 +114,7 @@ def refresh(
     return written["questions_serving"]
 
 
-SOURCES = ("questions_raw", "answers_raw", "question_events", "answer_events", "lexicon")
+SOURCES = ("questions_raw", "answers_raw", "question_events", "answer_events", "lexicon", "post_polls", "comment_polls")
 
 
 def served_tables(spark: SparkSession, folder: str) -> str:
@@ -155,6 +156,20 @@ def _chosen(spark: SparkSession, folder: str, question_id: str | None) -> str |
     return None if top is None else top["q_id"]
 
 
+def store_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The old wide-column store against the refreshed serving tables, counted per field.
+
+    Every value that isn't the same is written to ``store_differences`` with its key."""
+    job = Job(spark, folder)
+    rows = audit.compared(
+        cells_to_rows(job.store_cells()),
+        _served(spark, folder, "questions_serving"),
+        _served(spark, folder, "answers_serving"),
+    )
+    job.publish(rows.where("outcome != 'same'"), "store_differences")
+    return audit.summary(rows)
+
+
 def trending_details(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshed trending list with each question's serving details."""
     listed = _served(spark, folder, "trending")

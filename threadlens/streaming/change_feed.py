@@ -71,7 +71,9 @@ def follow_batch(
     write: Callable[[DataFrame, int], None],
     daily_reset: bool = False,
 ) -> None:
-    """Write the change records of one micro-batch and remember its last record per key."""
+    """Write the change records of one micro-batch and remember its last record per key.
+
+    ``write`` gets the feed's columns, ``is_update``, and what else orders the records."""
     spark = batch.sparkSession
     if tables.batch_committed(spark, state, batch_id) or batch.isEmpty():
         return
@@ -83,7 +85,8 @@ def follow_batch(
             before.withColumn("_before", F.lit(True)), allowMissingColumns=True
         )
         found = change_feed(both, feed.keys, feed.order, COMPARED, feed.order[0], daily_reset)
-        write(found.where(~F.col("_before")).select(*feed.columns, "is_update"), batch_id)
+        arrival = [c for c in feed.order if c not in feed.columns]
+        write(found.where(~F.col("_before")).select(*feed.columns, "is_update", *arrival), batch_id)
         tables.append_batch(_last(records, feed), state, batch_id)
     finally:
         records.unpersist()
