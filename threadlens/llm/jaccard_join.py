@@ -9,8 +9,9 @@ white space). Two documents link when their sets' similarity reaches the thresho
    come from all documents, in a table of fixed size: any order is right, a rarer start is
    faster.
 3. Pairs must pass the length filter, the positional filter (what can still follow a
-   shared n-gram at these positions) and the suffix filter (how far apart the sets' counts
-   are in fixed ranges of hashes). Each pair left is verified once, on the whole texts.
+   shared n-gram at these positions) and the suffix filter (in how many ranges of hashes one
+   set has an odd count and the other an even one: each takes an n-gram that only one of
+   them has). Each pair left is verified once, on the whole texts.
 
 The result is components, so links between documents that are already connected add
 nothing. Each prefix n-gram therefore first links its documents to the one whose n-gram
@@ -35,8 +36,8 @@ from .ordering import frozen, sent_if_small
 
 #: Counters for the rare-first order, whatever the size of the corpus.
 COUNTERS = 1 << 17
-#: Ranges of hashes whose counts the suffix filter compares.
-RANGES = 16
+#: Ranges of hashes that the suffix filter compares, a bit for each; a multiple of 64.
+RANGES = 512
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -84,15 +85,15 @@ def _describe(
             n = len(found)
             length = n - -(-percent * n // 100) + 1 if n else 0
             rare_first = found[np.argsort(seen[_slots(found)], kind="stable")[:length]]
-            ranges = np.bincount((found >> np.uint64(60)).astype(np.int64), minlength=RANGES)
-            rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), ranges, rare_first.view(np.int64)))
-        sizes, keys, ranges, prefixes = zip(*rows) if rows else ((), (), (), ())
+            odd = np.bincount((found % np.uint64(RANGES)).astype(np.int64), minlength=RANGES) % 2 == 1
+            rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), np.packbits(odd).view(np.int64), rare_first.view(np.int64)))
+        sizes, keys, odds, prefixes = zip(*rows) if rows else ((), (), (), ())
         yield pa.record_batch(
             {
                 "doc_id": batch.column("doc_id"),
                 "n": pa.array(sizes, pa.int32()),
                 "set_key": pa.array(keys, pa.binary()),
-                "ranges": pa.array(ranges, pa.list_(pa.int32())),
+                "odd": pa.array(odds, pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
@@ -124,8 +125,14 @@ def _may_link(a: dict[str, Column], b: dict[str, Column], percent: int) -> Colum
     return length & (following >= _needed(n, m, percent))
 
 
+def _close(a: Column, b: Column, n: Column, m: Column, percent: int) -> Column:
+    """Suffix filter for two sets with bits ``a`` and ``b`` for their ranges with odd counts."""
+    apart = sum(F.bit_count(F.get(a, F.lit(k)).bitwiseXOR(F.get(b, F.lit(k)))) for k in range(RANGES // 64))
+    return apart <= n + m - 2 * _needed(n, m, percent)
+
+
 def _of(prefix: str) -> dict[str, Column]:
-    return {name: F.col(f"{prefix}.{name}") for name in ("id", "n", "at", "component")}
+    return {name: F.col(f"{prefix}.{name}") for name in ("id", "n", "at", "component", "odd")}
 
 
 class _Join:
@@ -147,7 +154,7 @@ class _Join:
             texts.mapInArrow(
                 partial(_describe, ngram=ngram, percent=percent, seen=seen),
                 f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n int, set_key binary, "
-                "ranges array<int>, prefix array<long>",
+                "odd array<long>, prefix array<long>",
             )
         )
         self.shared = frozen(self._shared_ngrams())
@@ -166,22 +173,10 @@ class _Join:
         return grams.join(sent_if_small(several), "gram", "left_semi")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
-        """The candidate pairs ``(a, b)`` that reach the threshold."""
-        size = self.described.select("doc_id", "n", "ranges")
-        apart = F.aggregate(
-            F.zip_with("x.ranges", "y.ranges", lambda p, q: F.abs(p - q)), F.lit(0), lambda s, v: s + v
-        )
-        # Hashes that only one of the sets has: counts by range can't exceed what may differ.
-        close = (
-            pairs.join(size.alias("x"), F.col("a") == F.col("x.doc_id"))
-            .join(size.alias("y"), F.col("b") == F.col("y.doc_id"))
-            .where(apart <= F.col("x.n") + F.col("y.n") - 2 * _needed(F.col("x.n"), F.col("y.n"), self.percent))
-            .select("a", "b")
-            .distinct()
-        )
+        """The pairs ``(a, b)`` that reach the threshold, by their whole texts."""
         ends = self.texts
         with_texts = (
-            close.join(ends.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
+            pairs.join(ends.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(ends.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b")
         )
@@ -190,6 +185,18 @@ class _Join:
             partial(_verify, ngram=self.ngram, percent=self.percent), f"a {id_type}, b {id_type}"
         )
 
+    def close(self, pairs: DataFrame) -> DataFrame:
+        """The pairs ``(a, b)`` that pass the suffix filter."""
+        sets = self.described.select("doc_id", "n", "odd")
+        near = _close(F.col("x.odd"), F.col("y.odd"), F.col("x.n"), F.col("y.n"), self.percent)
+        return (
+            pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
+            .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
+            .where(near)
+            .select("a", "b")
+            .distinct()
+        )
+
     def links(self) -> DataFrame:
         """Verified links that connect every component."""
         first = {name: F.col(f"first.{name}") for name in ("id", "n", "at")}
@@ -201,7 +208,7 @@ class _Join:
             .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b"))
             .distinct()
         )
-        near = frozen(self.verified(to_first))
+        near = frozen(self.verified(self.close(to_first)))
         known = components(near)
         rows = self.shared.join(known, "id", "left").select(
             "gram", "id", "n", "at", F.coalesce("component", "id").alias("component")
@@ -216,7 +223,8 @@ class _Join:
             .where("components > 1")
             .select("gram", F.col("most.component").alias("largest"))
         )
-        open_rows = rows.join(largest, "gram")
+        odd = self.described.select(F.col("doc_id").alias("id"), "odd")
+        open_rows = rows.join(largest, "gram").join(odd, "id")
         others = open_rows.where("component != largest")
         x, y = _of("x"), _of("y")
         once = (y["component"] == F.col("y.largest")) | (x["id"] < y["id"])
@@ -224,6 +232,7 @@ class _Join:
             others.alias("x")
             .join(open_rows.alias("y"), F.col("x.gram") == F.col("y.gram"))
             .where((x["component"] != y["component"]) & once & _may_link(x, y, self.percent))
+            .where(_close(x["odd"], y["odd"], x["n"], y["n"], self.percent))
             .select(F.least(x["id"], y["id"]).alias("a"), F.greatest(x["id"], y["id"]).alias("b"))
             .distinct()
             .join(to_first, ["a", "b"], "left_anti")
