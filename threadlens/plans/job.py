@@ -317,18 +317,6 @@ class Job:
     def refreshed_trending(self) -> DataFrame:
         return ranking.refresh_trending(self.trending(), self.latest_questions())
 
-    def most_answered_question(self) -> str | None:
-        """Id of the question with the most current answers (ties: smallest id)."""
-        row = (
-            self.answers_current()
-            .groupBy("q_id")
-            .count()
-            .orderBy(F.col("count").desc(), F.col("q_id").asc())
-            .select("q_id")
-            .first()
-        )
-        return None if row is None else row[0]
-
     # ------------------------------------------------------------------ polls
 
     @_once

@@ -22,7 +22,6 @@ Work folder
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import tempfile
 import uuid
