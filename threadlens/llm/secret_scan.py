@@ -67,13 +67,16 @@ def _usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_of(texts: DataFrame) -> Language:
     """Transitions and dictionary of all rows of ``texts`` (one column of text)."""
     usage = texts.mapInArrow(_usage, "key string, seen long").groupBy("key").agg(F.sum("seen").alias("seen"))
-    is_pair = F.col("key").rlike("^[0-9]")
-    pairs = np.ones(CLASSES * CLASSES)
-    for key, seen in usage.where(is_pair).collect():  # a row per pair of classes
-        pairs[int(key)] += seen
+    # All pairs of classes, whose keys are numbers, come first; then the most frequent words.
+    first = usage.orderBy(F.col("key").rlike("^[0-9]").desc(), F.desc("seen"), "key").limit(CLASSES**2 + DICTIONARY_WORDS)
+    pairs, words = np.ones(CLASSES**2), set()
+    for key, seen in first.collect():
+        if key.isdigit():
+            pairs[int(key)] += seen
+        else:
+            words.add(key)
     pairs = pairs.reshape(CLASSES, CLASSES)
-    frequent = usage.where(~is_pair).orderBy(F.desc("seen"), "key").limit(DICTIONARY_WORDS)
-    return Language(np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(r[0] for r in frequent.collect()))
+    return Language(np.log(pairs / pairs.sum(axis=1, keepdims=True)), frozenset(words))
 
 
 def _covered(candidate: str, dictionary: frozenset[str]) -> float:
