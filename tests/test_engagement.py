@@ -171,3 +171,19 @@ def test_store_audit(spark, folder):
                     same = a == b if field in ("text", "votes", "total_answers") else abs(number(a) - b) < 0.00006
                 found[0 if same else 1] += 1
     compare(refresh.store_audit(spark, folder).collect(), counts)
+
+
+def test_topics_follow_the_themes_of_texts(spark, folder):
+    """Made-up questions on three themes, and every real one in some topic."""
+    from threadlens.operators.topics import topics_of
+
+    themes = [["bread", "oven", "flour", "yeast"], ["engine", "brake", "wheel", "gear"], ["violin", "chord", "tempo", "opera"]]
+    texts = [(" ".join(themes[k % 3][(k // 3 + j) % 4] for j in range(3)) + " how", k % 3) for k in range(0, 90)]
+    asked = spark.createDataFrame(texts, "text string, votes bigint")
+    got = topics_of(asked, topics=3).collect()
+    assert sorted((r["avg_votes"], r["questions"]) for r in got) == [(0.0, 30), (1.0, 30), (2.0, 30)]
+    assert all(set(r["leading_words"]) == set(themes[int(r["avg_votes"])]) for r in got)
+    assert topics_of(asked.limit(0)).count() == 0
+    assert topics_of(asked.limit(1)).first()["questions"] == 1
+    total = Job(spark, folder).questions_current().count()
+    assert sum(r["questions"] for r in engagement.question_topics(spark, folder).collect()) == total
