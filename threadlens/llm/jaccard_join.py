@@ -140,7 +140,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, ngram: int, percent: int):
         self.ngram, self.percent = ngram, percent
-        texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+        self.texts = texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         counts = (
             texts.select("text")
             .mapInArrow(partial(_count, ngram=ngram), "slot int, seen long")
@@ -158,8 +158,6 @@ class _Join:
             )
         )
         self.shared = frozen(self._shared_ngrams())
-        involved = sent_if_small(self.shared.select(F.col("id").alias("doc_id")).distinct())
-        self.texts = frozen(texts.join(involved, "doc_id", "left_semi"))
 
     def _shared_ngrams(self) -> DataFrame:
         """Prefix n-grams that several classes have: ``gram``, ``id``, ``n``, ``at`` of each such row."""
@@ -174,7 +172,9 @@ class _Join:
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that reach the threshold, by their whole texts."""
-        ends = self.texts
+        pairs = frozen(pairs)
+        ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        ends = self.texts.join(sent_if_small(ids), "doc_id", "left_semi")
         with_texts = (
             pairs.join(ends.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(ends.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
