@@ -31,7 +31,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, jaccard_join.similar_groups(docs).where("doc_id != component_id"))
+    groups = jaccard_join.similar_groups(docs, count_links=False)
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 
 from tests.llm.conftest import odd_rows, prose
+from threadlens.llm import jaccard_join
 from threadlens.llm.jaccard_join import similar_groups
 
 
@@ -50,3 +51,23 @@ def test_groups_equal_all_pairs(spark, odd_docs, ngram, percent):
 
 def test_no_documents(no_docs):
     assert similar_groups(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("block", [200, 1 << 18])
+def test_links_inside_a_group_are_counted(spark, monkeypatch, block):
+    """Copies, a pair, and a long group in which some documents link and some don't, in one block or many."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_NGRAMS", block)
+    base = prose(21, 100).split()
+    texts = [" ".join(base[:k] + [f"edit{k}"] * (k % 4) + base[k + k % 4 :]) for k in range(0, 90, 3)]
+    texts += [texts[4], texts[4], prose(22, 80), prose(22, 80) + " end", prose(23, 50), prose(23, 50), prose(24, 9), ""]
+    sets = []
+    for text in texts:
+        words = text.encode().lower().split()
+        sets.append({tuple(words[i : i + 3]) for i in range(len(words) - 2)})
+    want = {
+        i: sum(i != j and bool(one) and 100 * len(one & other) >= 90 * len(one | other) for j, other in enumerate(sets))
+        for i, one in enumerate(sets)
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    assert {r["doc_id"]: r["n_links"] for r in similar_groups(docs, 3, 90).collect()} == want
+    assert set(want.values()) == {0, 1, 10, 31}

@@ -13,11 +13,14 @@ white space). Two documents link when their sets' similarity reaches the thresho
    set has an odd count and the other an even one: each takes an n-gram that only one of
    them has). Each pair left is verified once, on the whole texts.
 
-The result is components, so links between documents that are already connected add
-nothing. Each prefix n-gram therefore first links its documents to the one whose n-gram
-comes earliest, which joins most near copies with a pair per document. Then all pairs left
-between different components are verified. Large groups of near copies thus cost a few
-pairs per document, and no link is lost.
+Components come first. Each prefix n-gram links its documents to the one whose n-gram comes
+earliest, which joins most near copies with a pair per document. Then all pairs left between
+different components are verified. Large groups of near copies thus cost a few pairs per
+document, and no link between components is lost.
+
+Every link lies inside a component, so the links of a document are counted there: all pairs
+of different sets in a component are compared. Large components are cut into blocks, and
+each pair of blocks is a task of its own.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ from .ordering import frozen, sent_if_small
 COUNTERS = 1 << 17
 #: Ranges of hashes that the suffix filter compares, a bit for each; a multiple of 64.
 RANGES = 512
+#: N-grams in a block of a component, about; two blocks are compared in memory.
+BLOCK_NGRAMS = 1 << 18
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -56,6 +61,10 @@ def shingle_set(text: bytes | None, ngram: int) -> np.ndarray:
     return np.unique(rolled)
 
 
+def _set_key(found: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(found.tobytes())
+
+
 def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes * _ODD[1] >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
@@ -86,7 +95,7 @@ def _describe(
             length = n - -(-percent * n // 100) + 1 if n else 0
             rare_first = found[np.argsort(seen[_slots(found)], kind="stable")[:length]]
             odd = np.bincount((found % np.uint64(RANGES)).astype(np.int64), minlength=RANGES) % 2 == 1
-            rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), np.packbits(odd).view(np.int64), rare_first.view(np.int64)))
+            rows.append((n, _set_key(found), np.packbits(odd).view(np.int64), rare_first.view(np.int64)))
         sizes, keys, odds, prefixes = zip(*rows) if rows else ((), (), (), ())
         yield pa.record_batch(
             {
@@ -112,6 +121,38 @@ def _verify(batches: Iterator[pa.RecordBatch], ngram: int, percent: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _count_links(blocks: pa.Table, ngram: int, percent: int) -> pa.Table:
+    """Links of each set in one block with others of it, or in two blocks with those of the other."""
+    sets = {}
+    for key, copies, block, text in zip(*(blocks.column(c) for c in ("set_key", "copies", "block", "text"))):
+        found = shingle_set(text.as_py(), ngram)
+        if _set_key(found) == key.as_py():  # an id can have several texts
+            sets[key.as_py()] = (block.as_py(), copies.as_py(), found)
+    keys = sorted(sets, key=lambda key: sets[key][0])
+    block, copies = (np.array([sets[key][k] for key in keys], np.int64) for k in (0, 1))
+    sizes = np.array([len(sets[key][2]) for key in keys], np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    links = np.zeros(len(keys), np.int64)
+    if keys:
+        distinct, grams = np.unique(np.concatenate([sets[key][2] for key in keys]), return_inverse=True)
+        held = np.zeros(len(distinct), np.uint8)
+    second = int(np.searchsorted(block, block[0], "right")) if keys else 0
+    two = blocks.column("low")[0] != blocks.column("high")[0]
+    for k in range(second if two else len(keys)):
+        at = second if two else k + 1
+        if at == len(keys):
+            break
+        own = grams[starts[k] : ends[k]]
+        held[own] = 1
+        shared = np.add.reduceat(held[grams[starts[at] :]], starts[at:] - starts[at], dtype=np.int64)
+        held[own] = 0
+        linked = 100 * shared >= percent * (sizes[k] + sizes[at:] - shared)
+        links[k] += copies[at:][linked].sum()
+        links[at:][linked] += copies[k]
+    return pa.table({"set_key": pa.array(keys, pa.binary()), "links": pa.array(links, pa.int64())})
+
+
 def _needed(n: Column, m: Column, percent: int) -> Column:
     """Least intersection that sets of sizes ``n`` and ``m`` need to reach the threshold."""
     return F.ceil((n + m) * percent / F.lit(100 + percent))
@@ -239,29 +280,73 @@ class _Join:
         )
         return near.union(self.verified(across))
 
+    def with_links(self, classes: DataFrame) -> DataFrame:
+        """``classes`` with ``n_links``: how many other documents each document of a class links with."""
+        ngram, percent = self.ngram, self.percent
+        # The sets of a component of two are linked, or it would not be one.
+        linked = (F.count(F.lit(1)) == 2) & (F.min("id") != F.max("id"))
+        groups = (
+            classes.groupBy("component_id")
+            .agg(
+                F.count(F.lit(1)).alias("sets"),
+                F.when(linked, F.sum("copies")).alias("documents"),
+                F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"),
+            )
+            .where("sets > 1 and component_id is not null")
+        )
+        grouped = frozen(classes.join(groups, "component_id", "left"))
+        compared = grouped.where("sets > 1 and documents is null").select(
+            F.col("id").alias("doc_id"), "set_key", "copies", "component_id", "blocks",
+            F.pmod(F.xxhash64("set_key"), "blocks").alias("block"),
+        )
+        pairs = F.transform(
+            F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
+            lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
+        )
+        counted = (
+            self.texts.join(sent_if_small(compared), "doc_id")
+            .select("component_id", "block", "set_key", "copies", "text", F.inline(pairs))
+            .groupBy("component_id", "low", "high")
+            .applyInArrow(lambda blocks: _count_links(blocks, ngram, percent), "set_key binary, links long")
+            .groupBy("set_key")
+            .agg(F.sum("links").alias("links"))
+        )
+        others = F.coalesce("documents", F.col("copies") + F.coalesce("links", F.lit(0))) - 1
+        return grouped.join(counted, "set_key", "left").select(
+            *classes.columns, F.when(F.col("id").isNotNull(), others).alias("n_links")
+        )
+
 
-def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    ``component_id`` is the smallest id reachable over links. A text without words, or a NULL
-    one, has an empty set and links with nothing. Rows that share an id count as one document.
-    A row without an id gets the component of the rows with an equal set, or NULL.
+    ``component_id`` is the smallest id reachable over links, ``n_links`` the number of other
+    documents that the document itself links with, copies included; without ``count_links``
+    that column is left out. A text without words, or a NULL one, has an empty set and links
+    with nothing. Rows that share an id count as one document. A row without an id gets the
+    component and links of the documents with an equal set, or NULL.
     """
     join = _Join(docs, ngram, percent)
     described = join.described.select("doc_id", "n", "set_key")
     found = components(join.links())
     classes = (
         described.where("n > 0")
-        .groupBy("set_key")
-        .agg(F.min("doc_id").alias("id"))
+        .distinct()  # a row per document and set, so a frequent set is reduced in each task
+        .groupBy("set_key", "n")
+        .agg(F.min("doc_id").alias("id"), F.count("doc_id").alias("copies"))
         .join(found, "id", "left")
-        .select("set_key", F.coalesce("component", "id").alias("component_id"))
+        .select("set_key", "n", "id", "copies", F.coalesce("component", "id").alias("component_id"))
     )
-    filled = described.where("n > 0").join(classes, "set_key").select("doc_id", "n", "component_id")
-    empty = described.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
-    return filled.union(empty).select("doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id")
+    columns = ["doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id"]
+    empty = described.where("n = 0").withColumn("component_id", F.col("doc_id"))
+    if count_links:
+        classes = join.with_links(classes)
+        columns.append("n_links")
+        empty = empty.withColumn("n_links", F.lit(0).cast("long"))
+    filled = described.where("n > 0").join(classes.drop("n", "id", "copies"), "set_key")
+    return filled.select(*columns).union(empty.select(*columns))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents whose sets of three-word shingles are at least 90 % alike."""
+    """Groups of documents whose sets of three-word shingles are at least 90 % alike, and their links."""
     return similar_groups(spark.read.parquet(f"{folder}/documents.parquet"), ngram=3, percent=90)
