@@ -91,13 +91,22 @@ def test_lines_on_many_sites_are_removed(spark, min_sites):
         shared = [f"line of {n} sites" for n in (1, 2, 4, 5, 6, 19, 20, 23) if k % 30 < n]
         rows.append((k, "\n".join([f"own {k}", "", *shared, "  often here " * (k % 30 == 3)]), f"s{k % 30}", "x"))
     rows += [(90, None, "s1", "x"), (91, "", None, None), (91, "line of 1 sites", None, None)]
-    sites = defaultdict(set)
-    for _, text, site, _ in rows:
+    sites, first = defaultdict(set), {}
+    for i, text, site, _ in rows:
         for line in (text or "").split("\n"):
             sites[line.strip()].add(site)
+            first[line.strip()] = min(i, first.get(line.strip(), i))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, site string")
     got = boilerplate.without_boilerplate(docs, min_sites)
     assert got.columns == [*docs.columns, "n_lines", "n_removed"]
-    keep = lambda line: not line.strip() or len(sites[line.strip()]) < min_sites
-    want = [(i, t and "\n".join(filter(keep, t.split("\n")))) for i, t, _, _ in rows]
+    keep = lambda i, line: not line.strip() or len(sites[line.strip()]) < min_sites or first[line.strip()] == i
+    want = [(i, t and "\n".join(line for line in t.split("\n") if keep(i, line))) for i, t, _, _ in rows]
     assert sorted((r["doc_id"], str(r["text"])) for r in got.collect()) == sorted((i, str(t)) for i, t in want)
+
+
+def test_text_copied_to_many_sites_survives_once(spark):
+    text = "\n".join(prose(200 + k, 12) for k in range(4))
+    rows = [(k, text + "\nedited" * (k % 2), f"s{k}") for k in range(3, 15)] + [(None, text, "s1")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(3)
+    got = {r["doc_id"]: r["text"] for r in boilerplate.without_boilerplate(docs).collect()}
+    assert got == {None: "", 3: text + "\nedited"} | {k: "" for k in range(4, 15)}

@@ -5,6 +5,9 @@ hash. HyperLogLog sketches of its sites are built where the rows are and merged
 aggregation, so a line that every page carries costs a few bytes per task. Sketches give
 estimates: only lines whose estimate is near the threshold get an exact distinct count.
 
+The document with the smallest id that has a widespread line keeps it. A text that was copied
+to many sites, whole or with edits, thus survives once instead of vanishing everywhere.
+
 Lines are compared without blanks around them; empty lines stay. A NULL source is a site of
 its own. A NULL text has no lines and stays NULL.
 """
@@ -33,26 +36,30 @@ def _line_key(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The ``key`` of every line that at least ``min_sites`` distinct values of ``site`` have."""
+    """``key`` and ``first`` of every line that at least ``min_sites`` distinct values of ``site`` have.
+
+    ``first`` is the smallest ``doc_id`` with the line; NULL if no row with it has an id.
+    """
     spread = frozen(
         lines.groupBy("key")
-        .agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-        .select("key", F.hll_sketch_estimate("sketch").alias("sites"))
+        .agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"), F.min("doc_id").alias("first"))
+        .select("key", "first", F.hll_sketch_estimate("sketch").alias("sites"))
         .where(F.col("sites") >= int(min_sites * (1 - NEAR)))
     )
     sure = F.col("sites") > min_sites * (1 + NEAR)
     exact = (
-        lines.join(spread.where(~sure), "key", "left_semi")
+        lines.select("key", "site")
+        .join(spread.where(~sure).select("key", "first"), "key")
         .distinct()  # a row per line and site, so a frequent line is reduced in each task
-        .groupBy("key")
+        .groupBy("key", "first")
         .agg(F.count(F.lit(1)).alias("sites"))
         .where(F.col("sites") >= min_sites)
     )
-    return spread.where(sure).select("key").union(exact.select("key"))
+    return spread.where(sure).select("key", "first").union(exact.select("key", "first"))
 
 
 def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``docs`` with widespread lines taken out of ``text``, and ``n_lines`` and ``n_removed``.
+    """``docs`` with widespread lines taken out of ``text``, but for their first document, and ``n_lines`` and ``n_removed``.
 
     ``docs``: ``doc_id``, ``text``, ``source`` and any other columns but those two. Rows that
     share id and text are cleaned alike.
@@ -66,8 +73,9 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
             F.posexplode(F.transform(split, _line_key)).alias("place", "key"),
         ).where("key is not null")
     )
-    spread = widespread_lines(lines.select("key", "site"), min_sites)
-    removed = lines.join(spread, "key").groupBy("_row").agg(F.collect_set("place").alias("_removed"))
+    spread = widespread_lines(lines.select("key", "site", "_row.doc_id"), min_sites)
+    repeated = lines.join(spread, "key").where(~F.col("_row.doc_id").eqNullSafe(F.col("first")))
+    removed = repeated.groupBy("_row").agg(F.collect_set("place").alias("_removed"))
     kept = F.filter(split, lambda line, i: ~F.array_contains("_removed", i))
     return (
         docs.withColumn("_row", row)
@@ -80,6 +88,6 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
 
 
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that five or more sources share."""
+    """Every document without the lines that five or more sources share and an earlier document keeps."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "source", "text")
     return without_boilerplate(docs).select("doc_id", "n_lines", "n_removed", "text")
