@@ -4,6 +4,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.llm.conftest import odd_rows
@@ -114,3 +115,23 @@ def test_secrets_are_told_from_other_candidates(spark, no_docs):
     assert all(r["is_secret"] == secret[r["doc_id"]] for r in judged)
     assert all(r["is_secret"] for r in secret_scan.judged(found, secret_scan.fit(found, labels.limit(0))).collect())
     assert secret_scan.candidates(no_docs.withColumnRenamed("source", "path"), language).count() == 0
+
+
+# The credentials are made up.
+@pytest.mark.parametrize(
+    "text, value",
+    [
+        ("password=hunter2", "hunter2"),
+        ("password=Tr0ub4dor&3 next", "Tr0ub4dor&3"),
+        ('password="S3cret!Pass#2024xyz"', "S3cret!Pass#2024xyz"),
+        ("password=correcthorsebatterystaple", "correcthorsebatterystaple"),
+        ("DB_PASSWORD = 'two words';", "two words"),
+        ('{"api_key": "x"}', "x"),
+        ("Pwd=abc;Server=here", "abc"),
+    ],
+)
+def test_values_of_secret_names_are_candidates(text, value):
+    language = secret_scan.Language(np.zeros((secret_scan.CLASSES, secret_scan.CLASSES)), frozenset())
+    found = secret_scan.findings_in(text, "", language)
+    assert [text[f["start"] : f["end"]] for f in found] == [value]
+    assert np.isfinite(found[0]["features"]).all()

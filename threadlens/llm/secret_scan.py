@@ -1,7 +1,8 @@
 """Secret scanning: candidates from texts, and a random forest that removes false positives.
 
-Candidates are long runs of characters that keys, tokens and passwords are made of, with a
-digit in them. Most are harmless: numbers, identifiers, hashes. The forest learns from
+Candidates are long runs of characters that keys and tokens are made of, with a digit in
+them, and all values assigned to a name like a password's, token's, key's or secret's, whatever
+they are made of. Most are harmless: numbers, identifiers, hashes. The forest learns from
 labelled findings which are secrets, by
 
 - the candidate's length and shares of digits and capitals,
@@ -29,6 +30,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
+_SECRET_NAME = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|token|key|secret)[\w-]*[\"'\]]*[ \t]*\Z", re.IGNORECASE)
+_SIGN = re.compile(r"[:=][=>]?[ \t]*")
+#: A quoted value, or one up to white space or the next assignment.
+_VALUE = re.compile(r""" "((?:[^"\\\n]|\\.)*)" | '((?:[^'\\\n]|\\.)*)' | ((?:(?![&;,][\w.-]+=)\S)+) """, re.VERBOSE)
+_CLOSING = "\"'`,;)]}"
 _WORD = re.compile(r"[A-Za-z]{4,}")
 #: Words in the dictionary: the most frequent ones of the corpus.
 DICTIONARY_WORDS = 20_000
@@ -98,12 +104,29 @@ def _indicators(parts: list[str]) -> np.ndarray:
     return flags
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate, one for each start."""
+    ends = dict(match.span() for match in _CANDIDATE.finditer(text))
+    last = 0
+    for sign in _SIGN.finditer(text):
+        # Only what lies between two signs on a line is searched for a name, so each character once.
+        line = max(last, text.rfind("\n", last, sign.start()) + 1)
+        last = sign.end()
+        if _SECRET_NAME.search(text, line, sign.start()) and (value := _VALUE.match(text, last)):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 3:
+                end = start + (len(value[3].rstrip(_CLOSING)) or len(value[3]))
+            if end > start:
+                ends[start] = max(end, ends.get(start, end))
+    return sorted(ends.items())
+
+
 def findings_in(text: str, path: str, language: Language) -> list[dict]:
     """Candidates of one text with their places (code points) and features."""
     found = []
     from_path = _indicators(re.findall(r"[A-Za-z0-9]+", path))
-    for match in _CANDIDATE.finditer(text):
-        value, (start, end) = match.group(), match.span()
+    for start, end in _spans(text):
+        value = text[start:end]
         classes = _CLASS[np.frombuffer(value.encode(), np.uint8)]
         before = re.findall(r"\w+", text[max(0, start - 60) : start])[-NEIGHBOURS:]
         after = re.findall(r"\w+", text[end : end + 60])[:NEIGHBOURS]
@@ -111,7 +134,7 @@ def findings_in(text: str, path: str, language: Language) -> list[dict]:
             np.log(len(value)),
             sum(c.isdigit() for c in value) / len(value),
             sum(c.isupper() for c in value) / len(value),
-            language.transitions[classes[:-1], classes[1:]].mean(),
+            language.transitions[classes[:-1], classes[1:]].mean() if len(classes) > 1 else 0.0,
             _covered(value, language.dictionary),
             *from_path,
             *_indicators(before),
