@@ -1,7 +1,11 @@
-"""Word sequences as column expressions, shared by the operators on word counts and shingles."""
+"""Texts and their words, shared by the operators on word counts, shingles and phrases."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,3 +34,18 @@ def word_count(text: Column, separator: str = BLANKS) -> Column:
     """Number of words; only the first and last piece of a split can be empty."""
     pieces = F.split(text, separator)
     return F.size(F.array_remove(pieces, "")).cast("long")
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows in slices of at most about ``size`` bytes of their binary column ``text``.
+
+    A longer text is a slice of its own, so what a task holds does not grow with the number
+    of long texts that arrive together."""
+    for batch in batches:
+        begin = total = 0
+        for k, own in enumerate(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()):
+            if total and total + own > size:
+                yield batch.slice(begin, k - begin)
+                begin, total = k, 0
+            total += own
+        yield batch.slice(begin)
