@@ -2,11 +2,13 @@
 
     python -m threadlens batch     --inputs DIR --output DIR [--exports csv [--multiline]]
     python -m threadlens refresh   --inputs DIR --output DIR [--exports csv [--multiline]]
+    python -m threadlens days      --inputs DIR --output DIR [--first DATE] [--last DATE]
     python -m threadlens speed     --inputs DIR --output DIR [--once] [--per-batch N] [--kafka SERVERS]
     python -m threadlens collector --inputs DIR --output DIR [--once]
 
 ``batch`` runs the batch layer, ``refresh`` the periodic serving refresh; both are
-one-shot jobs. ``speed`` folds the question and answer topics (landed message files
+one-shot jobs. ``days`` refreshes the tables of a batch run for the given days of the topics
+(by default all) and logs what each day changed. ``speed`` folds the question and answer topics (landed message files
 under ``--inputs``, or with ``--kafka`` the broker's topics) into the latest tables, and ``collector`` turns landed polls into
 change messages. These two keep running with a 300-second micro-batch, unless
 ``--once`` is given: then they process what is there and stop. ``--per-batch`` bounds a
@@ -17,15 +19,18 @@ spark-submit so the cluster's settings, including ``spark.checkpoint.dir``, appl
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="threadlens")
-    parser.add_argument("job", choices=["batch", "refresh", "speed", "collector"])
+    parser.add_argument("job", choices=["batch", "refresh", "days", "speed", "collector"])
     parser.add_argument("--inputs", required=True, help="folder holding the input tables")
     parser.add_argument("--output", required=True, help="folder for the written tables and state")
+    parser.add_argument("--first", type=date.fromisoformat, help="first UTC day to refresh for")
+    parser.add_argument("--last", type=date.fromisoformat, help="last UTC day to refresh for")
     parser.add_argument("--once", action="store_true", help="process available input and stop")
     parser.add_argument("--exports", choices=["parquet", "csv"], default="parquet",
                         help="format of the two batch exports (csv: ';'-separated with a header)")
@@ -51,6 +56,10 @@ def main(argv: list[str] | None = None) -> None:
             spark, args.inputs, args.output, args.exports, {"multi_line": args.multiline},
             speed_output=speed if tables.exists(spark, f"{speed}/latest_questions") else None,
         )
+    elif args.job == "days":
+        from threadlens.plans.daily import refresh_days
+
+        refresh_days(spark, args.inputs, args.output, args.first, args.last)
     elif args.job == "speed":
         from threadlens.plans.job import Job
         from threadlens.plans.speed import run_speed_layer, topics_of

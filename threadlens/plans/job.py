@@ -98,6 +98,15 @@ class Job:
         self._memo.clear()
         return self
 
+    def use_latest(self, questions: DataFrame, answers: DataFrame) -> "Job":
+        """Take the latest layers from these tables, which may have more columns."""
+        self._layers |= {
+            "latest_questions": questions.select(*QUESTIONS.schema.fieldNames()),
+            "latest_answers": answers.select(*ANSWERS.schema.fieldNames()),
+        }
+        self._memo.clear()
+        return self
+
     def use_stored_history(self) -> "Job":
         """Take scored questions and answers and their statistics from the tables a batch
         run left under ``output``; they are written first if there are none yet."""
@@ -231,6 +240,8 @@ class Job:
 
     @_once
     def question_stats(self, scored_q: DataFrame | None = None, scored_a: DataFrame | None = None) -> DataFrame:
+        if scored_q is None and scored_a is None and "question_stats" in self._layers:
+            return self._layers["question_stats"]
         q = scored_q if scored_q is not None else self.scored_questions()
         a = scored_a if scored_a is not None else self.scored_answers()
         return stats.question_stats(q, a)
@@ -291,6 +302,11 @@ class Job:
     def answers_current(self) -> DataFrame:
         return layers.current_answers(self.answers_union_all())
 
+    @_once
+    def history_answers_current(self) -> DataFrame:
+        """The answers that were current before the first message of the topics."""
+        return layers.current_answers(self.scored_answers().withColumn("layer", F.lit(layers.HISTORY)))
+
     @_once
     def merged_stats(self) -> DataFrame:
         """Stats table after the refresh merge: latest-layer questions get measures over

@@ -101,7 +101,12 @@ def refresh(
     job = Job(spark, inputs, output, exports, export_options).use_stored_history()
     if speed_output is not None:
         job.use_latest_tables(speed_output)
-    job.store_latest()
+    return publish_serving(job.store_latest())
+
+
+def publish_serving(job: Job) -> DataFrame:
+    """Write merged statistics, both serving tables and the trending list from the job's
+    stored layers; returns the questions serving rows."""
     merged = job.publish(job.merged_stats(), "question_stats_merged")
     current = job.questions_current()
     written = job.publish_all(
