@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,17 +31,51 @@ def test_targets_fill_up_to_the_caps(spark):
     assert got == pytest.approx(want)
 
 
-def test_mix_meets_every_budget_and_repeats(spark, odd_docs):
+def plain_mix(sized, targets):
+    """``{(doc_id, size): words taken}`` and words per source, by walking through each source's order."""
+    taken, totals = {}, {}
+    for source, target in targets.items():
+        own = [(r["doc_id"], r["size"]) for r in sized if r["source"] == source]
+        left, whole = round(target), sum(size for _, size in own)
+        epochs = left // whole if whole else 0
+        left -= epochs * whole
+        for doc_id, size in own:
+            more = size if 2 * left > size else 0
+            taken[doc_id, size] = epochs * size + (size if left >= size else more if left > 0 else 0)
+            left -= size
+        totals[source] = sum(taken[key] for key in own)
+    return taken, totals
+
+
+def test_whole_documents_are_taken_up_to_the_budget(spark):
+    pick = Random(3)
+    rows = [(k, "w " * pick.choice([1, 5, 40, 300, 0]), pick.choice(["a", "a", "a", "b", None]), k) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_chars bigint")
+    sized, cuts = mixing.mix(docs, [1, 2, 3])
+    targets = {r["source"]: r["target"] for r in cuts.collect()}
+    want, totals = plain_mix(sized.orderBy(mixing.mix_order()).collect(), targets)
+    assert all(abs(totals[s] - targets[s]) <= 151 for s in targets)
+    texts, got = {r[0]: r[1] for r in rows}, defaultdict(int)
+    for r in mixing.mixed_documents(docs, [1, 2, 3]).collect():
+        assert r["text"] == texts[r["doc_id"]]
+        got[r["doc_id"], words(r["text"])] += words(r["text"])
+    assert {k: v for k, v in want.items() if v} == {k: v for k, v in got.items() if v}
+
+
+def test_mix_of_odd_rows_repeats(spark, odd_docs):
     sized, cuts = mixing.mix(odd_docs, [1, 2, 3])
     assert sorted(r["size"] for r in sized.collect()) == sorted(words(r["text"]) for r in odd_docs.collect())
     taken, budget = defaultdict(int), {r["source"]: round(r["target"]) for r in cuts.collect()}
+    longest = defaultdict(int)
+    for r in sized.collect():
+        longest[r["source"]] = max(longest[r["source"]], r["size"])
     mixed = mixing.mixed_documents(odd_docs, [1, 2, 3])
     assert mixed.columns == odd_docs.columns
     rows = mixed.collect()
     for r in rows:
         taken[r["source"]] += words(r["text"])
         assert r["size"] == "own" and (r["text"] is None or r["n_chars"] == len(r["text"]))
-    assert {s: taken[s] for s in budget} == budget
+    assert all(abs(taken[s] - budget[s]) <= longest[s] / 2 for s in budget)
     again = mixing.mixed_documents(odd_docs.repartition(6), [1, 2, 3]).collect()
     assert sorted(map(str, again)) == sorted(map(str, rows))
     assert max(n for (n,) in mixed.where("doc_id = 12").groupBy("doc_id").count().select("count").collect()) <= 3

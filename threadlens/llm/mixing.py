@@ -1,9 +1,9 @@
-"""Mixing sources to target weights, with exact budgets and repeated epochs.
+"""Mixing sources to target weights, with whole documents and repeated epochs.
 
 Every document gets a hash-random key. A source takes its documents in key order until its
 budget of words is used up; a budget above the source's size starts the order anew. So a
 source's part of the mix is known from its whole epochs and one cut: the document at which
-the last epoch ends, and how many words of it are taken.
+the last epoch ends. That document is taken or left, whichever ends nearer to the budget.
 
 The cut is found by distributed prefix sums. Keys are uniform, so a key's range deals a
 source into ordered buckets of about equal size. Sums per bucket show in which one the
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .ordering import frozen, with_running_total
-from .words import BLANKS, text_of, word_count
+from .words import text_of, word_count
 
 #: Rows that a bucket should hold.
 BUCKET_ROWS = 20_000
@@ -62,8 +62,9 @@ def mix_order(seed: int = 0) -> Column:
 def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
     """``targets`` with ``epochs``, ``cut`` and ``cut_words`` of each source.
 
-    Documents before ``cut`` in the random order are taken ``epochs`` times and once more,
-    the one at ``cut`` gets ``cut_words`` more, the others nothing more.
+    Documents before ``cut`` in the random order are taken ``epochs`` times and once more.
+    The one at ``cut`` is taken once more too if that ends nearer to the target than leaving
+    it out: ``cut_words`` is its size or 0. The others get nothing more.
     """
     buckets = max(1, -(-sized.count() // BUCKET_ROWS))
     placed = sized.select("source", "size", mix_order().alias("at")).withColumn(
@@ -90,7 +91,7 @@ def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("words", F.col("left") - F.coalesce(F.sum("size").over(sorted_rows), F.lit(0)))
         .where("words >= 0 and words < size")
         .groupBy(F.col("p.source").alias("source"))
-        .agg(F.min(F.struct("at", "words")).alias("cut"))
+        .agg(F.min(F.struct("at", F.when(F.col("words") * 2 > F.col("size"), F.col("size")).otherwise(0).alias("words"))).alias("cut"))
     )
     return (
         budgets.alias("t")
@@ -100,7 +101,7 @@ def source_cuts(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def last_epoch_words() -> Column:
-    """Words of a row that the last, partial epoch takes, given its source's cut."""
+    """Words of a row that the last epoch takes, given its source's cut: all or none."""
     at = mix_order()
     return F.when(at < F.col("cut"), F.col("size")).when(at == F.col("cut"), F.col("cut_words")).otherwise(0)
 
@@ -125,17 +126,10 @@ def mix(docs: DataFrame, weights: list[float], max_epochs: int = 3) -> tuple[Dat
 def mixed_documents(docs: DataFrame, weights: list[float], max_epochs: int = 3) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated once per epoch that takes them.
 
-    Where an epoch ends inside a document, its copy is cut after the last word taken and
-    ``n_chars`` follows. Texts are not shuffled: each row is decided by its source's cut.
+    Documents are taken whole. Texts are not shuffled: each row is decided by its source's cut.
     """
     _, cuts = mix(docs, weights, max_epochs)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", "source", word_count(text_of("text")).alias("size"))
-    text = F.col("doc.text")
-    pieces = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    blank_first = text.rlike(f"^{BLANKS}").cast("int")
-    beginning = F.array_join(F.slice(pieces, 1, F.col("last").cast("int") + blank_first), "")
-    partial = (F.col("copy") > F.col("epochs")) & (F.col("last") < F.col("size"))
-    changed = {"text": beginning, "n_chars": F.char_length(beginning).cast("long")}
     copies = F.col("epochs") + (F.col("last") > 0).cast("long")
     return (
         rows.alias("d")
@@ -143,12 +137,7 @@ def mixed_documents(docs: DataFrame, weights: list[float], max_epochs: int = 3)
         .withColumn("last", last_epoch_words())
         .where(copies > 0)
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
-        .select(
-            *[
-                F.when(partial, changed[c]).otherwise(F.col("doc")[c]).alias(c) if c in changed else F.col("doc")[c].alias(c)
-                for c in docs.columns
-            ]
-        )
+        .select(*[F.col("doc")[c].alias(c) for c in docs.columns])
     )
 
 
