@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -135,3 +136,16 @@ def test_values_of_secret_names_are_candidates(text, value):
     found = secret_scan.findings_in(text, "", language)
     assert [text[f["start"] : f["end"]] for f in found] == [value]
     assert np.isfinite(found[0]["features"]).all()
+
+
+@pytest.mark.parametrize("text", ["key" * 350_000 + "!:", "key=" * 260_000, "key='" * 200_000, "token: key=" * 90_000, "a:" * 500_000])
+def test_long_runs_of_names_and_signs_take_little_time(text):
+    begin = time.process_time()
+    secret_scan._spans(text)
+    assert time.process_time() - begin < 2
+
+
+def test_a_value_belongs_to_the_nearest_secret_name():
+    """The credentials are made up."""
+    found = lambda text: [text[a:b] for a, b in secret_scan._spans(text)]
+    assert found("secret: password=hunter2 and token=ab:cd==") == ["hunter2", "ab:cd=="]

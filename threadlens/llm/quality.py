@@ -2,7 +2,7 @@
 
 Every text is described by statistics of its characters, words and lines, transformed to
 roughly normal shapes. Each class is a normal distribution over them, with a covariance
-shrunk toward the pooled one and toward a multiple of the identity. A score is the
+shrunk toward the pooled one and toward the pooled variances alone. A score is the
 posterior probability of the good class: the difference of the classes' log densities,
 from Mahalanobis distances by cached Cholesky factors, plus the log ratio of class sizes.
 
@@ -28,8 +28,8 @@ STATISTICS = (
     "log_bytes", "log_words", "mean_word", "upper", "digits", "marks", "odd_marks",
     "bars", "non_ascii", "distinct_words", "most_common_word", "repeats", "distinct_lines", "words_per_line",
 )
-#: Weight of the pooled covariance in each class's own, and of the identity in the result.
-TO_POOLED, TO_IDENTITY = 0.3, 0.02
+#: Weight of the pooled covariance in each class's own, and of the pooled variances in the result.
+TO_POOLED, TO_VARIANCES = 0.3, 0.02
 
 _KINDS = np.zeros((256, 6), np.int64)  # capital, digit, mark, unusual mark, bar, non-ASCII
 _KINDS[65:91, 0] = 1
@@ -136,7 +136,7 @@ def fit(labelled: DataFrame) -> tuple[Normal, Normal] | None:
     classes = []
     for k in (0, 1):
         covariance = (1 - TO_POOLED) * own[k] + TO_POOLED * pooled
-        covariance = (1 - TO_IDENTITY) * covariance + TO_IDENTITY * scale
+        covariance = (1 - TO_VARIANCES) * covariance + TO_VARIANCES * scale
         factor = np.linalg.cholesky(covariance)
         classes.append(Normal(float(np.log(counts[k] / counts.sum())), means[k], np.linalg.inv(factor)))
     return classes[0], classes[1]

@@ -30,7 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
-_SECRET_NAME = re.compile(r"(?:passw(?:or)?d|passphrase|pwd|token|key|secret)[\w-]*[\"'\]]*[ \t]*\Z", re.IGNORECASE)
+_SECRET_NAME = re.compile(r"passw(?:or)?d|passphrase|pwd|token|key|secret", re.IGNORECASE)
+#: What stands before a sign, read backwards: blanks, quotes, a name.
+_BEFORE = re.compile(r"[ \t]*[\"'\]]*([\w-]*)")
+_INNER = re.compile(r"([\w-]+)[\"'\]]*[ \t]*[:=]")
 _SIGN = re.compile(r"[:=][=>]?[ \t]*")
 #: A quoted value, or one up to white space or the next assignment.
 _VALUE = re.compile(r""" "((?:[^"\\\n]|\\.)*)" | '((?:[^'\\\n]|\\.)*)' | ((?:(?![&;,][\w.-]+=)\S)+) """, re.VERBOSE)
@@ -109,11 +112,21 @@ def _spans(text: str) -> list[tuple[int, int]]:
     ends = dict(match.span() for match in _CANDIDATE.finditer(text))
     last = 0
     for sign in _SIGN.finditer(text):
-        # Only what lies between two signs on a line is searched for a name, so each character once.
+        if sign.start() < last:
+            continue  # inside a value
+        # Only what lies between two signs on a line is searched for a name, and a value is
+        # passed over once taken, so each character is looked at a few times at most.
         line = max(last, text.rfind("\n", last, sign.start()) + 1)
+        name = _BEFORE.match(text[line : sign.start()][::-1])[1][::-1]
         last = sign.end()
-        if _SECRET_NAME.search(text, line, sign.start()) and (value := _VALUE.match(text, last)):
+        if not _SECRET_NAME.search(name):
+            continue
+        inner = _INNER.match(text, last)
+        if inner and _SECRET_NAME.search(inner[1]):
+            continue  # the value belongs to the inner name
+        if value := _VALUE.match(text, last):
             start, end = value.span(value.lastindex)
+            last = max(last, value.end())
             if value.lastindex == 3:
                 end = start + (len(value[3].rstrip(_CLOSING)) or len(value[3]))
             if end > start:
