@@ -2,7 +2,9 @@
 
 Spark's readers stop at the end of the first value and ignore what follows it. Here the
 text is parsed as the first element of an array whose last one is the text's checksum, so
-anything after the value, or a missing end, is noticed.
+anything after the value, or a missing end, is noticed. A document with an object that
+names a member twice is ambiguous and counts as no document, unless the session sets
+``spark.sql.variant.allowDuplicateKeys``; then the last member of the name counts.
 """
 
 from __future__ import annotations

@@ -4,7 +4,8 @@ The latest layer holds at most one row per key, folded from the message topics;
 history layer holds every loaded row, repeats included. The current state of a key is
 its latest-layer row when there is one, else its representative history row (largest
 votes, NULL lowest, then largest text, then largest datetime text). All of it is one
-``max(struct)`` aggregate keyed by id, so there is no sort and no window per key.
+``max(struct)`` aggregate keyed by id. Spark sorts each task's rows for it, but reduces
+them to one per key before the shuffle, and no window gathers a key's rows.
 """
 
 from __future__ import annotations

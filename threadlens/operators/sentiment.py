@@ -42,7 +42,9 @@ def load_lexicon(lexicon: DataFrame) -> dict[str, float]:
 def load_modifiers(modifiers: DataFrame) -> dict[str, dict[str, float]]:
     """Words of a table ``(term, kind, weight)`` by kind, each with its weight."""
     kinds: dict[str, dict[str, float]] = {}
-    rows = modifiers.where("term is not null and kind is not null").limit(MAX_TERMS).collect()
+    rows = modifiers.where("term is not null and kind is not null").limit(MAX_TERMS + 1).collect()
+    if len(rows) > MAX_TERMS:
+        raise ValueError(f"there are at most {MAX_TERMS} modifiers")
     for term, kind, weight in rows:
         kinds.setdefault(kind, {})[term.lower()] = weight or 0.0
     return kinds

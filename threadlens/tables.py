@@ -166,6 +166,7 @@ def upsert_table(df: DataFrame, location: str, key: str) -> DataFrame:
     Where the session has a table format with ``MERGE``, that does the same in place."""
     spark = df.sparkSession
     if current_version(spark, location) is not None:
+        df = replace_table(df, f"{location}/incoming")  # used twice below, computed once
         before = read_table(spark, location)
         df = df.unionByName(before.join(df.select(key), key, "left_anti").select(*df.columns))
     return replace_table(df, location, cluster_by=key)
