@@ -6,11 +6,11 @@ There, a multikey three-way quicksort orders pointers to these suffixes one word
 down to the greatest depth: a partition whose words are all equal is a phrase, and its size
 is the phrase's count. Partitions below the least count are abandoned.
 
-Two counts of single words keep the work even and small. A suffix ends before its first word that is
-itself too rare for a phrase; a filter of fixed size holds the words that are not. And a suffix is
-routed by all its words up to the first one that is not very common, so no task gets all that
-follows "of the". Phrases of very common words alone are counted where they stand, and the
-counts added up.
+Earlier counts keep the work small and even. A suffix goes on only while each word and each
+pair of neighbours is frequent enough for a phrase; two filters of fixed size tell. Both let
+some others through, which costs a little and changes nothing. And a suffix is routed by all
+its words up to the first one that is not very common, so no task gets all that follows "of
+the". Phrases of very common words alone are counted where they stand, and the counts added up.
 """
 
 from __future__ import annotations
@@ -87,14 +87,11 @@ def word_hash(language: str, word: bytes) -> int:
     return xxh64_intdigest(word, xxh64_intdigest(language, 42))
 
 
-def _filter(words: DataFrame) -> np.ndarray:
-    """A bit for every word of ``words`` (``lang``, ``phrase``), by hash; 64 bits a number.
-
-    Its size is fixed, so it can go to every task. Other words with the same bit do no harm."""
-    bit = F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS))
+def _filter(found: DataFrame) -> np.ndarray:
+    """The filter with the bits ``bit`` of ``found``, 64 to a number. Its size is fixed, so it can go to every task."""
     rows = (
-        words.groupBy(F.shiftright(bit, 6).alias("place"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, int(pmod(xxhash64(lang, phrase), 64L)))")).alias("bits"))
+        found.groupBy(F.shiftright("bit", 6).alias("place"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("bits"))
         .toArrow()
     )
     out = np.zeros(FILTER_BITS // 64, np.uint64)
@@ -102,6 +99,74 @@ def _filter(words: DataFrame) -> np.ndarray:
     return out
 
 
+def _holds(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    at = hashes % np.uint64(FILTER_BITS)
+    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _numbered(language: str, words: list[bytes], frequent: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The different words, their hashes, and the text as their numbers; 0 for a break or a rare word."""
+    numbers = {_BREAK: 0}
+    numbers.update(zip(set(words) - numbers.keys(), range(1, len(words) + 1)))
+    names = list(numbers)
+    hashes = np.array([word_hash(language, w) for w in names], np.uint64)
+    usable = _holds(frequent, hashes)
+    usable[0] = False
+    text = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
+    return names, hashes, np.where(usable[text], text, 0)
+
+
+def _pair_slots(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where two usable words stand together, and a 32-bit hash of the two."""
+    at = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
+    return at, _mixed(hashes, np.c_[text[at], text[at + 1]]) >> np.uint64(32)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, tasks: int) -> Iterator[pa.RecordBatch]:
+    """For each task, a range of pair hashes with their counts. The hashes are sorted, and
+    their differences stored byte by byte, which compresses well."""
+
+    def out(slots: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *slots]), return_counts=True)
+        edges = np.searchsorted(found, np.arange(tasks + 1) * 2**32 // tasks)
+        rows = [
+            {
+                "task": task,
+                "slots": np.diff(found[a:b], prepend=np.uint64(0)).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(),
+                "counts": counts[a:b].astype(np.uint32).tobytes(),
+            }
+            for task, (a, b) in enumerate(zip(edges, edges[1:]))
+            if a < b
+        ]
+        return pa.RecordBatch.from_pylist(rows, pa.schema([("task", pa.int32()), ("slots", pa.binary()), ("counts", pa.binary())]))
+
+    held: list[np.ndarray] = []
+    for rows in text_slices(batches, _SLICE):
+        for language, words in _by_language(rows).items():
+            _, hashes, text = _numbered(language, words, frequent)
+            held.append(_pair_slots(hashes, text)[1])
+        if sum(map(len, held)) > TASK_WORDS:
+            yield out(held)
+            held = []
+    yield out(held)
+
+
+def _frequent_pairs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """``bit`` of each pair hash that occurs ``least`` times or more."""
+    slots, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for row in batch.to_pylist():
+            bytes_of = np.frombuffer(row["slots"], np.uint8).reshape(4, -1).T
+            slots.append(np.cumsum(np.ascontiguousarray(bytes_of).view("<u4").ravel(), dtype=np.int64))
+            counts.append(np.frombuffer(row["counts"], np.uint32).astype(np.int64))
+    slots, counts = np.concatenate(slots), np.concatenate(counts)
+    order = np.argsort(slots)
+    slots, counts = slots[order], counts[order]
+    first = np.flatnonzero(np.diff(slots, prepend=-1))
+    found = slots[first][np.add.reduceat(counts, first) >= least] if len(slots) else slots
+    yield pa.record_batch({"bit": pa.array(found % FILTER_BITS, pa.int64())})
+
+
 def _equal_rows(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first place of each different row, and how often it occurs."""
     key = np.zeros(len(table), np.int64)
@@ -111,7 +176,7 @@ def _equal_rows(table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _routed(
-    batches: Iterator[pa.RecordBatch], frequent: np.ndarray, common: frozenset[tuple[str, bytes]], tasks: int
+    batches: Iterator[pa.RecordBatch], frequent: np.ndarray, pairs: np.ndarray, common: frozenset[tuple[str, bytes]], tasks: int
 ) -> Iterator[pa.RecordBatch]:
     """For each task, suffixes as rows of word numbers (0: none) with the numbered words.
 
@@ -119,20 +184,15 @@ def _routed(
     words, and ``counts`` says how often each occurred."""
     for rows in text_slices(batches, _SLICE):
         for language, words in _by_language(rows).items():
-            numbers = {_BREAK: 0}
-            numbers.update(zip(set(words) - numbers.keys(), range(1, len(words) + 1)))
-            names = list(numbers)
-            hashes = np.array([word_hash(language, w) for w in names], np.uint64)
-            bits = hashes % np.uint64(FILTER_BITS)
-            usable = (frequent[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
-            usable[0] = False
+            names, hashes, text = _numbered(language, words, frequent)
             very = np.array([(language, w) in common for w in names])
-
-            text = np.fromiter(map(numbers.__getitem__, words), np.int32, len(words))
-            text = np.r_[np.where(usable[text], text, 0), np.zeros(MOST_WORDS, np.int32)]
-            suffixes = np.lib.stride_tricks.sliding_window_view(text, MOST_WORDS)
-            suffixes = suffixes[(suffixes[:, 0] > 0) & (suffixes[:, 1] > 0)]
-            suffixes = suffixes * np.logical_and.accumulate(suffixes > 0, axis=1)
+            at, slots = _pair_slots(hashes, text)
+            goes_on = np.zeros(len(text) + MOST_WORDS, bool)
+            goes_on[at[_holds(pairs, slots)]] = True
+            at = np.flatnonzero(goes_on)
+            whole = np.logical_and.accumulate([goes_on[at + k] for k in range(MOST_WORDS - 1)]).T
+            text = np.r_[text, np.zeros(MOST_WORDS, np.int32)]
+            suffixes = text[at[:, None] + np.arange(MOST_WORDS)] * np.c_[np.ones(len(at), bool), whole]
 
             leading = np.logical_and.accumulate(very[suffixes] & (suffixes > 0), axis=1)
             for size in range(2, MOST_WORDS + 1):
@@ -258,9 +318,12 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int = LEAST_COUNT)
     common = words.where(F.col("n") > max(COMMON, total // MOST_COMMON)).select("lang", F.col("phrase").cast("binary")).collect()
     common = frozenset((r[0], bytes(r[1])) for r in common)
     tasks = max(1, -(-total // TASK_WORDS))
-    frequent = _filter(words.where(F.col("n") >= least))
+    often = words.where(F.col("n") >= least)
+    frequent = _filter(often.select(F.pmod(F.xxhash64("lang", "phrase"), F.lit(FILTER_BITS)).alias("bit")))
+    pair_counts = texts.mapInArrow(partial(_pair_counts, frequent=frequent, tasks=tasks), "task int, slots binary, counts binary")
+    pairs = _filter(pair_counts.repartitionById(tasks, "task").mapInArrow(partial(_frequent_pairs, least=least), "bit bigint"))
     routed = texts.mapInArrow(
-        partial(_routed, frequent=frequent, common=common, tasks=tasks),
+        partial(_routed, frequent=frequent, pairs=pairs, common=common, tasks=tasks),
         "task int, lang string, words binary, rows binary, counts binary",
     )
     return routed.repartitionById(tasks, "task").mapInArrow(
