@@ -103,6 +103,34 @@ def test_history_of_statistics_equals_a_simulation(spark, folder):
         assert got[key] == pytest.approx(row, abs=1e-9), key
 
 
+def plain_pearson(x, y):
+    n = len(x)
+    if not n or len(set(x)) == 1 or len(set(y)) == 1:
+        return 0.0
+    return statistics.correlation(x, y)
+
+
+def test_history_of_correlations_equals_a_simulation(spark, folder):
+    job = Job(spark, folder)
+    asked, days = arrivals(job, QUESTIONS, job.question_events(), "id", "votes", "sentiment_score")
+    answers, more_days = arrivals(job, ANSWERS, job.answer_events(), "q_id", "answer_id", "sentiment_score")
+    questions = {r["id"]: (r["votes"] or 0, r["sentiment_score"]) for r in batch.build_questions_serving(spark, folder).collect()}
+    current = defaultdict(dict)
+    for r in job.history_answers_current().collect():
+        current[r["q_id"]][r["answer_id"]] = r["sentiment_score"]
+    got = {r["day"]: tuple(r)[1:] for r in daily.correlation_history(spark, folder).collect()}
+    assert got.keys() == days | more_days
+    for day in sorted(days | more_days):
+        questions |= {q: (votes or 0, score) for q, votes, score in asked[day]}
+        for q, a, score in answers[day]:
+            current[q][a] = score
+        points = [(s, statistics.fmean(current[q].values()) if current[q] else 0.0, v, len(current[q])) for q, (v, s) in questions.items()]
+        points = [p for p in points if any(p)]
+        own, theirs, votes, counts = map(list, zip(*points)) if points else ([], [], [], [])
+        want = (plain_pearson(own, votes), plain_pearson(own, counts), plain_pearson(theirs, votes), len(points))
+        assert got[day] == pytest.approx(want, abs=1e-8), day
+
+
 def test_last_day_equals_statistics_computed_anew(spark, sf001):
     last = daily.stats_history(spark, sf001).groupBy("question_id").agg(F.max_by(F.struct("*"), "day").alias("_r")).select("_r.*").drop("day")
     anew = Job(spark, sf001).recomputed_stats().join(last.select("question_id"), "question_id", "left_semi")

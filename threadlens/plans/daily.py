@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadlens import tables
-from threadlens.operators import running_stats
+from threadlens.operators import running_correlation, running_stats, serving
 from threadlens.operators.latest import winner
 from threadlens.plans.batch import run_batch_layer
 from threadlens.plans.job import Job
@@ -129,16 +129,51 @@ def daily_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_days(spark, folder, output)
 
 
+def _answer_versions(job: Job) -> DataFrame:
+    """The last message of each answer on each day."""
+    kept = kept_messages(job.answer_events(), ANSWERS, job.lexicon).withColumn("day", _day())
+    last = kept.groupBy("q_id", "answer_id", "day").agg(F.max(winner(ARRIVAL, ["sentiment_score"])).alias("_w"))
+    return last.select("q_id", "answer_id", "day", F.col("_w.sentiment_score").alias("sentiment_score"))
+
+
+def _stats_history(job: Job) -> tuple[DataFrame, DataFrame]:
+    """Each question's sums before the first day, and its measures at the end of its days."""
+    before = job.history_answers_current()
+    start = job.publish(running_stats.sums(before), "answer_sums")
+    return start, running_stats.stats_by_day(start, running_stats.changes_by_day(before, _answer_versions(job)))
+
+
 def stats_history(spark: SparkSession, folder: str) -> DataFrame:
     """Exact answer statistics of every question at the end of each day that brought it news.
 
     The sums of the answers before the first day are kept as ``answer_sums``; a later day
     needs these, its own messages, and the earlier versions of the answers they change."""
+    return _stats_history(Job(spark, folder))[1].withColumnRenamed("q_id", "question_id")
+
+
+def correlation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The correlation of sentiment with engagement at the end of each day with messages.
+
+    What each day changes in the sums over all points is kept as ``point_changes``; a
+    further day needs these and its own changed questions."""
     job = Job(spark, folder)
-    kept = kept_messages(job.answer_events(), ANSWERS, job.lexicon).withColumn("day", _day())
-    last = kept.groupBy("q_id", "answer_id", "day").agg(F.max(winner(ARRIVAL, ["sentiment_score"])).alias("_w"))
-    versions = last.select("q_id", "answer_id", "day", F.col("_w.sentiment_score").alias("sentiment_score"))
-    before = job.history_answers_current()
-    start = job.publish(running_stats.sums(before), "answer_sums")
-    history = running_stats.stats_by_day(start, running_stats.changes_by_day(before, versions))
-    return history.withColumnRenamed("q_id", "question_id")
+    start, history = _stats_history(job)
+    answers = F.struct(F.col("avg_answer_sentiment").alias("answer_sentiment"), F.col("total_answers").alias("answer_count"))
+    question = F.struct("votes", F.col("sentiment_score").alias("question_sentiment"))
+    no_day = F.lit(None).cast("date").alias("day")
+
+    kept = kept_messages(job.question_events(), QUESTIONS, job.lexicon).withColumn("day", _day())
+    asked = kept.groupBy("id", "day").agg(F.max(winner(ARRIVAL, ["votes", "sentiment_score"])).alias("_w"))
+    news = [
+        serving.representative_questions(job.scored_questions()).select("id", no_day, question.alias("question")),
+        asked.select("id", "day", "_w.votes", "_w.sentiment_score").select("id", "day", question.alias("question")),
+        running_stats.with_measures(start).select(F.col("q_id").alias("id"), no_day, answers.alias("answers")),
+        history.select(F.col("q_id").alias("id"), "day", answers.alias("answers")),
+    ]
+    together = news[0]
+    for part in news[1:]:
+        together = together.unionByName(part, allowMissingColumns=True)
+    versions = together.groupBy("id", "day").agg(F.max("question").alias("question"), F.max("answers").alias("answers"))
+    changes = job.publish(running_correlation.point_changes(versions), "point_changes")
+    days = job.question_events().select(_day()).unionByName(job.answer_events().select(_day())).distinct()
+    return running_correlation.coefficients_by_day(changes, days)
