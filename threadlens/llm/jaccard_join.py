@@ -11,21 +11,23 @@ white space). Two documents link when their sets' similarity reaches the thresho
 3. Pairs must pass the length filter, the positional filter (what can still follow a
    shared n-gram at these positions) and the suffix filter (in how many ranges of hashes one
    set has an odd count and the other an even one: each takes an n-gram that only one of
-   them has). Each pair left is verified once, on the whole texts.
-
-Components come first. Each prefix n-gram links its documents to the one whose n-gram comes
-earliest, which joins most near copies with a pair per document. Then all pairs left between
-different components are verified. Large groups of near copies thus cost a few pairs per
-document, and no link between components is lost.
-
-Every link lies inside a component, so the links of a document are counted there: all pairs
-of different sets in a component are compared. Large components are cut into blocks, and
-each pair of blocks is a task of its own.
+   them has). What is left is verified on the whole texts.
+
+Each prefix n-gram links its documents to the one whose n-gram comes earliest, which joins most
+near copies with a pair per document. Then all pairs left between different components are
+found. Large groups of near copies thus cost a few pairs per document, and no link between
+components is lost.
+
+To count links, these pairs only say which documents can link at all, and no text is read for
+them. Each text is then sent once to its group of such documents, where the sets are compared:
+that verifies each pair once and gives components and counts together. Large groups are cut
+into blocks, and each pair of blocks is a task of its own. Without counts, the pairs themselves
+are verified, so that a very large group costs a few comparisons per document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -35,14 +37,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .ordering import frozen, sent_if_small
+from .ordering import frozen
 
 #: Counters for the rare-first order, whatever the size of the corpus.
 COUNTERS = 1 << 17
 #: Ranges of hashes that the suffix filter compares, a bit for each; a multiple of 64.
 RANGES = 512
-#: N-grams in a block of a component, about; two blocks are compared in memory.
-BLOCK_NGRAMS = 1 << 18
+#: N-grams in a block of a group, about; two blocks are compared in memory.
+BLOCK_NGRAMS = 1 << 20
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -121,36 +123,57 @@ def _verify(batches: Iterator[pa.RecordBatch], ngram: int, percent: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _count_links(blocks: pa.Table, ngram: int, percent: int) -> pa.Table:
-    """Links of each set in one block with others of it, or in two blocks with those of the other."""
-    sets = {}
-    for key, copies, block, text in zip(*(blocks.column(c) for c in ("set_key", "copies", "block", "text"))):
-        found = shingle_set(text.as_py(), ngram)
-        if _set_key(found) == key.as_py():  # an id can have several texts
-            sets[key.as_py()] = (block.as_py(), copies.as_py(), found)
-    keys = sorted(sets, key=lambda key: sets[key][0])
-    block, copies = (np.array([sets[key][k] for key in keys], np.int64) for k in (0, 1))
-    sizes = np.array([len(sets[key][2]) for key in keys], np.int64)
+def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows sorted by ``gram``, those with a neighbour of the same one.
+
+    The first and last row of a batch stay in any case, as a neighbour can be elsewhere."""
+    for batch in batches:
+        gram = batch.column("gram").to_numpy()
+        keep = np.ones(len(gram), bool)
+        same = gram[1:] == gram[:-1]
+        keep[1:-1] = same[1:] | same[:-1]
+        yield batch.filter(pa.array(keep))
+
+
+def _compare(sets: pa.Table, ngram: int, percent: int) -> pa.Table:
+    """Links of all sets in one block with each other, or of those in two blocks across.
+
+    A row per set: ``links``, with copies, and ``root``, a set that it is connected with."""
+    sets = sets.sort_by("block")
+    found = {}
+    for row, (key, text) in enumerate(zip(sets.column("set_key"), sets.column("text"))):
+        own = shingle_set(text.as_py(), ngram)
+        if _set_key(own) == key.as_py():  # an id can have several texts
+            found.setdefault(key.as_py(), (row, own))
+    sets = sets.take(pa.array([row for row, _ in found.values()], pa.int64()))
+    grams = [own for _, own in found.values()]
+    block, copies = (sets.column(name).to_numpy() for name in ("block", "copies"))
+    sizes = np.array([len(own) for own in grams], np.int64)
     ends = np.cumsum(sizes)
     starts = ends - sizes
-    links = np.zeros(len(keys), np.int64)
-    if keys:
-        distinct, grams = np.unique(np.concatenate([sets[key][2] for key in keys]), return_inverse=True)
+    links, root = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    if grams:
+        distinct, grams = np.unique(np.concatenate(grams), return_inverse=True)
         held = np.zeros(len(distinct), np.uint8)
-    second = int(np.searchsorted(block, block[0], "right")) if keys else 0
-    two = blocks.column("low")[0] != blocks.column("high")[0]
-    for k in range(second if two else len(keys)):
+        two = sets.column("low")[0] != sets.column("high")[0]
+        second = int(np.searchsorted(block, block[0], "right"))
+    for k in range(len(root) and (second if two else len(root) - 1)):
         at = second if two else k + 1
-        if at == len(keys):
+        if at == len(root):
             break
         own = grams[starts[k] : ends[k]]
         held[own] = 1
         shared = np.add.reduceat(held[grams[starts[at] :]], starts[at:] - starts[at], dtype=np.int64)
         held[own] = 0
-        linked = 100 * shared >= percent * (sizes[k] + sizes[at:] - shared)
-        links[k] += copies[at:][linked].sum()
-        links[at:][linked] += copies[k]
-    return pa.table({"set_key": pa.array(keys, pa.binary()), "links": pa.array(links, pa.int64())})
+        linked = at + np.flatnonzero(100 * shared >= percent * (sizes[k] + sizes[at:] - shared))
+        if len(linked):
+            links[k] += copies[linked].sum()
+            links[linked] += copies[k]
+            joined = np.unique(np.append(root[linked], root[k]))
+            if len(joined) > 1:
+                root[np.isin(root, joined)] = joined[0]
+    ids = sets.column("doc_id")
+    return pa.table({"a": ids, "b": ids.take(pa.array(root)), "links": pa.array(links, pa.int64())})
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
@@ -181,6 +204,7 @@ class _Join:
 
     def __init__(self, docs: DataFrame, ngram: int, percent: int):
         self.ngram, self.percent = ngram, percent
+        self.id_type = docs.schema["doc_id"].dataType.simpleString()
         self.texts = texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
         counts = (
             texts.select("text")
@@ -194,36 +218,40 @@ class _Join:
         self.described = frozen(
             texts.mapInArrow(
                 partial(_describe, ngram=ngram, percent=percent, seen=seen),
-                f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n int, set_key binary, "
+                f"doc_id {self.id_type}, n int, set_key binary, "
                 "odd array<long>, prefix array<long>",
             )
         )
         self.shared = frozen(self._shared_ngrams())
 
     def _shared_ngrams(self) -> DataFrame:
-        """Prefix n-grams that several classes have: ``gram``, ``id``, ``n``, ``at`` of each such row."""
+        """Prefix n-grams that several documents have: ``gram``, ``id``, ``n``, ``at`` of each such row.
+
+        Most n-grams have one document only. One sort over all rows finds the others, and it
+        cuts a frequent n-gram into ranges of ids. Of equal sets, the first document stays."""
         filled = self.described.where("n > 0 and doc_id is not null")
-        firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-        copies = filled.select("set_key", "doc_id").join(firsts, "set_key").where("doc_id != first").select("doc_id")
-        grams = filled.join(sent_if_small(copies.distinct()), "doc_id", "left_anti").select(
-            F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "gram")
+        repeated = frozen(
+            filled.select(F.col("doc_id").alias("id"), "n", F.posexplode("prefix").alias("at", "gram"))
+            .repartitionByRange("gram", "id")
+            .sortWithinPartitions("gram")
+            .mapInArrow(_repeated, f"id {self.id_type}, n int, at int, gram long")
         )
-        several = grams.groupBy("gram").count().where("count > 1").select("gram")
-        return grams.join(sent_if_small(several), "gram", "left_semi")
+        firsts = filled.groupBy("set_key").agg(F.min("doc_id").alias("first"))
+        copies = filled.select("set_key", "doc_id").join(firsts, "set_key").where("doc_id != first")
+        return repeated.join(copies.select(F.col("doc_id").alias("id")).distinct(), "id", "left_anti")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that reach the threshold, by their whole texts."""
         pairs = frozen(pairs)
         ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        ends = self.texts.join(sent_if_small(ids), "doc_id", "left_semi")
+        ends = self.texts.join(ids, "doc_id", "left_semi")
         with_texts = (
             pairs.join(ends.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(ends.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .select("a", "b", "text_a", "text_b")
         )
-        id_type = self.described.schema["doc_id"].dataType.simpleString()
         return with_texts.mapInArrow(
-            partial(_verify, ngram=self.ngram, percent=self.percent), f"a {id_type}, b {id_type}"
+            partial(_verify, ngram=self.ngram, percent=self.percent), f"a {self.id_type}, b {self.id_type}"
         )
 
     def close(self, pairs: DataFrame) -> DataFrame:
@@ -238,8 +266,8 @@ class _Join:
             .distinct()
         )
 
-    def links(self) -> DataFrame:
-        """Verified links that connect every component."""
+    def groups(self, checked: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``id`` and ``component`` of sets connected by pairs that pass the filters and ``checked``."""
         first = {name: F.col(f"first.{name}") for name in ("id", "n", "at")}
         own = {name: F.col(name) for name in ("id", "n", "at")}
         earliest = self.shared.groupBy("gram").agg(F.min(F.struct("at", "id", "n")).alias("first"))
@@ -249,7 +277,7 @@ class _Join:
             .select(F.least("id", "first.id").alias("a"), F.greatest("id", "first.id").alias("b"))
             .distinct()
         )
-        near = frozen(self.verified(self.close(to_first)))
+        near = frozen(checked(self.close(to_first)))
         known = components(near)
         rows = self.shared.join(known, "id", "left").select(
             "gram", "id", "n", "at", F.coalesce("component", "id").alias("component")
@@ -278,42 +306,28 @@ class _Join:
             .distinct()
             .join(to_first, ["a", "b"], "left_anti")
         )
-        return near.union(self.verified(across))
+        return components(near.union(checked(across)))
 
-    def with_links(self, classes: DataFrame) -> DataFrame:
-        """``classes`` with ``n_links``: how many other documents each document of a class links with."""
+    def compared(self, classes: DataFrame) -> DataFrame:
+        """Every pair of ``classes`` that can link, compared: ``a``, ``b`` it is connected with, ``links`` of ``a``."""
         ngram, percent = self.ngram, self.percent
-        # The sets of a component of two are linked, or it would not be one.
-        linked = (F.count(F.lit(1)) == 2) & (F.min("id") != F.max("id"))
-        groups = (
-            classes.groupBy("component_id")
-            .agg(
-                F.count(F.lit(1)).alias("sets"),
-                F.when(linked, F.sum("copies")).alias("documents"),
-                F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"),
-            )
-            .where("sets > 1 and component_id is not null")
-        )
-        grouped = frozen(classes.join(groups, "component_id", "left"))
-        compared = grouped.where("sets > 1 and documents is null").select(
-            F.col("id").alias("doc_id"), "set_key", "copies", "component_id", "blocks",
+        members = classes.join(self.groups(lambda pairs: pairs), "id")
+        blocks = members.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_NGRAMS).alias("blocks"))
+        placed = members.join(blocks, "component").select(
+            F.col("id").alias("doc_id"), "set_key", "copies", "component", "blocks",
             F.pmod(F.xxhash64("set_key"), "blocks").alias("block"),
         )
         pairs = F.transform(
             F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
             lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
         )
-        counted = (
-            self.texts.join(sent_if_small(compared), "doc_id")
-            .select("component_id", "block", "set_key", "copies", "text", F.inline(pairs))
-            .groupBy("component_id", "low", "high")
-            .applyInArrow(lambda blocks: _count_links(blocks, ngram, percent), "set_key binary, links long")
-            .groupBy("set_key")
-            .agg(F.sum("links").alias("links"))
-        )
-        others = F.coalesce("documents", F.col("copies") + F.coalesce("links", F.lit(0))) - 1
-        return grouped.join(counted, "set_key", "left").select(
-            *classes.columns, F.when(F.col("id").isNotNull(), others).alias("n_links")
+        return (
+            self.texts.join(frozen(placed), "doc_id")
+            .select("doc_id", "component", "block", "set_key", "copies", "text", F.inline(pairs))
+            .groupBy("component", "low", "high")
+            .applyInArrow(
+                lambda sets: _compare(sets, ngram, percent), f"a {self.id_type}, b {self.id_type}, links long"
+            )
         )
 
 
@@ -328,22 +342,27 @@ def similar_groups(docs: DataFrame, ngram: int = 5, percent: int = 80, count_lin
     """
     join = _Join(docs, ngram, percent)
     described = join.described.select("doc_id", "n", "set_key")
-    found = components(join.links())
     classes = (
         described.where("n > 0")
         .distinct()  # a row per document and set, so a frequent set is reduced in each task
         .groupBy("set_key", "n")
         .agg(F.min("doc_id").alias("id"), F.count("doc_id").alias("copies"))
-        .join(found, "id", "left")
-        .select("set_key", "n", "id", "copies", F.coalesce("component", "id").alias("component_id"))
     )
     columns = ["doc_id", F.col("n").cast("long").alias("n_shingles"), "component_id"]
     empty = described.where("n = 0").withColumn("component_id", F.col("doc_id"))
     if count_links:
-        classes = join.with_links(classes)
+        classes = frozen(classes)
+        compared = frozen(join.compared(classes))
+        found = components(compared.select("a", "b"))
+        links = compared.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+        others = F.col("copies") + F.coalesce("links", F.lit(0)) - 1
+        classes = classes.join(links, "id", "left").withColumn("n_links", F.when(F.col("id").isNotNull(), others))
         columns.append("n_links")
         empty = empty.withColumn("n_links", F.lit(0).cast("long"))
-    filled = described.where("n > 0").join(classes.drop("n", "id", "copies"), "set_key")
+    else:
+        found = join.groups(join.verified)
+    classes = classes.join(found, "id", "left").withColumn("component_id", F.coalesce("component", "id"))
+    filled = described.where("n > 0").join(classes.drop("n", "id"), "set_key")
     return filled.select(*columns).union(empty.select(*columns))
 
 
