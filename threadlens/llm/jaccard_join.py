@@ -41,7 +41,8 @@ from .ordering import frozen
 
 #: Counters for the rare-first order, whatever the size of the corpus.
 COUNTERS = 1 << 17
-#: Ranges of hashes that the suffix filter compares, a bit for each; a multiple of 64.
+#: Ranges of hashes that the suffix filter compares, a bit for each; a power of two. Sets of
+#: more n-grams than that are compared again in at least as many ranges as they have n-grams.
 RANGES = 512
 #: N-grams in a block of a group, about; two blocks are compared in memory.
 BLOCK_NGRAMS = 1 << 20
@@ -71,6 +72,12 @@ def _slots(hashes: np.ndarray) -> np.ndarray:
     return (hashes * _ODD[1] >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
+def _odd_counts(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """A bit for each range of hashes, set where the range holds an odd number of them."""
+    odd = np.bincount((hashes % np.uint64(ranges)).astype(np.int64), minlength=ranges) % 2 == 1
+    return np.packbits(odd).view(np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch], ngram: int) -> Iterator[pa.RecordBatch]:
     counts, waiting, held = np.zeros(COUNTERS, np.int64), [], 0
     for batch in batches:
@@ -96,15 +103,16 @@ def _describe(
             n = len(found)
             length = n - -(-percent * n // 100) + 1 if n else 0
             rare_first = found[np.argsort(seen[_slots(found)], kind="stable")[:length]]
-            odd = np.bincount((found % np.uint64(RANGES)).astype(np.int64), minlength=RANGES) % 2 == 1
-            rows.append((n, _set_key(found), np.packbits(odd).view(np.int64), rare_first.view(np.int64)))
-        sizes, keys, odds, prefixes = zip(*rows) if rows else ((), (), (), ())
+            fine = _odd_counts(found, 1 << (n - 1).bit_length()) if n > RANGES else ()
+            rows.append((n, _set_key(found), _odd_counts(found, RANGES), fine, rare_first.view(np.int64)))
+        sizes, keys, odds, fines, prefixes = zip(*rows) if rows else ((), (), (), (), ())
         yield pa.record_batch(
             {
                 "doc_id": batch.column("doc_id"),
                 "n": pa.array(sizes, pa.int32()),
                 "set_key": pa.array(keys, pa.binary()),
                 "odd": pa.array(odds, pa.list_(pa.int64())),
+                "fine": pa.array(fines, pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
@@ -195,6 +203,22 @@ def _close(a: Column, b: Column, n: Column, m: Column, percent: int) -> Column:
     return apart <= n + m - 2 * _needed(n, m, percent)
 
 
+def _close_in_detail(a: Column, b: Column, n: Column, m: Column, percent: int) -> Column:
+    """The same for the finer ranges of large sets; sets without them pass.
+
+    If one set has twice the ranges of the other, each two of them that make one are added up."""
+    words = F.least(F.size(a), F.size(b))
+
+    def at(bits: Column, k: Column) -> Column:
+        return F.get(bits, k).bitwiseXOR(F.coalesce(F.get(bits, k + words), F.lit(0).cast("long")))
+
+    apart = F.aggregate(
+        F.sequence(F.lit(0), words - 1), F.lit(0), lambda total, k: total + F.bit_count(at(a, k).bitwiseXOR(at(b, k)))
+    )
+    comparable = (words > 0) & (F.greatest(F.size(a), F.size(b)) <= 2 * words)
+    return F.when(comparable, apart <= n + m - 2 * _needed(n, m, percent)).otherwise(True)
+
+
 def _of(prefix: str) -> dict[str, Column]:
     return {name: F.col(f"{prefix}.{name}") for name in ("id", "n", "at", "component", "odd")}
 
@@ -219,7 +243,7 @@ class _Join:
             texts.mapInArrow(
                 partial(_describe, ngram=ngram, percent=percent, seen=seen),
                 f"doc_id {self.id_type}, n int, set_key binary, "
-                "odd array<long>, prefix array<long>",
+                "odd array<long>, fine array<long>, prefix array<long>",
             )
         )
         self.shared = frozen(self._shared_ngrams())
@@ -256,8 +280,10 @@ class _Join:
 
     def close(self, pairs: DataFrame) -> DataFrame:
         """The pairs ``(a, b)`` that pass the suffix filter."""
-        sets = self.described.select("doc_id", "n", "odd")
-        near = _close(F.col("x.odd"), F.col("y.odd"), F.col("x.n"), F.col("y.n"), self.percent)
+        sets = self.described.select("doc_id", "n", "odd", "fine")
+        sizes = F.col("x.n"), F.col("y.n"), self.percent
+        near = _close(F.col("x.odd"), F.col("y.odd"), *sizes)
+        near &= _close_in_detail(F.col("x.fine"), F.col("y.fine"), *sizes)
         return (
             pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
             .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
@@ -306,7 +332,7 @@ class _Join:
             .distinct()
             .join(to_first, ["a", "b"], "left_anti")
         )
-        return components(near.union(checked(across)))
+        return components(near.union(checked(self.close(frozen(across)))))
 
     def compared(self, classes: DataFrame) -> DataFrame:
         """Every pair of ``classes`` that can link, compared: ``a``, ``b`` it is connected with, ``links`` of ``a``."""
