@@ -37,7 +37,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import components
-from .ordering import frozen
+from .ordering import frozen, mostly_of
 
 #: Counters for the rare-first order, whatever the size of the corpus.
 COUNTERS = 1 << 17
@@ -268,7 +268,7 @@ class _Join:
         """The pairs ``(a, b)`` that reach the threshold, by their whole texts."""
         pairs = frozen(pairs)
         ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-        ends = self.texts.join(ids, "doc_id", "left_semi")
+        ends = mostly_of(self.texts, ids, "doc_id").join(ids, "doc_id", "left_semi")
         with_texts = (
             pairs.join(ends.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(ends.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -347,8 +347,10 @@ class _Join:
             F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
             lambda other: F.struct(F.least("block", other).alias("low"), F.greatest("block", other).alias("high")),
         )
+        placed = frozen(placed)
         return (
-            self.texts.join(frozen(placed), "doc_id")
+            mostly_of(self.texts, placed, "doc_id")
+            .join(placed, "doc_id")
             .select("doc_id", "component", "block", "set_key", "copies", "text", F.inline(pairs))
             .groupBy("component", "low", "high")
             .applyInArrow(

@@ -43,6 +43,30 @@ def sent_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
 
 
+#: Words of 64 bits in the filter of ``mostly_of``: some 40 MB in every task's memory at most.
+FILTER_WORDS = 1 << 20
+
+
+def mostly_of(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows of ``df`` whose ``key`` is in ``keys``, and few others.
+
+    To stand before a join that shuffles large rows of which few have a partner. Every task
+    gets a table of bits, one set for the hash of each key. Its size is bounded whatever the
+    number of keys; beyond some ten million of them more other rows pass, down to no effect.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(64 * FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
+    word = F.floor(slot / 64)
+    bits = keys.where(F.col(key).isNotNull()).groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        df.where(F.col(key).isNotNull())
+        .withColumn("_word", word)
+        .join(F.broadcast(bits), "_word")
+        .where(F.col("_bits").bitwiseAND(bit) != 0)
+        .select(*df.columns)
+    )
+
+
 def with_running_total(df: DataFrame, order: list[Column], name: str, weight: str | None = None) -> DataFrame:
     """``df`` with ``name``: the sum of ``weight`` over all rows before this one in ``order``.
 
