@@ -50,6 +50,19 @@ def test_no_documents(no_docs, vocabulary):
     assert language_model.language_scores(no_docs, vocabulary).count() == 0
 
 
+def test_every_text_is_learned_from(spark, vocabulary, monkeypatch):
+    """The row of a subword changes only where a text that holds it is learned from."""
+    monkeypatch.setattr(language_model, "FIRST_WINDOWS", 0)
+    ids = np.unique(language_model.encoder(vocabulary)([f"{a}{b}".encode() for a in "bdfgklmnprst" for b in "aeiou"])[0])
+    counts = np.zeros(language_model.encoder(vocabulary).size)
+    counts[ids] = 1
+    ranks = language_model.Ranks(counts, 60)
+    texts = spark.createDataFrame([(bytearray(f"{a}{b}", "ascii"),) for a in "bdfgklmnprst" for b in "aeiou"], "text binary")
+    before = attention.start(ranks.shares)["own"]
+    after = language_model.train(texts, vocabulary, ranks, 60)["own"]
+    assert (after != before).any(axis=1)[: ranks.rare].all()
+
+
 def test_every_token_is_scored_once_and_by_what_stands_before_it():
     pick = np.random.default_rng(5)
     p = attention.start(np.full(90, 1 / 90))

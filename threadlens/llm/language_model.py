@@ -5,10 +5,10 @@ then reads every text whole, in windows that overlap by the model's context, so
 is scored once. Texts are lower-cased (A-Z) and taken as words between white space, each
 encoded by a public byte-level vocabulary that is given, not trained.
 
-Everything is learned on the cluster. Word counts cover every training text. A first
-model is trained in one task on a sample of ``FIRST_WINDOWS`` windows, then every task goes on from it
-with its own share of the windows, and the tasks' parameters are averaged, ``ROUNDS`` times.
-One window in ``ONE_IN`` is learned from, wherever it stands and whatever the corpus' size.
+Everything is learned on the cluster, from every token of every training text. The model
+sets out from parameters that one task finds on a bounded number of windows. Then all tasks
+go on from there, each with its own texts, and their parameters are averaged. This is done
+``ROUNDS`` times, each time with other texts, until all have been read whole.
 
 Beside the model's score there is a base to hold it against: words drawn independently by
 their smoothed counts.
@@ -37,10 +37,12 @@ from .words import text_slices
 #: Subwords with an embedding of their own, and words whose counts every task holds. The
 #: other subwords share the last rank; the other words' counts are joined.
 RANKS, HELD_WORDS = 4096, 200_000
+#: Windows and steps that the parameters to set out from are found with.
 FIRST_WINDOWS, FIRST_STEPS = 32_000, 1500
-ONE_IN, ROUNDS = 48, 4
-#: One place in so many words may begin a window to learn from: about a block of tokens.
+#: One place in so many words may begin such a window: about a block of tokens.
 PLACE_WORDS = 12
+#: Parts of the corpus after each of which parameters are averaged, and windows of a step.
+ROUNDS, STEP_WINDOWS = 4, 256
 
 #: How the vocabulary's encoder splits a text before it looks for subwords.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -174,6 +176,9 @@ class _Known:
             self.subwords = np.r_[self.subwords, self.ranks.of_id[ids]]
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
+    def subwords_at(self, places: np.ndarray) -> np.ndarray:
+        return self.subwords[_runs(self.begin[places], self.size[places])]
+
 
 def _runs(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each begin on, ``sizes`` of them, one run after another."""
@@ -196,21 +201,19 @@ def _draws(text: bytes, places: np.ndarray) -> np.ndarray:
 
 
 def _windows(batches: Iterator[pa.RecordBatch], vocabulary: bytes, ranks: Ranks, share: float) -> Iterator[pa.RecordBatch]:
-    """``draw`` and ``window`` (16-bit ranks) at random places of the texts, a ``share`` of all places."""
+    """Windows (16-bit ranks) at random places of the texts, a ``share`` of all places."""
     known = _Known(vocabulary, ranks, {})
     for rows in text_slices(batches, _SLICE):
-        draws, found, near, sizes = [], [], [], []
+        found, near, sizes = [], [], []
         for text in rows.column("text").to_pylist():
             words = words_of(text)
             places = np.arange(0, len(words) + 1, PLACE_WORDS)
-            chances = _draws(text or b"", places)
-            for place, draw in zip(places[chances < share], chances[chances < share]):
+            for place in places[_draws(text or b"", places) < share]:
                 before, after = words[max(0, place - CONTEXT - 1) : place], words[place : place + BLOCK]
                 near += before + after
                 sizes += len(before), len(after)
-                draws.append(draw)
         places = known.places(near)
-        subwords = known.subwords[_runs(known.begin[places], known.size[places])]
+        subwords = known.subwords_at(places)
         ends = np.cumsum(_sums_of(known.size[places], np.array(sizes, int))).astype(int)
         begin = 0
         for middle, end in ends.reshape(-1, 2).tolist():
@@ -221,32 +224,68 @@ def _windows(batches: Iterator[pa.RecordBatch], vocabulary: bytes, ranks: Ranks,
             window[CONTEXT + 2 + len(after) :] = -1
             found.append(window.tobytes())
             begin = end
-        yield pa.record_batch({"draw": pa.array(draws, pa.float64()), "window": pa.array(found, pa.binary())})
+        yield pa.record_batch({"window": pa.array(found, pa.binary())})
 
 
-_CELLS = 1 << 14
+def _laid_out(subwords: np.ndarray, sizes: np.ndarray, after: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows that predict each token of the texts once, their ends included.
 
+    Returns all windows of one long row, the places of those to take, and their number for
+    each text. ``after`` fills what a text's last window has left after its end."""
+    blocks = -(-(sizes + 1) // BLOCK)
+    lengths = CONTEXT + 1 + blocks * BLOCK
+    begins = np.cumsum(lengths) - lengths
+    stream = np.zeros(lengths.sum(), np.int64)  # 0: before the beginning and at the end
+    stream[_runs(begins + CONTEXT + 1, sizes)] = subwords
+    ends = begins + CONTEXT + 1 + sizes
+    stream[_runs(ends + 1, begins + lengths - ends - 1)] = after
+    rows = np.repeat(begins, blocks) + _runs(np.zeros(len(sizes), int), blocks) * BLOCK
+    return np.lib.stride_tricks.sliding_window_view(stream, WINDOW), rows, blocks
 
-def _learned(batches: Iterator[pa.RecordBatch], p: attention.Parameters, steps: int, rates: tuple[float, float]) -> Iterator[pa.RecordBatch]:
-    """A task's parameters after learning from its windows, in pieces, times their number.
 
-    ``steps``: 0 for one pass over the windows."""
-    found = [x for batch in batches for x in batch.column("window").to_pylist()]
-    if not found:
-        return
-    windows = np.frombuffer(b"".join(found), np.int16).reshape(-1, WINDOW)
-    p = attention.learn(p, windows, steps or -(-len(windows) // 32), rates)
-    cells = np.concatenate([x.ravel() for x in p.values()]).astype(np.float64) * len(windows)
+_CELLS = 1 << 14
+
+
+def _pieces(p: attention.Parameters, weight: int) -> pa.RecordBatch:
+    """The parameters times ``weight``, in pieces."""
+    cells = np.concatenate([x.ravel() for x in p.values()]).astype(np.float64) * weight
     pieces = [cells[k : k + _CELLS].tobytes() for k in range(0, len(cells), _CELLS)]
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "piece": pa.array(range(len(pieces)), pa.int32()),
-            "weight": pa.array([len(windows)] * len(pieces), pa.int64()),
+            "weight": pa.array([weight] * len(pieces), pa.int64()),
             "cells": pa.array(pieces, pa.binary()),
         }
     )
 
 
+def _begun(batches: Iterator[pa.RecordBatch], p: attention.Parameters, steps: int) -> Iterator[pa.RecordBatch]:
+    """Parameters to set out from, found on all windows of a task."""
+    found = [x for batch in batches for x in batch.column("window").to_pylist()]
+    if found:
+        windows = np.frombuffer(b"".join(found), np.int16).reshape(-1, WINDOW)
+        yield _pieces(attention.learn(p, windows, steps, (0.01, 0.002)), len(windows))
+
+
+def _learned(
+    batches: Iterator[pa.RecordBatch], vocabulary: bytes, ranks: Ranks, p: attention.Parameters, rate: float
+) -> Iterator[pa.RecordBatch]:
+    """A task's parameters after it has learned from each token of its texts once."""
+    known, learner, draw, seen = _Known(vocabulary, ranks, {}), attention.Learner(p), np.random.default_rng(0), 0
+    for rows in text_slices(batches, _SLICE):
+        if not rows.num_rows:
+            continue
+        texts = [words_of(text) for text in rows.column("text").to_pylist()]
+        places = known.places([word for text in texts for word in text])
+        sizes = _sums_of(known.size[places], np.array([len(words) for words in texts])).astype(int)
+        windows, at, _ = _laid_out(known.subwords_at(places), sizes, -1)
+        for own in np.array_split(draw.permutation(at), -(-len(at) // STEP_WINDOWS)):
+            learner.step(windows[own], rate)
+        seen += len(at)
+    if seen:
+        yield _pieces(learner.p, seen)
+
+
 def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sums of the tasks' pieces, one after another, so a task holds one sum for each."""
     sums: dict[int, np.ndarray] = {}
@@ -264,11 +303,12 @@ def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _improved(windows: DataFrame, p: attention.Parameters, steps: int, rates: tuple[float, float]) -> attention.Parameters:
-    """The mean of what all tasks make of ``p``. The driver gets one set of parameters."""
-    schema = "piece int, weight bigint, cells binary"
-    learned = windows.select("window").mapInArrow(partial(_learned, p=p, steps=steps, rates=rates), schema)
-    pieces = sorted(learned.repartition("piece").mapInArrow(_added, schema).collect())
+_PIECES = "piece int, weight bigint, cells binary"
+
+
+def _mean(learned: DataFrame, p: attention.Parameters) -> attention.Parameters:
+    """The mean of what all tasks made of ``p``. The driver gets one set of parameters."""
+    pieces = sorted(learned.repartition("piece").mapInArrow(_added, _PIECES).collect())
     if not pieces:
         return p
     cells = np.concatenate([np.frombuffer(r["cells"]) / r["weight"] for r in pieces]).astype(np.float32)
@@ -277,19 +317,16 @@ def _improved(windows: DataFrame, p: attention.Parameters, steps: int, rates: tu
 
 
 def train(texts: DataFrame, vocabulary: bytes, ranks: Ranks, words: int) -> attention.Parameters:
-    """The model's parameters, learned from ``texts`` (``text`` as binary; ``words`` in all)."""
-    first = FIRST_WINDOWS * PLACE_WORDS / max(1, words)
-    share = max(first, 1 / ONE_IN)
-    windows = frozen(
-        texts.select("text").mapInArrow(
-            partial(_windows, vocabulary=vocabulary, ranks=ranks, share=share), "draw double, window binary"
-        )
-    )
+    """The model's parameters, learned from all of ``texts`` (``text`` as binary; ``words`` in all)."""
+    texts = texts.select("text")
+    share = FIRST_WINDOWS * PLACE_WORDS / max(1, words)
+    windows = texts.mapInArrow(partial(_windows, vocabulary=vocabulary, ranks=ranks, share=share), "window binary")
     p = attention.start(ranks.shares)
-    p = _improved(windows.where(F.col("draw") < first).repartition(1), p, FIRST_STEPS, (0.01, 0.002))
+    p = _mean(windows.repartition(1).mapInArrow(partial(_begun, p=p, steps=FIRST_STEPS), _PIECES), p)
     for k in range(ROUNDS):
-        own = windows.where(F.col("draw").between(k / ROUNDS / ONE_IN, (k + 1) / ROUNDS / ONE_IN))
-        p = _improved(own, p, 0, (0.002 * (1 - k / ROUNDS), 0.002 * (1 - (k + 1) / ROUNDS)))
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == k)
+        learn = partial(_learned, vocabulary=vocabulary, ranks=ranks, p=p, rate=0.002 * (1 - k / ROUNDS))
+        p = _mean(own.mapInArrow(learn, _PIECES), p)
     return p
 
 
@@ -298,13 +335,7 @@ def train(texts: DataFrame, vocabulary: bytes, ranks: Ranks, words: int) -> atte
 
 def log_chances(reader: attention.Reader, subwords: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Natural log chance of each text, given its ranks and their number; its end included."""
-    blocks = -(-(sizes + 1) // BLOCK)
-    lengths = CONTEXT + 1 + blocks * BLOCK
-    begins = np.cumsum(lengths) - lengths
-    stream = np.zeros(lengths.sum(), np.int64)  # 0: before the beginning and at the end
-    stream[_runs(begins + CONTEXT + 1, sizes)] = subwords
-    windows = np.lib.stride_tricks.sliding_window_view(stream, WINDOW)
-    rows = np.repeat(begins, blocks) + _runs(np.zeros(len(sizes), int), blocks) * BLOCK
+    windows, rows, blocks = _laid_out(subwords, sizes, 0)
     chances = np.concatenate([reader.log_chances(windows[rows[k : k + 512]]).ravel() for k in range(0, len(rows), 512)])
     first = (np.cumsum(blocks) - blocks) * BLOCK
     return _sums_of(chances[_runs(first, sizes + 1)], sizes + 1)
@@ -322,8 +353,7 @@ def _scores(
         words = [word for text in texts for word in text]
         places = known.places(words)
         sizes, counts = known.size[places], known.count[places]
-        subwords = known.subwords[_runs(known.begin[places], sizes)]
-        model = log_chances(reader, subwords, _sums_of(sizes, lengths).astype(int)) + _sums_of(known.rare[places], lengths)
+        model = log_chances(reader, known.subwords_at(places), _sums_of(sizes, lengths).astype(int)) + _sums_of(known.rare[places], lengths)
         other = np.flatnonzero(counts < 0)
         offsets = np.r_[0, np.cumsum(_sums_of(counts < 0, lengths))]
         yield pa.record_batch(
