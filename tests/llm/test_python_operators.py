@@ -7,6 +7,8 @@ import time
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import odd_rows
 from threadlens.llm import chat, personal_data, quality, secret_scan
@@ -118,6 +120,16 @@ def test_secrets_are_told_from_other_candidates(spark, no_docs):
     assert secret_scan.candidates(no_docs.withColumnRenamed("source", "path"), language).count() == 0
 
 
+def test_secrets_are_judged_after_the_session_has_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    found = spark.createDataFrame([(k, 0, 4, [float(k % 2)]) for k in range(40)], "doc_id long, start int, end int, features array<double>")
+    labels = found.select("doc_id", "start", (F.col("doc_id") % 2 == 1).alias("is_secret"))
+    judged = secret_scan.judged(found, secret_scan.fit(found, labels)).collect()
+    assert {r["doc_id"] for r in judged if r["is_secret"]} == set(range(1, 40, 2))
+
+
 # The credentials are made up.
 @pytest.mark.parametrize(
     "text, value",

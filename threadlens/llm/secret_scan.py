@@ -183,7 +183,10 @@ def fit(findings: DataFrame, labels: DataFrame, seed: int = 1) -> RandomForestCl
     )
     if labelled.select("label").where("label is not null").distinct().count() < 2:
         return None
-    return RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed).fit(labelled.where("label is not null"))
+    forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed).fit(labelled.where("label is not null"))
+    # A copy has no training summary. The summary holds the session, which cannot be sent to tasks
+    # once any query has observed metrics.
+    return forest.copy()
 
 
 def judged(findings: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
